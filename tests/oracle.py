@@ -18,7 +18,7 @@ def normalize(value):
     if value is None:
         return None
     if isinstance(value, Row):
-        return tuple(normalize(v) for v in value)
+        return normalize(value.asDict(recursive=False))
     if isinstance(value, dict):
         return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
