@@ -301,8 +301,12 @@ FROM ({_FIRST_RECEIVED_SQL}) GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
-def txn_value_quantiles(spark: SparkSession, data_dir: str, rel_error: float = 0.01) -> DataFrame:
-    """Approximate median and 95th percentile of first-received transaction values per segment."""
+def txn_value_quantiles(spark: SparkSession, data_dir: str, rel_error: float = 0.001) -> DataFrame:
+    """Approximate median and 95th percentile of first-received transaction values per segment.
+
+    The sketch's rank error ``rel_error`` is kept well inside a 1% rank tolerance: Spark's bound is
+    asymptotic, and at a few hundred values per segment a sketch of exactly 1% can miss it.
+    """
     t = first_received(
         _t(spark, data_dir, "card_txns").select("Transaction_ID", "Transaction_Segment", "Transaction_Value", "received_at")
     )
