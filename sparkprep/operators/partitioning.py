@@ -1,0 +1,18 @@
+"""Partition-count guards for CPU-heavy row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A scan of one large file or row group yields a single task, which would run expensive per-row work
+    (regex cleaning, tokenising) on one core.  Only then is the input redistributed round-robin; an input
+    that already has enough splits, as any large dataset does, is returned unchanged without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -15,6 +15,7 @@ from sparkprep.functions.text import clean_text, tokenize
 from sparkprep.functions.values import integer_value
 from sparkprep.operators.aggregates import dedup, quantiles
 from sparkprep.operators.graph import connected_components
+from sparkprep.operators.partitioning import ensure_parallelism
 from sparkprep.operators.text import (
     DEFAULT_VOCAB_SIZE,
     count_vectors,
@@ -42,6 +43,8 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_tokens(df: DataFrame, text: str = "Text") -> DataFrame:
     """Add ``words`` (cleaned, lower-cased tokens) and ``filtered_words`` (less English stop words)."""
+    if not df.isStreaming:
+        df = ensure_parallelism(df)
     tokens = df.withColumn("words", tokenize(clean_text(text)))
     return remove_stopwords(tokens, "words", "filtered_words")
 
@@ -61,7 +64,7 @@ SELECT word, count(*) AS count FROM (SELECT unnest({_FILTERED_SQL}) AS word FROM
 
 def review_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review text with markup, line breaks and non-letters removed and space runs collapsed."""
-    return _reviews(spark, data_dir).select("Id", clean_text("Text").alias("clean"))
+    return ensure_parallelism(_reviews(spark, data_dir).select("Id", "Text")).select("Id", clean_text("Text").alias("clean"))
 
 
 REVIEW_TEXT_CLEAN_SQL = f"SELECT Id, {_CLEAN_SQL} AS clean FROM reviews"
@@ -69,7 +72,8 @@ REVIEW_TEXT_CLEAN_SQL = f"SELECT Id, {_CLEAN_SQL} AS clean FROM reviews"
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased word tokens of each review's cleaned text."""
-    return _reviews(spark, data_dir).select("Id", tokenize(clean_text("Text")).alias("words"))
+    reviews = ensure_parallelism(_reviews(spark, data_dir).select("Id", "Text"))
+    return reviews.select("Id", tokenize(clean_text("Text")).alias("words"))
 
 
 REVIEW_TOKENS_SQL = f"SELECT Id, {_WORDS_SQL} AS words FROM reviews"

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkprep.functions.dates import parse_short_date
 from sparkprep.functions.values import decimal_value
@@ -30,39 +26,32 @@ def read_file_stream(
     return reader.load(path)
 
 
-def first_arrivals(stream: DataFrame, key: str, event_time: str, retention_seconds: int = 7 * 86400) -> DataFrame:
-    """Keep the earliest copy (by ``event_time``) of each ``key`` across the whole stream.
+def first_arrivals(stream: DataFrame, key: str, event_time: str) -> DataFrame:
+    """Per key: its earliest copy so far (by ``event_time``) and the first and last micro-batch it appeared in.
+
+    Written as a streaming aggregation, so it runs in the JVM with Spark's keyed state store.  In update mode
+    each micro-batch emits only the keys it touched; a key is new in that batch exactly when ``first_batch``
+    equals ``last_batch`` (``current_timestamp`` is the micro-batch's timestamp inside a streaming query, and
+    is kept in the offset log, so a replayed batch sees the same value).  Copies of a key that share the
+    earliest ``event_time`` must be identical: any one of them is kept.
 
-    Within a batch the copies of a key are sorted and the earliest is emitted; the key's state then drops
-    every later copy.  State is kept ``retention_seconds`` past the key's event time (tracked by the watermark), so it
-    stays bounded however long the stream runs; a copy arriving after that would count again.
+    The state holds one entry per distinct key for the life of the query; use the RocksDB state store
+    provider so it lives on local disk and in checkpoints rather than in executor memory.
     """
-    schema = stream.schema
-    ts_index = schema.fieldNames().index(event_time)
-
-    def keep_first(_key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
-            return
-        first = rows.sort_values(schema.fieldNames()[ts_index], kind="stable").head(1)
-        state.update((True,))
-        event_ms = int(pd.Timestamp(first.iloc[0, ts_index]).timestamp() * 1000)
-        state.setTimeoutTimestamp(event_ms + retention_seconds * 1000)
-        yield first
-
-    watermarked = stream.withWatermark(event_time, f"{retention_seconds} seconds")
-    return watermarked.groupBy(key).applyInPandasWithState(
-        keep_first,
-        outputStructType=schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
+    row = F.struct(*[F.col(f"`{c}`") for c in stream.columns])
+    stamped = stream.select(F.col(key), F.col(event_time).alias("_t"), row.alias("row"), F.current_timestamp().alias("_batch"))
+    return stamped.groupBy(key).agg(
+        F.min_by("row", "_t").alias("row"),
+        F.min("_batch").alias("first_batch"),
+        F.max("_batch").alias("last_batch"),
     )
 
 
+def new_arrivals(batch: DataFrame) -> DataFrame:
+    """The rows of :func:`first_arrivals` output that are new in this micro-batch, as the original columns."""
+    return batch.filter(F.col("first_batch") == F.col("last_batch")).select("row.*")
+
+
 def start_dedup_sink(
     spark: SparkSession,
     source: str,
@@ -71,46 +60,73 @@ def start_dedup_sink(
     checkpoint: str,
     key: str = "Transaction_ID",
     event_time: str = "received_at",
-    retention_seconds: int = 7 * 86400,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream files from ``source`` into Parquet files at ``target``, dropping redelivered keys."""
+    """Stream files from ``source`` into ``target``, keeping each key's earliest copy and dropping the rest.
+
+    The stream must deliver a key's earliest copy no later than its other copies (for example, files in
+    arrival order); redeliveries arriving in any later batch, however much later, are dropped.  Each batch's
+    new rows go to ``target/batch_id=<n>`` with overwrite, so a replayed batch replaces its own output.
+    """
     stream = read_file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
-    deduped = first_arrivals(stream, key, event_time, retention_seconds)
-    writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(target)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new_arrivals(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    writer = (
+        first_arrivals(stream, key, event_time)
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_batch)
+    )
+    return _trigger(writer, available_now).start()
 
 
 def start_fraud_counts(
     spark: SparkSession,
-    deduped_source: str,
+    source: str,
     schema: T.StructType,
     flags: DataFrame,
     output: str,
     checkpoint: str,
+    max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running per-segment totals over the deduplicated transaction stream, joined to fixed fraud flags.
+    """Running per-segment totals over the transaction stream, each transaction counted once (first copy).
 
-    The aggregate's state holds one row per segment; each batch rewrites the full result to ``output``.
+    Every micro-batch joins its newly seen transactions to the fixed fraud flags and writes that batch's
+    per-segment increments to ``output/batch_id=<n>``; :func:`running_totals` adds the increments up.  The
+    keyed state of :func:`first_arrivals` carries what was seen across batches.
     """
-    txns = read_file_stream(spark, deduped_source, schema)
+    stream = read_file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     flagged_ids = flags.select("Transaction_ID").distinct().withColumn("_flag", F.lit(1))
-    marked = txns.join(flagged_ids, "Transaction_ID", "left")
-    totals = marked.groupBy("Transaction_Segment").agg(
-        F.count(F.lit(1)).alias("txns"),
-        F.count("_flag").alias("flagged"),
-        F.sum(decimal_value("Transaction_Value")).alias("value_sum"),
-    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        txns = new_arrivals(batch).join(flagged_ids, "Transaction_ID", "left")
+        increments = txns.groupBy("Transaction_Segment").agg(
+            F.count(F.lit(1)).alias("txns"),
+            F.count("_flag").alias("flagged"),
+            F.sum(decimal_value("Transaction_Value")).alias("value_sum"),
+        )
+        increments.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
     writer = (
-        totals.writeStream.outputMode("complete")
+        first_arrivals(stream, "Transaction_ID", "received_at")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: batch.write.mode("overwrite").parquet(output))
+        .foreachBatch(write_batch)
     )
     return _trigger(writer, available_now).start()
 
 
+def running_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The per-segment totals so far: the sum of every batch's increments."""
+    return read_batches(spark, output).groupBy("Transaction_Segment").agg(
+        F.sum("txns").alias("txns"), F.sum("flagged").alias("flagged"), F.sum("value_sum").alias("value_sum")
+    )
+
+
 def start_word_counts(
     spark: SparkSession,
     source: str,

@@ -137,3 +137,15 @@ def test_vocabulary_and_vectors_match_brute_force(spark):
     )
     assert sorted((r["id"], r["index"], r["count"]) for r in entries) == expected
     assert {r["word"]: r["count"] for r in word_counts(df, "w").collect()} == dict(freq)
+
+
+def test_stopword_removal_matches_spark_ml(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from sparkprep.operators.text import remove_stopwords
+
+    docs = [["The", "tea", "isn't", "the", "best", "dont", "i'll"], [], ["a", "an", "x", "x"], ["WOULD", "could"]]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id int, w array<string>")
+    ours = {r["id"]: r["f"] for r in remove_stopwords(df, "w", "f").collect()}
+    theirs = {r["id"]: r["f"] for r in StopWordsRemover(inputCol="w", outputCol="f").transform(df).collect()}
+    assert ours == theirs
