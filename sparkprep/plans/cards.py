@@ -97,6 +97,7 @@ SELECT ch.*, ft.* FROM ({CARD_HOLDER_CARDS_SQL}) ch JOIN ({FLAGGED_TXNS_SQL}) ft
 
 
 def _card_segments(spark: SparkSession, data_dir: str, with_family: bool = False) -> DataFrame:
+    """The card dimension: each card with the segment of every holder it names (one row per pair)."""
     cols = ["Card_Number", "Cust_ID"] + (["Card_Family"] if with_family else [])
     cards = _t(spark, data_dir, "cards").select(*cols).distinct()
     holders = _t(spark, data_dir, "card_holders").select("Cust_ID", "Customer_Segment").distinct()
@@ -104,23 +105,22 @@ def _card_segments(spark: SparkSession, data_dir: str, with_family: bool = False
     return cards.join(holders, "Cust_ID").select(*out).distinct()
 
 
-def _txn_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _t(spark, data_dir, "card_txns").select("Transaction_ID", "Credit_Card_ID").distinct()
-
-
 def _flagged_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return _t(spark, data_dir, "fraud_flags").select("Transaction_ID").distinct()
 
 
 def segment_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per holder segment: distinct transactions reached, those flagged, and the fraud rate."""
-    txns = _txn_cards(spark, data_dir)
+    """Per holder segment: distinct transactions reached, those flagged, and the fraud rate.
+
+    The transaction table is joined to the (dimension-sized) card-segment table and marked from the distinct
+    flag ids; one grouping on (transaction, segment) then removes repeats, so the fact table is shuffled once.
+    """
+    txns = _t(spark, data_dir, "card_txns").select("Transaction_ID", "Credit_Card_ID")
     segs = _card_segments(spark, data_dir)
-    reach = txns.join(segs, txns["Credit_Card_ID"] == segs["Card_Number"]).select(
-        "Customer_Segment", "Transaction_ID"
-    ).distinct()
+    reach = txns.join(segs, txns["Credit_Card_ID"] == segs["Card_Number"]).select("Transaction_ID", "Customer_Segment")
     marked = reach.join(_flagged_ids(spark, data_dir).withColumn("_f", F.lit(1)), "Transaction_ID", "left")
-    counts = marked.groupBy("Customer_Segment").agg(
+    per_txn = marked.groupBy("Transaction_ID", "Customer_Segment").agg(F.max("_f").alias("_f"))
+    counts = per_txn.groupBy("Customer_Segment").agg(
         F.count(F.lit(1)).alias("txns"), F.count("_f").alias("flagged")
     )
     return counts.withColumn("fraud_rate", F.col("flagged") / F.col("txns"))
@@ -140,8 +140,13 @@ FROM r LEFT JOIN f ON r.Transaction_ID = f.Transaction_ID GROUP BY Customer_Segm
 
 
 def card_family_fraud_pivot(spark: SparkSession, data_dir: str, segments=SEGMENTS) -> DataFrame:
-    """Distinct flagged transactions per card family, one column per holder segment (absent cells null)."""
-    flagged = _txn_cards(spark, data_dir).join(_flagged_ids(spark, data_dir), "Transaction_ID", "left_semi")
+    """Distinct flagged transactions per card family, one column per holder segment (absent cells null).
+
+    Transactions are reduced to the flagged ones first (a semi-join), so only that small share is joined
+    to the card dimension and deduplicated.
+    """
+    txns = _t(spark, data_dir, "card_txns").select("Transaction_ID", "Credit_Card_ID")
+    flagged = txns.join(_flagged_ids(spark, data_dir), "Transaction_ID", "left_semi")
     segs = _card_segments(spark, data_dir, with_family=True)
     reach = flagged.join(segs, flagged["Credit_Card_ID"] == segs["Card_Number"]).select(
         "Card_Family", "Customer_Segment", "Transaction_ID"
@@ -165,24 +170,23 @@ FROM r GROUP BY Card_Family
 def holder_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per holder with transactions: distinct transactions on their cards and the total value.
 
-    Each transaction's value comes from its first-received copy; non-decimal values are ignored.
+    Each transaction's value comes from its first-received copy (non-decimal values are ignored), and it
+    counts once for every holder any of its copies reaches.  Both come from one grouping per transaction
+    after a join to the (dimension-sized) card-owner table, so the transaction table is shuffled once.
     """
-    txns = _t(spark, data_dir, "card_txns")
-    values = first_received(txns.select("Transaction_ID", "Transaction_Value", "received_at")).select(
-        "Transaction_ID", decimal_value("Transaction_Value").alias("value")
+    txns = _t(spark, data_dir, "card_txns").select(
+        "Transaction_ID", "Credit_Card_ID", "received_at", decimal_value("Transaction_Value").alias("value")
     )
-    owners = _t(spark, data_dir, "cards").select("Card_Number", "Cust_ID").distinct()
-    holders = _t(spark, data_dir, "card_holders").select("Cust_ID").distinct()
-    tc = _txn_cards(spark, data_dir)
-    reach = (
-        tc.join(owners, tc["Credit_Card_ID"] == owners["Card_Number"])
-        .join(holders, "Cust_ID")
-        .select("Cust_ID", "Transaction_ID")
-        .distinct()
+    owners = _t(spark, data_dir, "cards").select("Card_Number", "Cust_ID").distinct().join(
+        _t(spark, data_dir, "card_holders").select("Cust_ID").distinct(), "Cust_ID"
     )
-    return reach.join(values, "Transaction_ID").groupBy("Cust_ID").agg(
-        F.count(F.lit(1)).alias("txns"), F.sum("value").alias("total")
+    reach = txns.join(owners, txns["Credit_Card_ID"] == owners["Card_Number"], "left")
+    per_txn = reach.groupBy("Transaction_ID").agg(
+        F.min_by(F.struct("received_at", "value"), "received_at")["value"].alias("value"),
+        F.collect_set("Cust_ID").alias("holders"),
     )
+    per_holder = per_txn.select(F.explode("holders").alias("Cust_ID"), "value")
+    return per_holder.groupBy("Cust_ID").agg(F.count(F.lit(1)).alias("txns"), F.sum("value").alias("total"))
 
 
 HOLDER_SPEND_TOTALS_SQL = f"""

@@ -12,12 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; fails clearly when the session has none."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
+
+    When the session names none, a ``_checkpoints`` folder under the catalog's warehouse folder (the storage
+    the cluster already uses for tables) is set as the checkpoint folder and used from then on.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(f"{warehouse}/_checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -34,5 +39,5 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        checkpoint_root(spark)
     return df.checkpoint(eager=True)
