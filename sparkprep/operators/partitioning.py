@@ -12,7 +12,10 @@ def ensure_parallelism(df: DataFrame, min_partitions: int | None = None) -> Data
     (regex cleaning, tokenising) on one core.  Only then is the input redistributed round-robin; an input
     that already has enough splits, as any large dataset does, is returned unchanged without a shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the RDD layer (such as Spark Connect) keep the input as it is.
         return df
-    return df.repartition(target)
+    return df if current >= target else df.repartition(target)

@@ -7,6 +7,7 @@ every per-product aggregate here is decomposable (combined per partition before
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,15 +120,16 @@ ORDER BY frequency DESC, term ASC LIMIT {DEFAULT_VOCAB_SIZE}
 
 
 def vectorize_reviews(
-    reviews: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE
+    reviews: DataFrame, vocab_size: int = DEFAULT_VOCAB_SIZE, tokens: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Cleaned text, tokens, filtered tokens and term-count vectors for every review row.
 
     Returns ``(vectors, vocabulary)``.  The vocabulary is fitted on all rows; its capped term list is the only
     thing collected to the driver, and it is broadcast inside the vectoriser, so the vectors themselves need no
-    shuffle.
+    shuffle.  Pass ``tokens`` (``with_tokens(reviews)``, possibly persisted) to reuse one tokenisation for the
+    fit and the vectors.
     """
-    tokens = with_tokens(reviews)
+    tokens = tokens if tokens is not None else with_tokens(reviews)
     vocabulary = fit_vocabulary(tokens, "filtered_words", vocab_size)
     terms = vocabulary_terms(vocabulary)
     vectors = count_vectors(tokens, "filtered_words", "features", terms)
@@ -168,8 +170,14 @@ def review_vectors_export(
     fresh folder under the session's checkpoint folder is used.
     """
     out_path = out_path or scratch_path(spark, "review-vectors")
-    vectors, _ = vectorize_reviews(_reviews(spark, data_dir), vocab_size)
-    write_json(vectors, out_path, mode="overwrite", num_files=num_files)
+    reviews = _reviews(spark, data_dir)
+    # Tokenised once for both the fit and the written vectors; released once the write has finished.
+    tokens = with_tokens(reviews).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vectors, _ = vectorize_reviews(reviews, vocab_size, tokens=tokens)
+        write_json(vectors, out_path, mode="overwrite", num_files=num_files)
+    finally:
+        tokens.unpersist()
     return file_row_counts(spark, out_path, "json")
 
 
