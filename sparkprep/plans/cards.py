@@ -151,7 +151,9 @@ def card_family_fraud_pivot(spark: SparkSession, data_dir: str, segments=SEGMENT
     reach = flagged.join(segs, flagged["Credit_Card_ID"] == segs["Card_Number"]).select(
         "Card_Family", "Customer_Segment", "Transaction_ID"
     )
-    return pivot_count(reach, ["Card_Family"], "Customer_Segment", "Transaction_ID", segments, distinct=True)
+    # Distinct triples first, then plain pivoted counts combined per partition: no family's transactions
+    # have to meet in one task.
+    return pivot_count(reach.distinct(), ["Card_Family"], "Customer_Segment", "Transaction_ID", segments)
 
 
 CARD_FAMILY_FRAUD_PIVOT_SQL = """

@@ -67,8 +67,10 @@ FROM recipes
 def recipe_ingredient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recipes using each ingredient, most used first (ties by ingredient)."""
     r = _recipes(spark, data_dir).select("RecipeId", F.explode(F.array_distinct("RecipeIngredientParts")).alias("ingredient"))
-    used = r.filter(F.col("ingredient").isNotNull())
-    counts = used.groupBy("ingredient").agg(F.count_distinct("RecipeId").alias("recipes"))
+    # Distinct (ingredient, recipe) pairs first, then partial counts per ingredient: a very common ingredient
+    # is counted by many tasks instead of one.
+    pairs = r.filter(F.col("ingredient").isNotNull()).distinct()
+    counts = pairs.groupBy("ingredient").agg(F.count(F.lit(1)).alias("recipes"))
     return counts.orderBy(F.desc("recipes"), F.asc("ingredient"))
 
 

@@ -218,19 +218,33 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product: distinct reviews, distinct reviewers, mean score and helpfulness ratio over distinct Ids."""
-    r = _reviews(spark, data_dir).select(
-        "Id", "ProductId", "UserId", "Score", "HelpfulnessNumerator", "HelpfulnessDenominator"
-    ).dropDuplicates(["Id"])
+    """Per product: distinct reviews, distinct reviewers, mean score and helpfulness ratio over distinct Ids.
+
+    Three aggregation levels, each shuffled on keys that spread a hot product over many tasks: reviews are
+    deduplicated by Id, summarised per (product, reviewer), then combined per product from partial results.
+    A single distinct count would instead send every (product, reviewer) pair of the largest product to one
+    task.
+    """
     num = integer_value("HelpfulnessNumerator")
     den = integer_value("HelpfulnessDenominator")
     both = num.isNotNull() & den.isNotNull()
-    stats = r.groupBy("ProductId").agg(
-        F.count(F.lit(1)).alias("reviews"),
-        F.count_distinct("UserId").alias("reviewers"),
-        F.avg("Score").alias("avg_score"),
-        F.sum(F.when(both, num)).alias("_num"),
-        F.sum(F.when(both, den)).alias("_den"),
+    r = _reviews(spark, data_dir).select(
+        "Id", "ProductId", "UserId", "Score",
+        F.when(both, num).alias("_num"), F.when(both, den).alias("_den"),
+    ).dropDuplicates(["Id"])
+    per_reviewer = r.groupBy("ProductId", "UserId").agg(
+        F.count(F.lit(1)).alias("_reviews"),
+        F.sum("Score").alias("_score_sum"),
+        F.count("Score").alias("_scores"),
+        F.sum("_num").alias("_num"),
+        F.sum("_den").alias("_den"),
+    )
+    stats = per_reviewer.groupBy("ProductId").agg(
+        F.sum("_reviews").alias("reviews"),
+        F.count("UserId").alias("reviewers"),
+        (F.sum("_score_sum") / F.sum("_scores")).alias("avg_score"),
+        F.sum("_num").alias("_num"),
+        F.sum("_den").alias("_den"),
     )
     ratio = F.when(F.col("_den") != 0, F.col("_num") / F.col("_den"))
     return stats.select("ProductId", "reviews", "reviewers", "avg_score", ratio.alias("helpful_ratio"))
