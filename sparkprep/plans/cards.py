@@ -324,3 +324,37 @@ def txn_value_quantiles(spark: SparkSession, data_dir: str, rel_error: float = 0
     wide = q.groupBy("Transaction_Segment").pivot("p", [0.5, 0.95]).agg(F.first("value"))
     wide = wide.toDF("Transaction_Segment", "p50", "p95")
     return n.join(wide, "Transaction_Segment")
+
+
+def card_limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card with transactions: distinct transactions, spend and the share of the credit limit used.
+
+    Spend sums the first-received value of each distinct transaction charged to the card; the limit is the
+    card's Credit_Limit when it is decimal text (the largest, if a card is listed with several).  Utilisation
+    is spend over limit, null without a positive limit.  Cards furthest over their limit come first.
+    """
+    t = first_received(
+        _t(spark, data_dir, "card_txns").select("Transaction_ID", "Credit_Card_ID", "Transaction_Value", "received_at")
+    )
+    spend = t.groupBy(F.col("Credit_Card_ID").alias("Card_Number")).agg(
+        F.count(F.lit(1)).alias("txns"), F.sum(decimal_value("Transaction_Value")).alias("spend")
+    )
+    limits = _t(spark, data_dir, "cards").groupBy("Card_Number").agg(
+        F.max(decimal_value("Credit_Limit")).alias("credit_limit")
+    )
+    joined = spend.join(limits, "Card_Number", "left")
+    util = F.when(F.col("credit_limit") > 0, F.col("spend") / F.col("credit_limit"))
+    return joined.select("Card_Number", "txns", "spend", "credit_limit", util.alias("utilisation")).orderBy(
+        F.desc_nulls_last("utilisation"), F.asc("Card_Number")
+    )
+
+
+CARD_LIMIT_UTILISATION_SQL = f"""
+WITH t AS ({_FIRST_RECEIVED_SQL}),
+s AS (SELECT Credit_Card_ID AS Card_Number, count(*) AS txns, sum({_VALUE_SQL}) AS spend FROM t GROUP BY 1),
+l AS (SELECT Card_Number, max({_DECIMAL_SQL.format(c="Credit_Limit")}) AS credit_limit FROM cards GROUP BY 1)
+SELECT s.Card_Number, txns, spend, credit_limit,
+       CASE WHEN credit_limit > 0 THEN spend / credit_limit END AS utilisation
+FROM s LEFT JOIN l USING (Card_Number)
+ORDER BY utilisation DESC NULLS LAST, Card_Number
+"""

@@ -281,3 +281,27 @@ SELECT country, count(DISTINCT show_id) AS titles FROM (
   SELECT show_id, trim(unnest(string_split(NULLIF(country, 'null'), ','))) AS country FROM titles
 ) WHERE country <> '' GROUP BY country
 """
+
+
+# A rating value that is really a duration ('74 min', '1 Season'), shifted into the rating column upstream.
+DURATION_TEXT = r"^[0-9]+ (min|Seasons?)$"
+
+
+def title_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles per (type, rating); a rating that holds a duration counts as a missing rating.
+
+    Distinct (title, type, rating) triples are counted per (type, rating) from partial counts, so a common
+    rating is counted by many tasks.
+    """
+    t = _titles(spark, data_dir).select(
+        "show_id", "type", F.when(~F.col("rating").rlike(DURATION_TEXT), F.col("rating")).alias("rating")
+    )
+    return t.distinct().groupBy("type", "rating").agg(F.count(F.lit(1)).alias("titles"))
+
+
+TITLE_RATING_MIX_SQL = """
+SELECT type, rating, count(*) AS titles FROM (
+  SELECT DISTINCT show_id, type,
+         CASE WHEN NOT regexp_full_match(rating, '[0-9]+ (min|Seasons?)') THEN rating END AS rating FROM titles
+) GROUP BY type, rating
+"""

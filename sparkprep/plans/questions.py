@@ -134,3 +134,30 @@ SELECT t.title,
             WHERE q.title IS NOT DISTINCT FROM t.title AND q.q IS NOT NULL), 0) AS answers
 FROM t
 """
+
+
+def question_answer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every answer against its paragraph: is the answer text the context span at answer_start?
+
+    One row per answer element with a non-null text and start.  ``matches`` is true when the context, read
+    from character ``answer_start`` (zero-based) for the length of the text, equals the text.
+    """
+    q = question_rows(_questions(spark, data_dir))
+    a = q.select("question_id", "context", F.explode("answers").alias("a")).filter(
+        F.col("a.text").isNotNull() & F.col("a.answer_start").isNotNull()
+    )
+    span = F.col("context").substr(F.col("a.answer_start") + 1, F.length("a.text"))
+    return a.select(
+        "question_id",
+        F.col("a.answer_start").alias("answer_start"),
+        F.col("a.text").alias("answer_text"),
+        (span == F.col("a.text")).alias("matches"),
+    )
+
+
+QUESTION_ANSWER_SPANS_SQL = f"""
+SELECT question_id, a.answer_start AS answer_start, a.text AS answer_text,
+       substring(context, CAST(a.answer_start + 1 AS BIGINT), length(a.text)) = a.text AS matches
+FROM (SELECT question_id, context, unnest(answers) AS a FROM ({_QUESTION_ROWS_SQL}))
+WHERE a.text IS NOT NULL AND a.answer_start IS NOT NULL
+"""

@@ -349,3 +349,32 @@ def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     products = r.select("ProductId").distinct()
     joined = products.join(components, products["ProductId"] == components["vertex"], "left")
     return joined.select("ProductId", F.coalesce("component", "ProductId").alias("group_id"))
+
+
+def review_helpfulness_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per score (null its own group): distinct reviews and the helpfulness ratio of their votes.
+
+    The ratio is the sum of helpful votes over the sum of all votes, over reviews whose two counts are both
+    integers; null when no votes were cast.  Shows whether well-rated reviews are also found helpful.
+    """
+    num = integer_value("HelpfulnessNumerator")
+    den = integer_value("HelpfulnessDenominator")
+    both = num.isNotNull() & den.isNotNull()
+    r = _reviews(spark, data_dir).select(
+        "Id", "Score", F.when(both, num).alias("_num"), F.when(both, den).alias("_den")
+    ).dropDuplicates(["Id"])
+    per_score = r.groupBy("Score").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("_num").alias("_num"), F.sum("_den").alias("_den")
+    )
+    ratio = F.when(F.col("_den") != 0, F.col("_num") / F.col("_den"))
+    return per_score.select("Score", "reviews", ratio.alias("helpful_ratio"))
+
+
+REVIEW_HELPFULNESS_BY_SCORE_SQL = f"""
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id) AS rn FROM reviews) WHERE rn = 1),
+s AS (SELECT Score, count(*) AS reviews,
+             sum(CASE WHEN {_NUM_SQL} IS NOT NULL AND {_DEN_SQL} IS NOT NULL THEN {_NUM_SQL} END) AS n,
+             sum(CASE WHEN {_NUM_SQL} IS NOT NULL AND {_DEN_SQL} IS NOT NULL THEN {_DEN_SQL} END) AS dd
+      FROM d GROUP BY Score)
+SELECT Score, reviews, CASE WHEN dd <> 0 THEN CAST(n AS DOUBLE) / CAST(dd AS DOUBLE) END AS helpful_ratio FROM s
+"""
