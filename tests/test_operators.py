@@ -149,3 +149,20 @@ def test_stopword_removal_matches_spark_ml(spark):
     ours = {r["id"]: r["f"] for r in remove_stopwords(df, "w", "f").collect()}
     theirs = {r["id"]: r["f"] for r in StopWordsRemover(inputCol="w", outputCol="f").transform(df).collect()}
     assert ours == theirs
+
+
+def test_relational_helpers(spark):
+    from sparkprep.operators.relational import derive, preview, project, top_k, where, where_matches
+
+    df = spark.createDataFrame(
+        [("red widget", 3, None), ("blue gadget", 5, "x"), ("Red box", 5, "y"), (None, 1, "z")], "name string, n int, t string"
+    )
+    assert [r[0] for r in where_matches(df, "name", "red|gadget").collect()] == ["red widget", "blue gadget"]
+    assert project(df, "n", label="name").columns == ["n", "label"]
+    derived = derive(df, n=F.col("n") * 2, twice=F.col("n") * 2)
+    assert derived.columns == ["name", "n", "t", "twice"] and derived.first()["n"] == 6
+    assert where(df, F.col("n") > 2, F.col("t").isNotNull()).count() == 2
+    assert [tuple(r) for r in top_k(df.select("name", "n"), 2, F.desc("n"), F.asc("name")).collect()] == [
+        ("Red box", 5), ("blue gadget", 5)
+    ]
+    assert preview(df, 3).count() == 3 and preview(df, 10).count() == 4
