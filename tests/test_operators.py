@@ -166,3 +166,18 @@ def test_relational_helpers(spark):
         ("Red box", 5), ("blue gadget", 5)
     ]
     assert preview(df, 3).count() == 3 and preview(df, 10).count() == 4
+
+
+def test_vocabulary_cap_with_ties_matches_brute_force(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(40)]
+    docs = [[rng.choice(words[: rng.randint(1, 40)]) for _ in range(rng.randint(0, 30))] for _ in range(60)]
+    df = spark.createDataFrame([(d,) for d in docs], "w array<string>")
+    freq = defaultdict(int)
+    for d in docs:
+        for w in d:
+            freq[w] += 1
+    ranked = sorted(freq, key=lambda w: (-freq[w], w))
+    for cap in (1, 2, 5, 17, len(ranked), len(ranked) + 10):
+        got = [(r["term"], r["index"], r["frequency"]) for r in fit_vocabulary(df, "w", cap).orderBy("index").collect()]
+        assert got == [(t, i, freq[t]) for i, t in enumerate(ranked[:cap])], cap
