@@ -7,6 +7,9 @@ every per-product aggregate here is decomposable (combined per partition before
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +35,8 @@ from sparkprep.sources.parquet import read_table
 from sparkprep.sources.sinks import file_row_counts, write_json
 from sparkprep.sources.storage import scratch_path
 
+log = logging.getLogger(__name__)
+
 REVIEW_COLUMNS = [
     "Id", "ProductId", "UserId", "ProfileName", "HelpfulnessNumerator", "HelpfulnessDenominator",
     "Score", "Time", "Summary", "Text",
@@ -136,10 +141,20 @@ def vectorize_reviews(
     return vectors.withColumn("Text", clean_text("Text")), vocabulary
 
 
-def review_text_vectors(spark: SparkSession, data_dir: str, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
-    """Every review with cleaned text, tokens, filtered tokens and its sparse count vector as a struct."""
-    vectors, _ = vectorize_reviews(_reviews(spark, data_dir), vocab_size)
-    return vectors.select(*REVIEW_COLUMNS, "words", "filtered_words", vector_struct("features").alias("features"))
+def review_text_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    num_files: int = 1,
+    vocab_size: int = DEFAULT_VOCAB_SIZE,
+    top_k: int = 50,
+) -> DataFrame:
+    """The full review-text job: top words, vocabulary, count vectors, and a JSON Lines export.
+
+    Runs :func:`export_review_vectors` and returns every review with cleaned text, tokens, filtered tokens
+    and its sparse count vector as a ``(type, size, indices, values)`` struct.
+    """
+    return export_review_vectors(spark, data_dir, out_path, num_files, vocab_size, top_k).vectors
 
 
 def review_count_vectors(spark: SparkSession, data_dir: str, vocab_size: int = DEFAULT_VOCAB_SIZE) -> DataFrame:
@@ -157,28 +172,55 @@ FROM tokens JOIN vocab USING (term) GROUP BY rid, Id, index
 """
 
 
-def review_vectors_export(
+@dataclass
+class ReviewVectorsExport:
+    """What :func:`export_review_vectors` produced."""
+
+    top_words: list[tuple[str, int]]
+    vocabulary: DataFrame
+    vectors: DataFrame
+    path: str
+
+
+def export_review_vectors(
     spark: SparkSession,
     data_dir: str,
     out_path: str | None = None,
     num_files: int = 1,
     vocab_size: int = DEFAULT_VOCAB_SIZE,
-) -> DataFrame:
-    """Write the vectorised reviews as JSON Lines into ``num_files`` files, replacing earlier output.
-
-    Returns the written folder read back as one row per data file with its row count.  Without ``out_path`` a
-    fresh folder under the session's checkpoint folder is used.
+    top_k: int = 50,
+) -> ReviewVectorsExport:
+    """Tokenise every review once, list the ``top_k`` filtered words, fit the vocabulary on all rows, and
+    write every row with its count vector as JSON Lines into ``num_files`` files, replacing earlier output.
+
+    Vectors are written as objects with type, size, indices and values.  The tokens are persisted for the
+    three passes and released after the write.  Without ``out_path`` a fresh folder under the session's
+    checkpoint folder is used.
     """
     out_path = out_path or scratch_path(spark, "review-vectors")
     reviews = _reviews(spark, data_dir)
-    # Tokenised once for both the fit and the written vectors; released once the write has finished.
     tokens = with_tokens(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vectors, _ = vectorize_reviews(reviews, vocab_size, tokens=tokens)
+        top = [(r["word"], r["count"]) for r in top_words(word_counts(tokens, "filtered_words"), top_k).collect()]
+        log.info("most frequent filtered words: %s", top)
+        vectors, vocabulary = vectorize_reviews(reviews, vocab_size, tokens=tokens)
         write_json(vectors, out_path, mode="overwrite", num_files=num_files)
     finally:
         tokens.unpersist()
-    return file_row_counts(spark, out_path, "json")
+    out = vectors.select(*REVIEW_COLUMNS, "words", "filtered_words", vector_struct("features").alias("features"))
+    return ReviewVectorsExport(top, vocabulary, out, out_path)
+
+
+def review_vectors_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str | None = None,
+    num_files: int = 1,
+    vocab_size: int = DEFAULT_VOCAB_SIZE,
+) -> DataFrame:
+    """Run :func:`export_review_vectors` and return the written folder read back: rows per data file."""
+    result = export_review_vectors(spark, data_dir, out_path, num_files, vocab_size)
+    return file_row_counts(spark, result.path, "json")
 
 
 def review_word_counts_by_score(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
