@@ -51,6 +51,7 @@ BATCH_JOBS = [
     if fn.__module__ == mod.__name__
     and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
+    and inspect.signature(fn).return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
     and name not in ("product_variant_groups", "review_vectors_export")
 ]
 
