@@ -358,3 +358,52 @@ SELECT s.Card_Number, txns, spend, credit_limit,
 FROM s LEFT JOIN l USING (Card_Number)
 ORDER BY utilisation DESC NULLS LAST, Card_Number
 """
+
+
+def holder_segment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holders listed under more than one segment, with their segments in alphabetical order.
+
+    Distinct segments are gathered per holder (a handful of values), so the aggregate stays small whatever
+    the number of repeated rows.
+    """
+    h = _t(spark, data_dir, "card_holders").select("Cust_ID", "Customer_Segment").distinct()
+    per_holder = h.groupBy("Cust_ID").agg(F.array_sort(F.collect_list("Customer_Segment")).alias("segments"))
+    return per_holder.filter(F.size("segments") > 1)
+
+
+HOLDER_SEGMENT_CONFLICTS_SQL = """
+SELECT Cust_ID, list(DISTINCT Customer_Segment ORDER BY Customer_Segment) AS segments
+FROM card_holders GROUP BY Cust_ID HAVING count(DISTINCT Customer_Segment) > 1
+"""
+
+
+def txn_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC arrival day: first-received transactions by how long after their transaction date they came.
+
+    ``same_day`` arrived on or before their date, ``within_week`` 1 to 7 days after, ``later`` more than 7 days
+    after, and ``undated`` have no readable transaction date.
+    """
+    t = first_received(
+        _t(spark, data_dir, "card_txns").select("Transaction_ID", "Transaction_Date", "received_at")
+    )
+    arrival = F.to_date(utc_text("received_at"))
+    lag = F.datediff(arrival, parse_short_date("Transaction_Date"))
+    dated = t.select(arrival.alias("arrival_date"), lag.alias("lag"))
+    return dated.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.count(F.when(F.col("lag") <= 0, 1)).alias("same_day"),
+        F.count(F.when(F.col("lag").between(1, 7), 1)).alias("within_week"),
+        F.count(F.when(F.col("lag") > 7, 1)).alias("later"),
+        F.count(F.when(F.col("lag").isNull(), 1)).alias("undated"),
+    )
+
+
+TXN_ARRIVAL_LAG_SQL = f"""
+WITH t AS (SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS arrival_date,
+                  datediff('day', {_SHORT_DATE_SQL}, CAST(received_at AT TIME ZONE 'UTC' AS DATE)) AS lag
+           FROM ({_FIRST_RECEIVED_SQL}))
+SELECT arrival_date, count(*) AS txns, count(*) FILTER (WHERE lag <= 0) AS same_day,
+       count(*) FILTER (WHERE lag BETWEEN 1 AND 7) AS within_week, count(*) FILTER (WHERE lag > 7) AS later,
+       count(*) FILTER (WHERE lag IS NULL) AS undated
+FROM t GROUP BY arrival_date
+"""

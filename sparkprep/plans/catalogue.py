@@ -305,3 +305,15 @@ SELECT type, rating, count(*) AS titles FROM (
          CASE WHEN NOT regexp_full_match(rating, '[0-9]+ (min|Seasons?)') THEN rating END AS rating FROM titles
 ) GROUP BY type, rating
 """
+
+
+def title_cast_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles per cast member, splitting each comma-separated cast list (names trimmed, exact)."""
+    return _split_counts(_titles(spark, data_dir).select("show_id", "cast"), "cast", "cast_member")
+
+
+TITLE_CAST_COUNTS_SQL = """
+SELECT cast_member, count(DISTINCT show_id) AS titles FROM (
+  SELECT show_id, trim(unnest(string_split("cast", ','))) AS cast_member FROM titles
+) WHERE cast_member <> '' GROUP BY cast_member
+"""
