@@ -106,3 +106,15 @@ def test_utc_text(spark):
     df = spark.createDataFrame([(dt.datetime(2016, 1, 3, 0, 12, 48),)], "ts timestamp")
     assert df.select(utc_text("ts")).first()[0] == "2016-01-03 00:12:48"
     df.select(F.lit(1)).collect()
+
+
+def test_cast_columns_safe_and_strict(spark):
+    import pytest
+
+    from sparkprep.functions.values import cast_columns
+
+    df = spark.createDataFrame([("12", "x"), ("n/a", "y")], "a string, b string")
+    assert [r["a"] for r in cast_columns(df, {"a": "int"}).collect()] == [12, None]
+    assert cast_columns(df, {"a": "int"}).columns == ["a", "b"]
+    with pytest.raises(Exception):
+        cast_columns(df, {"a": "int"}, safe=False).collect()
