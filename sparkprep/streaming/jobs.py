@@ -137,18 +137,28 @@ def start_word_counts(
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running corpus word counts (non-stop words of cleaned text) as reviews arrive."""
+    """Running corpus word counts (non-stop words of cleaned text) as reviews arrive.
+
+    Update mode: each micro-batch writes only the words it changed, with their new totals, to
+    ``output/batch_id=<n>`` (overwrite, so a replayed batch replaces its own output); the full table is never
+    rewritten per batch.  :func:`latest_word_counts` reads the current counts.
+    """
     reviews = read_file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     words = with_tokens(reviews.select(text), text).select(F.explode("filtered_words").alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     writer = (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _id: batch.write.mode("overwrite").parquet(output))
+        .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}"))
     )
     return _trigger(writer, available_now).start()
 
 
+def latest_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current running counts: totals only grow, so each word's largest written total is its latest."""
+    return read_batches(spark, output).groupBy("word").agg(F.max("count").alias("count"))
+
+
 def start_feed_ingest(
     spark: SparkSession,
     source: str,
