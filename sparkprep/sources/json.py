@@ -7,6 +7,7 @@ row holding the file's whole text in the corrupt-record column.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkprep.sources.storage import materialize
@@ -53,6 +54,12 @@ def read_json_permissive(
     if schema is None:
         inferred = read_json(spark, path, multiline=multiline, corrupt_column=corrupt_column, **options)
         schema = T.StructType([f for f in inferred.schema.fields if f.name != corrupt_column])
+        if not schema.fields:
+            # Nothing parsed anywhere: every record is corrupt, so the result is the raw text itself.
+            text = spark.read.options(**options).text(path, wholetext=multiline)
+            if not multiline:
+                text = text.filter(F.trim("value") != "")
+            return materialize(text.select(F.col("value").alias(corrupt_column)))
     raw = read_json(
         spark, path, multiline=multiline, schema=schema, corrupt_column=corrupt_column, **options
     )

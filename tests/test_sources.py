@@ -111,3 +111,11 @@ def test_replace_table_ignores_stale_folder(spark, scratch_dir):
     replace_table(spark, "testns2.t", schema, loc, namespace_comment="made for a test")
     load_table(spark.createDataFrame([("2", "y")], "b string, a string"), "testns2.t")
     assert [tuple(r) for r in spark.table("testns2.t").collect()] == [("y", "2")]
+
+
+def test_json_permissive_when_nothing_parses(spark, scratch_dir):
+    # Made-up truncated documents for the test.
+    folder = _write(os.path.join(scratch_dir, "allbad"), "a.json", '[{"k": 1')
+    _write(folder, "b.json", '{"k": ')
+    df = read_json_permissive(spark, folder, multiline=True, corrupt_column="bad")
+    assert df.columns == ["bad"] and sorted(r["bad"] for r in df.collect()) == ['[{"k": 1', '{"k": ']
