@@ -32,8 +32,9 @@ def first_arrivals(stream: DataFrame, key: str, event_time: str) -> DataFrame:
     Written as a streaming aggregation, so it runs in the JVM with Spark's keyed state store.  In update mode
     each micro-batch emits only the keys it touched; a key is new in that batch exactly when ``first_batch``
     equals ``last_batch`` (``current_timestamp`` is the micro-batch's timestamp inside a streaming query, and
-    is kept in the offset log, so a replayed batch sees the same value).  Copies of a key that share the
-    earliest ``event_time`` must be identical: any one of them is kept.
+    is kept in the offset log, so a replayed batch sees the same value; successive batches start at distinct
+    milliseconds, since each takes longer than that to run).  Copies of a key that share the earliest
+    ``event_time`` must be identical: any one of them is kept.
 
     The state holds one entry per distinct key for the life of the query; use the RocksDB state store
     provider so it lives on local disk and in checkpoints rather than in executor memory.
