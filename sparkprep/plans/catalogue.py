@@ -317,3 +317,35 @@ SELECT cast_member, count(DISTINCT show_id) AS titles FROM (
   SELECT show_id, trim(unnest(string_split("cast", ','))) AS cast_member FROM titles
 ) WHERE cast_member <> '' GROUP BY cast_member
 """
+
+
+def title_director_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per director (splitting co-directed lists): distinct titles and distinct single countries of those titles.
+
+    Both counts are two-level (distinct pairs first, then partial counts), so a prolific director is counted
+    by many tasks.
+    """
+    t = _country_key(_titles(spark, data_dir).select("show_id", "director", "country"))
+    directed = t.select("show_id", "country", F.explode(split_list("director")).alias("director"))
+    titles = directed.select("director", "show_id").distinct().groupBy("director").agg(
+        F.count(F.lit(1)).alias("titles")
+    )
+    countries = (
+        directed.select("director", F.explode(split_list("country")).alias("c"))
+        .distinct()
+        .groupBy("director")
+        .agg(F.count(F.lit(1)).alias("countries"))
+    )
+    joined = titles.join(countries, "director", "left")
+    return joined.select("director", "titles", F.coalesce("countries", F.lit(0)).alias("countries"))
+
+
+TITLE_DIRECTOR_REACH_SQL = """
+WITH d AS (SELECT show_id, NULLIF(country, 'null') AS country, trim(unnest(string_split(director, ','))) AS director
+           FROM titles),
+d2 AS (SELECT * FROM d WHERE director <> ''),
+c AS (SELECT director, trim(unnest(string_split(country, ','))) AS c FROM d2)
+SELECT director, count(DISTINCT show_id) AS titles,
+       coalesce((SELECT count(DISTINCT c.c) FROM c WHERE c.director = d2.director AND c.c <> ''), 0) AS countries
+FROM d2 GROUP BY director
+"""

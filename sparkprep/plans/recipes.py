@@ -133,3 +133,19 @@ SELECT RecipeId, CookTime,
   END AS cook_minutes
 FROM recipes
 """
+
+
+def recipe_category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per recipe category (null its own group): recipes, rated recipes and their mean aggregated rating."""
+    r = _recipes(spark, data_dir)
+    return r.groupBy("RecipeCategory").agg(
+        F.count(F.lit(1)).alias("recipes"),
+        F.count("AggregatedRating").alias("rated"),
+        F.avg("AggregatedRating").alias("mean_rating"),
+    )
+
+
+RECIPE_CATEGORY_RATINGS_SQL = """
+SELECT RecipeCategory, count(*) AS recipes, count(AggregatedRating) AS rated, avg(AggregatedRating) AS mean_rating
+FROM recipes GROUP BY RecipeCategory
+"""

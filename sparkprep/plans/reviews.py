@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkprep.functions.dates import utc_text
 from sparkprep.functions.stopwords import ENGLISH_STOP_WORDS
 from sparkprep.functions.text import clean_text, tokenize
 from sparkprep.functions.values import integer_value
@@ -420,3 +421,26 @@ s AS (SELECT Score, count(*) AS reviews,
       FROM d GROUP BY Score)
 SELECT Score, reviews, CASE WHEN dd <> 0 THEN CAST(n AS DOUBLE) / CAST(dd AS DOUBLE) END AS helpful_ratio FROM s
 """
+
+
+def product_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and UTC review year: distinct reviews and their mean score (null when none is scored).
+
+    The year comes from ``Time`` read as whole epoch seconds; reviews whose time is not a number form the null
+    year.  Copies (same Id) count once; partial aggregates keep the largest product spread over tasks.
+    """
+    r = _reviews(spark, data_dir).select("Id", "ProductId", "Score", integer_value("Time").alias("t")).dropDuplicates(["Id"])
+    year = utc_text(F.timestamp_seconds("t"), "yyyy").cast("int")
+    return r.groupBy("ProductId", year.alias("year")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("Score").alias("avg_score")
+    )
+
+
+PRODUCT_SCORE_TREND_SQL = """
+WITH d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Id) AS rn FROM reviews) WHERE rn = 1)
+SELECT ProductId,
+       CAST(year(to_timestamp(CASE WHEN regexp_full_match(Time, '[+-]?[0-9]+') THEN TRY_CAST(Time AS BIGINT) END)
+                 AT TIME ZONE 'UTC') AS INTEGER) AS year,
+       count(*) AS reviews, avg(Score) AS avg_score
+FROM d GROUP BY 1, 2
+"""
