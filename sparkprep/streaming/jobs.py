@@ -26,31 +26,53 @@ def read_file_stream(
     return reader.load(path)
 
 
-def first_arrivals(stream: DataFrame, key: str, event_time: str) -> DataFrame:
+def first_arrivals(
+    stream: DataFrame, key: str, event_time: str, horizon_seconds: int | None = None
+) -> DataFrame:
     """Per key: its earliest copy so far (by ``event_time``) and the first and last micro-batch it appeared in.
 
     Written as a streaming aggregation, so it runs in the JVM with Spark's keyed state store.  In update mode
-    each micro-batch emits only the keys it touched; a key is new in that batch exactly when ``first_batch``
+    each micro-batch emits only the groups it touched; a key is new in that batch exactly when ``first_batch``
     equals ``last_batch`` (``current_timestamp`` is the micro-batch's timestamp inside a streaming query, and
     is kept in the offset log, so a replayed batch sees the same value; successive batches start at distinct
     milliseconds, since each takes longer than that to run).  Copies of a key that share the earliest
     ``event_time`` must be identical: any one of them is kept.
 
-    The state holds one entry per distinct key for the life of the query; use the RocksDB state store
-    provider so it lives on local disk and in checkpoints rather than in executor memory.
+    Without ``horizon_seconds`` the state holds one entry per distinct key for the life of the query (use the
+    RocksDB state store provider so it lives on local disk).  With a horizon H the state is bounded: groups
+    are (key, sliding window of length 2H sliding by H), so two copies less than H apart always share a
+    window, and the watermark (H behind the latest event time) evicts windows once they close.  Copies more
+    than H apart are then treated as separate arrivals; rows more than H behind the latest event time seen in
+    earlier batches are dropped as late.  Use :func:`new_arrivals` on either form.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in stream.columns])
-    stamped = stream.select(F.col(key), F.col(event_time).alias("_t"), row.alias("row"), F.current_timestamp().alias("_batch"))
-    return stamped.groupBy(key).agg(
+    stamped = stream.select(
+        F.col(key), F.col(event_time).alias("_t"), row.alias("row"), F.current_timestamp().alias("_batch")
+    )
+    groups = [F.col(key)]
+    if horizon_seconds is not None:
+        stamped = stamped.withWatermark("_t", f"{horizon_seconds} seconds")
+        groups.append(F.window("_t", f"{2 * horizon_seconds} seconds", f"{horizon_seconds} seconds").alias("_w"))
+    return stamped.groupBy(*groups).agg(
         F.min_by("row", "_t").alias("row"),
+        F.min("_t").alias("_t"),
         F.min("_batch").alias("first_batch"),
         F.max("_batch").alias("last_batch"),
     )
 
 
 def new_arrivals(batch: DataFrame) -> DataFrame:
-    """The rows of :func:`first_arrivals` output that are new in this micro-batch, as the original columns."""
-    return batch.filter(F.col("first_batch") == F.col("last_batch")).select("row.*")
+    """The rows of :func:`first_arrivals` output that are new in this micro-batch, as the original columns.
+
+    With a horizon a key arrives in several windows; it is new only when every window it touched is new, and
+    its earliest copy across those windows is kept.
+    """
+    new = F.col("first_batch") == F.col("last_batch")
+    if "_w" not in batch.columns:
+        return batch.filter(new).select("row.*")
+    key = [c for c in batch.columns if c not in ("_w", "row", "_t", "first_batch", "last_batch")]
+    per_key = batch.groupBy(*key).agg(F.min(new).alias("_new"), F.min_by("row", "_t").alias("row"))
+    return per_key.filter("_new").select("row.*")
 
 
 def start_dedup_sink(
@@ -63,12 +85,14 @@ def start_dedup_sink(
     event_time: str = "received_at",
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    horizon_seconds: int | None = None,
 ) -> StreamingQuery:
     """Stream files from ``source`` into ``target``, keeping each key's earliest copy and dropping the rest.
 
     The stream must deliver a key's earliest copy no later than its other copies (for example, files in
-    arrival order); redeliveries arriving in any later batch, however much later, are dropped.  Each batch's
-    new rows go to ``target/batch_id=<n>`` with overwrite, so a replayed batch replaces its own output.
+    arrival order).  Redeliveries arriving in any later batch are dropped, however much later, or within
+    ``horizon_seconds`` when a horizon bounds the state (see :func:`first_arrivals`).  Each batch's new rows
+    go to ``target/batch_id=<n>`` with overwrite, so a replayed batch replaces its own output.
     """
     stream = read_file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
 
@@ -76,7 +100,7 @@ def start_dedup_sink(
         new_arrivals(batch).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     writer = (
-        first_arrivals(stream, key, event_time)
+        first_arrivals(stream, key, event_time, horizon_seconds)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
@@ -93,6 +117,7 @@ def start_fraud_counts(
     checkpoint: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    horizon_seconds: int | None = None,
 ) -> StreamingQuery:
     """Running per-segment totals over the transaction stream, each transaction counted once (first copy).
 
@@ -113,7 +138,7 @@ def start_fraud_counts(
         increments.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
     writer = (
-        first_arrivals(stream, "Transaction_ID", "received_at")
+        first_arrivals(stream, "Transaction_ID", "received_at", horizon_seconds)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_batch)
