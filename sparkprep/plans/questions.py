@@ -130,8 +130,8 @@ SELECT t.title,
   coalesce((SELECT count(*) FROM p WHERE p.title IS NOT DISTINCT FROM t.title AND p.p IS NOT NULL), 0) AS paragraphs,
   coalesce((SELECT count(*) FROM q WHERE q.title IS NOT DISTINCT FROM t.title AND q.q IS NOT NULL), 0) AS questions,
   coalesce((SELECT count(*) FROM q WHERE q.title IS NOT DISTINCT FROM t.title AND q.q.is_impossible), 0) AS impossible,
-  coalesce((SELECT sum(coalesce(len(q.q.answers), 0)) FROM q
-            WHERE q.title IS NOT DISTINCT FROM t.title AND q.q IS NOT NULL), 0) AS answers
+  CAST(coalesce((SELECT sum(coalesce(len(q.q.answers), 0)) FROM q
+            WHERE q.title IS NOT DISTINCT FROM t.title AND q.q IS NOT NULL), 0) AS BIGINT) AS answers
 FROM t
 """
 
