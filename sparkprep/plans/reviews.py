@@ -196,7 +196,7 @@ def export_review_vectors(
 
     Vectors are written as objects with type, size, indices and values.  The tokens are persisted for the
     three passes and released after the write.  Without ``out_path`` a fresh folder under the session's
-    checkpoint folder is used.  ``num_files=1`` gives the single output file of the original job, written by
+    checkpoint folder is used.  ``num_files=1`` writes a single output file, produced by
     one task; for large corpora choose a count that makes files of a few hundred megabytes.
     """
     out_path = out_path or scratch_path(spark, "review-vectors")
