@@ -29,7 +29,7 @@ def test_number_rows_matches_order_with_hot_and_null_groups(spark):
         rows.append((i % 500, group, day))
     rows += rows[:50]  # exact repeats
     df = spark.createDataFrame(rows, "v int, g string, d int")
-    out = number_rows(df, ["g"], ["d"], salt_buckets=8).collect()
+    out = number_rows(df.repartition(5), ["g"], ["d"]).collect()
     assert len(out) == len(rows)
     by_group = defaultdict(list)
     for r in out:
@@ -181,3 +181,13 @@ def test_vocabulary_cap_with_ties_matches_brute_force(spark):
     for cap in (1, 2, 5, 17, len(ranked), len(ranked) + 10):
         got = [(r["term"], r["index"], r["frequency"]) for r in fit_vocabulary(df, "w", cap).orderBy("index").collect()]
         assert got == [(t, i, freq[t]) for i, t in enumerate(ranked[:cap])], cap
+
+
+def test_number_rows_with_a_hot_set_of_identical_rows(spark):
+    rows = [("hot", 1, "same")] * 2000 + [("hot", i % 3, f"r{i}") for i in range(300)] + [(None, None, "x")] * 5
+    df = spark.createDataFrame(rows, "g string, d int, v string").repartition(8)
+    out = number_rows(df, ["g"], ["d"]).collect()
+    hot = sorted((r for r in out if r["g"] == "hot"), key=lambda r: r["row_number"])
+    assert [r["row_number"] for r in hot] == list(range(1, 2301))
+    assert [r["d"] for r in hot] == sorted(r["d"] for r in hot)
+    assert sorted(r["row_number"] for r in out if r["g"] is None) == [1, 2, 3, 4, 5]

@@ -62,8 +62,8 @@ def test_jobs_run_without_python_workers(spark, sf001, mod, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
-def test_country_numbering_windows_over_salted_slices(spark, sf001):
+def test_country_numbering_windows_over_partition_slices(spark, sf001):
     plan = _plan(catalogue.title_country_sequence(spark, sf001))
     windows = [line for line in plan.splitlines() if "row_number()" in line and "windowspecdefinition" in line]
     assert windows, plan
-    assert all("_salt" in line for line in windows)
+    assert all("_pid" in line for line in windows)

@@ -17,10 +17,10 @@ ROWS = st.lists(st.tuples(GROUPS, st.one_of(st.none(), st.integers(0, 6)), st.in
 
 
 @SLOW
-@given(rows=ROWS, buckets=st.integers(1, 9))
-def test_number_rows_is_a_per_group_ranking(spark, rows, buckets):
-    df = spark.createDataFrame(rows, "g string, d int, v int")
-    out = number_rows(df, ["g"], ["d"], salt_buckets=buckets).collect()
+@given(rows=ROWS, parts=st.integers(1, 9))
+def test_number_rows_is_a_per_group_ranking(spark, rows, parts):
+    df = spark.createDataFrame(rows, "g string, d int, v int").repartition(parts)
+    out = number_rows(df, ["g"], ["d"]).collect()
     assert sorted((r["g"] or "", r["d"] if r["d"] is not None else -1, r["v"]) for r in out) == sorted(
         (g or "", d if d is not None else -1, v) for g, d, v in rows
     )
