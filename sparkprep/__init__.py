@@ -10,6 +10,7 @@ Subpackages:
 - ``streaming``: Structured Streaming jobs over transaction and review feeds.
 
 Every function takes the caller's ``SparkSession`` or ``DataFrame``; nothing builds a session at import time.
+``python -m sparkprep --list`` lists the jobs of ``plans`` and runs one from the command line.
 """
 
 __version__ = "0.1.0"

@@ -1,7 +1,9 @@
 """Grouped aggregates, pivots, approximate quantiles, ordered collection and keyed deduplication.
 
-Every aggregate here is decomposable (Spark computes partial results before the shuffle), so a group holding a
-large share of the rows is combined map-side instead of landing whole in one task.
+Counts, sums, extremes, pivoted counts and quantile sketches are decomposable (Spark computes partial results
+before the shuffle), so a group holding a large share of the rows is combined map-side instead of landing
+whole in one task.  :func:`collect_ordered` is the exception by nature: its result is one array per group,
+so use it only where the output row must hold the group's values.
 """
 
 from __future__ import annotations
