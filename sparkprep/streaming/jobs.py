@@ -242,18 +242,25 @@ def start_daily_windows(
 ) -> StreamingQuery:
     """Daily transaction counts and value totals by transaction date, final once the watermark passes.
 
-    The watermark trails the latest transaction date seen by ``lateness``: a window is emitted (appended)
-    when it closes, and rows for a closed day are dropped as late.  Redelivered transactions within the
-    watermark count once.
+    The watermark trails the latest transaction date seen by ``lateness``: a day is emitted (appended) when
+    it closes, and rows for a closed day are dropped as late.  Redelivered transactions count once, with the
+    value of their first-received copy: a first aggregation per (transaction, date), combined per partition
+    before its shuffle, feeds the daily window aggregate; both are stateful operators whose state the
+    watermark evicts.
     """
     txns = read_file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     dated = txns.select(
         "Transaction_ID",
+        "received_at",
         parse_short_date("Transaction_Date").cast("timestamp").alias("event_time"),
         decimal_value("Transaction_Value").alias("value"),
     ).filter(F.col("event_time").isNotNull())
-    deduped = dated.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["Transaction_ID"])
-    daily = deduped.groupBy(F.window("event_time", "1 day")).agg(
+    firsts = (
+        dated.withWatermark("event_time", lateness)
+        .groupBy("Transaction_ID", "event_time")
+        .agg(F.min_by("value", "received_at").alias("value"))
+    )
+    daily = firsts.groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("txns"), F.sum("value").alias("total")
     )
     out = daily.select(F.to_date(F.col("window.start")).alias("txn_date"), "txns", "total")
