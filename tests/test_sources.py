@@ -119,3 +119,35 @@ def test_json_permissive_when_nothing_parses(spark, scratch_dir):
     _write(folder, "b.json", '{"k": ')
     df = read_json_permissive(spark, folder, multiline=True, corrupt_column="bad")
     assert df.columns == ["bad"] and sorted(r["bad"] for r in df.collect()) == ['[{"k": 1', '{"k": ']
+
+
+def test_save_table_from_a_fresh_session_merges_with_files_left_behind(spark, scratch_dir):
+    import subprocess
+    import sys
+    import textwrap
+
+    import sparkprep
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(sparkprep.__file__)))
+    loc = os.path.join(scratch_dir, "tables", "shared")
+    first = spark.createDataFrame([("a", "1", "old")], "name string, age string, legacy string")
+    save_table(first, "freshns.people", loc)
+    script = textwrap.dedent(
+        f"""
+        import sys
+        sys.path.insert(0, {root!r})
+        from pyspark.sql import SparkSession
+        from sparkprep.sources.managed import save_table
+        spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+                 .config("spark.sql.warehouse.dir", {os.path.join(scratch_dir, "wh2")!r}).getOrCreate())
+        assert not spark.catalog.tableExists("freshns.people")
+        save_table(spark.createDataFrame([("b", "2")], "name string, age string"), "freshns.people", {loc!r})
+        spark.stop()
+        """
+    )
+    env = dict(os.environ, PYTHONPATH=root)
+    done = subprocess.run([sys.executable, "-c", script], env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    back = spark.read.parquet(loc)
+    assert back.columns == ["name", "age", "legacy"]
+    assert [tuple(r) for r in back.collect()] == [("b", "2", None)]
