@@ -118,3 +118,31 @@ def test_cast_columns_safe_and_strict(spark):
     assert cast_columns(df, {"a": "int"}).columns == ["a", "b"]
     with pytest.raises(Exception):
         cast_columns(df, {"a": "int"}, safe=False).collect()
+
+
+def test_duration_and_cook_time_parsing(spark, scratch_dir):
+    import os
+
+    from sparkprep.plans import catalogue, recipes
+
+    titles = spark.createDataFrame(
+        [("s1", "93 min"), ("s2", "1 Season"), ("s3", "2 Seasons"), ("s4", "90 mins"), ("s5", "min"), ("s6", ""), ("s7", None), ("s8", "TV-MA")],
+        "show_id string, duration string",
+    )
+    titles.write.parquet(os.path.join(scratch_dir, "titles.parquet"))
+    got = {r["show_id"]: (r["minutes"], r["seasons"]) for r in catalogue.title_duration_parse(spark, scratch_dir).collect()}
+    assert got == {
+        "s1": (93, None), "s2": (None, 1), "s3": (None, 2), "s4": (None, None),
+        "s5": (None, None), "s6": (None, None), "s7": (None, None), "s8": (None, None),
+    }
+    cook = spark.createDataFrame(
+        [(1, "PT1H30M"), (2, "PT45M"), (3, "PT2H"), (4, "PT"), (5, "P1D"), (6, None), (7, "PT0M")], "RecipeId bigint, CookTime string"
+    )
+    cook.write.parquet(os.path.join(scratch_dir, "recipes.parquet"))
+    mins = {r["RecipeId"]: r["cook_minutes"] for r in recipes.recipe_cook_minutes(spark, scratch_dir).collect()}
+    assert mins == {1: 90, 2: 45, 3: 120, 4: None, 5: None, 6: None, 7: 0}
+
+
+def test_split_list_edge_cases(spark):
+    df = spark.createDataFrame([("a",), (",,",), ("",), (" b , a ,b",), ("  ",)], "c string")
+    assert [r[0] for r in df.select(split_list("c")).collect()] == [["a"], [], [], ["b", "a"], []]
