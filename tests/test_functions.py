@@ -146,3 +146,43 @@ def test_duration_and_cook_time_parsing(spark, scratch_dir):
 def test_split_list_edge_cases(spark):
     df = spark.createDataFrame([("a",), (",,",), ("",), (" b , a ,b",), ("  ",)], "c string")
     assert [r[0] for r in df.select(split_list("c")).collect()] == [["a"], [], [], ["b", "a"], []]
+
+
+def test_transaction_casts_and_profile_fields(spark, scratch_dir):
+    import os
+
+    from sparkprep.plans import cards
+
+    txns = spark.createDataFrame(
+        [
+            ("t1", "5-Jan-16", "872.50", "SEG11", dt.datetime(2016, 1, 6, 1, 2, 3)),
+            ("t2", "31-Feb-16", "n/a", "seg12", dt.datetime(2016, 3, 1, 0, 0, 0)),
+            ("t3", None, "", "SEG", dt.datetime(2016, 3, 2, 23, 59, 59)),
+            ("t4", "15-Mar-16", "1e3", "SEG025", dt.datetime(2016, 3, 16, 12, 0, 0)),
+        ],
+        "Transaction_ID string, Transaction_Date string, Transaction_Value string, Transaction_Segment string, received_at timestamp",
+    )
+    txns.write.parquet(os.path.join(scratch_dir, "card_txns.parquet"))
+    got = {r["Transaction_ID"]: tuple(r)[1:] for r in cards.txn_value_cast(spark, scratch_dir).collect()}
+    assert got == {
+        "t1": (872.5, dt.date(2016, 1, 5), 11, "2016-01-06 01:02:03"),
+        "t2": (None, None, None, "2016-03-01 00:00:00"),
+        "t3": (None, None, None, "2016-03-02 23:59:59"),
+        "t4": (None, dt.date(2016, 3, 15), 25, "2016-03-16 12:00:00"),
+    }
+    # Made-up holder profiles for the test.
+    holders = spark.createDataFrame(
+        [
+            ("h1", {"name": "Ann", "age": "41", "email": "ann@example.test"}),
+            ("h2", {"Name": "Bob", "age": "unknown", "phone": "1"}),
+            ("h3", None),
+        ],
+        "Cust_ID string, profile map<string,string>",
+    )
+    holders.write.parquet(os.path.join(scratch_dir, "card_holders.parquet"))
+    fields = {r["Cust_ID"]: tuple(r)[1:] for r in cards.holder_contact_fields(spark, scratch_dir).collect()}
+    assert fields == {
+        "h1": ("Ann", "ann@example.test", "41", 41),
+        "h2": (None, None, "unknown", None),
+        "h3": (None, None, None, None),
+    }
