@@ -272,10 +272,12 @@ def product_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     num = integer_value("HelpfulnessNumerator")
     den = integer_value("HelpfulnessDenominator")
     both = num.isNotNull() & den.isNotNull()
+    # Rows equal in Id are exact copies, so a distinct over the projected columns removes them (a hash
+    # aggregate on the columns themselves, where a keyed first-row choice would need a sort).
     r = _reviews(spark, data_dir).select(
         "Id", "ProductId", "UserId", "Score",
         F.when(both, num).alias("_num"), F.when(both, den).alias("_den"),
-    ).dropDuplicates(["Id"])
+    ).distinct()
     per_reviewer = r.groupBy("ProductId", "UserId").agg(
         F.count(F.lit(1)).alias("_reviews"),
         F.sum("Score").alias("_score_sum"),
@@ -406,7 +408,7 @@ def review_helpfulness_by_score(spark: SparkSession, data_dir: str) -> DataFrame
     both = num.isNotNull() & den.isNotNull()
     r = _reviews(spark, data_dir).select(
         "Id", "Score", F.when(both, num).alias("_num"), F.when(both, den).alias("_den")
-    ).dropDuplicates(["Id"])
+    ).distinct()
     per_score = r.groupBy("Score").agg(
         F.count(F.lit(1)).alias("reviews"), F.sum("_num").alias("_num"), F.sum("_den").alias("_den")
     )
@@ -430,7 +432,7 @@ def product_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     The year comes from ``Time`` read as whole epoch seconds; reviews whose time is not a number form the null
     year.  Copies (same Id) count once; partial aggregates keep the largest product spread over tasks.
     """
-    r = _reviews(spark, data_dir).select("Id", "ProductId", "Score", integer_value("Time").alias("t")).dropDuplicates(["Id"])
+    r = _reviews(spark, data_dir).select("Id", "ProductId", "Score", integer_value("Time").alias("t")).distinct()
     year = utc_text(F.timestamp_seconds("t"), "yyyy").cast("int")
     return r.groupBy("ProductId", year.alias("year")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("Score").alias("avg_score")
