@@ -191,3 +191,25 @@ def test_number_rows_with_a_hot_set_of_identical_rows(spark):
     assert [r["row_number"] for r in hot] == list(range(1, 2301))
     assert [r["d"] for r in hot] == sorted(r["d"] for r in hot)
     assert sorted(r["row_number"] for r in out if r["g"] is None) == [1, 2, 3, 4, 5]
+
+
+def test_ensure_parallelism_only_spreads_narrow_inputs(spark):
+    from sparkprep.operators.partitioning import ensure_parallelism
+
+    narrow = spark.range(100).coalesce(1)
+    spread = ensure_parallelism(narrow, min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 100
+    wide = spark.range(100).repartition(6)
+    assert ensure_parallelism(wide, min_partitions=4) is wide
+
+
+def test_first_received_copy_wins(spark):
+    import datetime as dt
+
+    from sparkprep.plans.cards import first_received
+
+    t0 = dt.datetime(2016, 1, 1)
+    rows = [("t1", "200", t0 + dt.timedelta(minutes=30)), ("t1", "100", t0), ("t2", "5", t0), ("t2", "5", t0)]
+    df = spark.createDataFrame(rows, "Transaction_ID string, Transaction_Value string, received_at timestamp")
+    got = sorted((r["Transaction_ID"], r["Transaction_Value"]) for r in first_received(df).collect())
+    assert got == [("t1", "100"), ("t2", "5")]
