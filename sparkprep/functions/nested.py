@@ -32,8 +32,9 @@ def map_elements(col, fn) -> Column:
 
 
 def count_present(col) -> Column:
-    """Number of non-null elements; a null array counts 0."""
-    return F.coalesce(F.size(F.filter(as_column(col), lambda x: x.isNotNull())), F.lit(0))
+    """Number of non-null elements; a null array counts 0 (whatever the session's sizeOfNull setting)."""
+    c = as_column(col)
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(F.filter(c, lambda x: x.isNotNull())))
 
 
 def size_or_null(col) -> Column:

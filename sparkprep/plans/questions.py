@@ -115,7 +115,9 @@ def question_counts_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(paras).alias("paragraphs"),
         F.size(qs).alias("questions"),
         F.size(F.filter(qs, lambda q: q["is_impossible"])).alias("impossible"),
-        F.aggregate(qs, F.lit(0), lambda acc, q: acc + F.coalesce(F.size(q["answers"]), F.lit(0))).alias("answers"),
+        F.aggregate(
+            qs, F.lit(0), lambda acc, q: acc + F.when(q["answers"].isNull(), F.lit(0)).otherwise(F.size(q["answers"]))
+        ).alias("answers"),
     )
     return per_doc.groupBy("title").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ["paragraphs", "questions", "impossible", "answers"]]

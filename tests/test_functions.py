@@ -186,3 +186,15 @@ def test_transaction_casts_and_profile_fields(spark, scratch_dir):
         "h2": (None, None, "unknown", None),
         "h3": (None, None, None, None),
     }
+
+
+def test_array_counts_do_not_depend_on_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("false", "true"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            df = spark.createDataFrame([(["a", None],), (None,)], "xs array<string>")
+            got = [tuple(r) for r in df.select(count_present("xs"), size_or_null("xs")).collect()]
+            assert got == [(1, 2), (0, None)], mode
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
