@@ -11,8 +11,6 @@ from sparkprep.functions.util import as_column
 LONG_DATE = "MMMM d, yyyy"
 # Day, abbreviated English month, two-digit year of the 2000s: '5-Jan-16'.
 SHORT_DATE = "d-MMM-yy"
-# Timestamp text, second precision.
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_date(col, fmt: str = LONG_DATE, strict: bool = False) -> Column:
@@ -29,7 +27,33 @@ def parse_short_date(col) -> Column:
     return F.try_to_date(F.trim(as_column(col)), SHORT_DATE)
 
 
-def utc_text(col, fmt: str = TIMESTAMP_TEXT) -> Column:
-    """Render a timestamp as UTC wall-clock text whatever the session time zone is."""
-    shifted = F.to_utc_timestamp(as_column(col), F.current_timezone())
-    return F.date_format(shifted, fmt)
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_text(col) -> Column:
+    """An instant as UTC wall-clock text 'yyyy-MM-dd HH:mm:ss', whatever the session time zone is.
+
+    Built from epoch microseconds and a date, so no time-zone rule is consulted; this stays right for instants
+    that fall into a daylight-saving gap of the session's zone, where formatting through the session zone
+    would shift them.
+    """
+    micros = F.unix_micros(as_column(col))
+    in_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    seconds = (in_day / 1_000_000).cast("bigint")
+    clock = F.format_string(
+        "%02d:%02d:%02d", (seconds / 3600).cast("int"), F.pmod(seconds / 60, F.lit(60)).cast("int"),
+        F.pmod(seconds, F.lit(60)).cast("int"),
+    )
+    return F.when(micros.isNotNull(), F.concat(utc_date(col).cast("string"), F.lit(" "), clock))
+
+
+def utc_date(col) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone is."""
+    micros = F.unix_micros(as_column(col))
+    days = ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int")
+    return F.date_from_unix_date(days)
+
+
+def utc_midnight(col) -> Column:
+    """A date as the instant of its UTC midnight (so daily windows align with calendar days in any zone)."""
+    return F.timestamp_seconds(F.unix_date(as_column(col)).cast("bigint") * 86400)

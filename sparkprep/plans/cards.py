@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.dates import parse_short_date, utc_text
+from sparkprep.functions.dates import parse_short_date, utc_date, utc_text
 from sparkprep.functions.json import json_fields, json_value
 from sparkprep.functions.values import decimal_value, integer_value
 from sparkprep.operators.aggregates import dedup, pivot_count, quantiles
@@ -386,7 +386,7 @@ def txn_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     t = first_received(
         _t(spark, data_dir, "card_txns").select("Transaction_ID", "Transaction_Date", "received_at")
     )
-    arrival = F.to_date(utc_text("received_at"))
+    arrival = utc_date("received_at")
     lag = F.datediff(arrival, parse_short_date("Transaction_Date"))
     dated = t.select(arrival.alias("arrival_date"), lag.alias("lag"))
     return dated.groupBy("arrival_date").agg(

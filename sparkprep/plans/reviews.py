@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkprep.functions.dates import utc_text
+from sparkprep.functions.dates import utc_date
 from sparkprep.functions.stopwords import ENGLISH_STOP_WORDS
 from sparkprep.functions.text import clean_text, tokenize
 from sparkprep.functions.values import integer_value
@@ -433,7 +433,7 @@ def product_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     year.  Copies (same Id) count once; partial aggregates keep the largest product spread over tasks.
     """
     r = _reviews(spark, data_dir).select("Id", "ProductId", "Score", integer_value("Time").alias("t")).distinct()
-    year = utc_text(F.timestamp_seconds("t"), "yyyy").cast("int")
+    year = F.year(utc_date(F.timestamp_seconds("t")))
     return r.groupBy("ProductId", year.alias("year")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("Score").alias("avg_score")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkprep.functions.dates import parse_short_date
+from sparkprep.functions.dates import parse_short_date, utc_date, utc_midnight
 from sparkprep.functions.values import decimal_value
 from sparkprep.plans.reviews import with_tokens
 
@@ -252,7 +252,7 @@ def start_daily_windows(
     dated = txns.select(
         "Transaction_ID",
         "received_at",
-        parse_short_date("Transaction_Date").cast("timestamp").alias("event_time"),
+        utc_midnight(parse_short_date("Transaction_Date")).alias("event_time"),
         decimal_value("Transaction_Value").alias("value"),
     ).filter(F.col("event_time").isNotNull())
     firsts = (
@@ -263,6 +263,6 @@ def start_daily_windows(
     daily = firsts.groupBy(F.window("event_time", "1 day")).agg(
         F.count(F.lit(1)).alias("txns"), F.sum("value").alias("total")
     )
-    out = daily.select(F.to_date(F.col("window.start")).alias("txn_date"), "txns", "total")
+    out = daily.select(utc_date(F.col("window.start")).alias("txn_date"), "txns", "total")
     writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return _trigger(writer, available_now).start(output)

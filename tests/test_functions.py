@@ -198,3 +198,18 @@ def test_array_counts_do_not_depend_on_ansi_mode(spark):
             assert got == [(1, 2), (0, None)], mode
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_utc_rendering_ignores_the_session_zone(spark):
+    from sparkprep.functions.dates import utc_date
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # 10:44:48 UTC on 2016-03-13 is 02:44:48 there, inside the Los Angeles daylight-saving gap.
+            df = spark.sql("SELECT timestamp_seconds(1457865888) AS ts, timestamp_seconds(-1) AS before_epoch")
+            row = df.select(utc_text("ts"), utc_date("ts"), utc_text("before_epoch"), utc_date("before_epoch")).first()
+            assert tuple(row) == ("2016-03-13 10:44:48", dt.date(2016, 3, 13), "1969-12-31 23:59:59", dt.date(1969, 12, 31)), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
