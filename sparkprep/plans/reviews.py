@@ -447,3 +447,16 @@ SELECT ProductId,
        count(*) AS reviews, avg(Score) AS avg_score
 FROM d GROUP BY 1, 2
 """
+
+
+def review_length_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per score (null its own group): distinct reviews and their mean number of non-stop-word tokens."""
+    tokens = with_tokens(_reviews(spark, data_dir).select("Id", "Score", "Text"))
+    per_review = tokens.select("Id", "Score", F.size("filtered_words").alias("_n")).distinct()
+    return per_review.groupBy("Score").agg(F.count(F.lit(1)).alias("reviews"), F.avg("_n").alias("mean_tokens"))
+
+
+REVIEW_LENGTH_BY_SCORE_SQL = f"""
+SELECT Score, count(*) AS reviews, avg(n) AS mean_tokens
+FROM (SELECT DISTINCT Id, Score, len({_FILTERED_SQL}) AS n FROM reviews) GROUP BY Score
+"""
