@@ -1,7 +1,8 @@
 """Language identification by compression: a text belongs to the language whose dictionary makes it smallest.
 
 Each language has a Zstandard raw-content dictionary, made of text in that language.  A text is compressed in chunks
-with every dictionary in turn, so the dictionary, not the text's own repeats, decides about long texts too.
+with every dictionary in turn, so the dictionary, not the text's own repeats, decides about long texts too.  Case is
+ignored.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from sparkprep.llm.words import blocks
 MAX_EXAMPLES = 300
 DICTIONARY_BYTES = 96 * 1024
 CHUNK_BYTES = 2048
-LEVEL = 3
+LEVEL = 5
 #: A text is rejected as uncertain when the runner-up is larger by less than this share.
 MIN_MARGIN = 0.01
 #: Steepness of the score: how fast confidence grows with the margin over the runner-up.
@@ -31,7 +32,7 @@ STEEPNESS = 60.0
 
 def build_dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
     """Raw dictionary content: an equal share of each text from its middle, no more than ``size`` bytes in all."""
-    encoded = sorted((t.encode() for t in texts if t), key=len)
+    encoded = sorted((t.lower().encode() for t in texts if t), key=len)
     parts, left = [], size
     for k, text in enumerate(encoded):
         share = left // (len(encoded) - k)
@@ -55,7 +56,7 @@ class Classifier:
 
     def sizes(self, text: str) -> list[int]:
         """Compressed bytes of the whole text per language."""
-        data = text.encode()
+        data = text.lower().encode()
         chunks = [data[at : at + CHUNK_BYTES] for at in range(0, len(data), CHUNK_BYTES)]
         return [sum(len(c.compress(chunk)) for chunk in chunks) for c in self.compressors]
 

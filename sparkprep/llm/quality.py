@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from sparkprep.llm.words import SPACE, blocks, find_words, mix, per_text, text_buffer, windows
+from sparkprep.llm.words import SPACE, blocks, find_words, mix, per_text, repeats, text_buffer, windows
 
 #: (bytes up to, lowest ratio, highest ratio): the longer a text, the more matches it finds in itself.
 BANDS = ((550, 0.48, 0.90), (1000, 0.47, 0.80), (1400, 0.465, 0.72), (2000, 0.45, 0.68), (2800, 0.435, 0.65),
@@ -36,13 +36,10 @@ _TYPES = (*(pa.int64(),) * 5, pa.bool_(), pa.float64(), pa.float64(), pa.bool_()
 
 def _repeated(group: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry: is there another with its group and key; is there an earlier one."""
-    both = mix(key + mix(group.astype(np.uint64)))
-    order = np.argsort(both, kind="stable")
-    same = both[order][1:] == both[order][:-1]
-    later, any_other = np.zeros(len(both), bool), np.zeros(len(both), bool)
-    later[order[1:][same]] = True
-    any_other[order[1:][same]] = True
-    any_other[order[:-1][same]] = True
+    at, first = repeats(mix(key + mix(group.astype(np.uint64))))
+    later, any_other = np.zeros(len(key), bool), np.zeros(len(key), bool)
+    any_other[at] = True
+    later[at[~first]] = True
     return any_other, later
 
 

@@ -13,14 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from sparkprep.llm.words import NON_LETTER, blocks, chain, find_words, mix, text_buffer
+from sparkprep.llm.words import NON_LETTER, blocks, chain, distinct, find_words, mix, text_buffer
 
 BUCKETS = 1 << 20
-#: Labelled rows that training reads at most; the rows with the smallest hash of their id are taken.
-MAX_EXAMPLES = 12_000
-EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.15, 1.0, 1.5, 1.0
+#: Rows of each label that training reads at most; those with the smallest hash of their id are taken.
+MAX_EXAMPLES = 10_000
+EPOCHS = 4
+ALPHA, BETA, L1, L2 = 0.5, 1.0, 2.5, 1.0
 
 
 class Weights(NamedTuple):
@@ -73,7 +74,7 @@ def score(texts: pa.Array, model: Weights) -> np.ndarray:
     if len(model.bucket):
         at = np.minimum(np.searchsorted(model.bucket, bucket), len(model.bucket) - 1)
         hit = model.bucket[at] == bucket
-        pairs = np.unique(doc[hit] * len(model.bucket) + at[hit])
+        pairs = distinct(doc[hit] * len(model.bucket) + at[hit])
         np.add.at(total, pairs // len(model.bucket), model.weight[pairs % len(model.bucket)])
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
@@ -81,7 +82,7 @@ def score(texts: pa.Array, model: Weights) -> np.ndarray:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         doc, bucket = features(batch.column("text"))
-        pairs = np.unique(doc * BUCKETS + bucket)
+        pairs = distinct(doc * BUCKETS + bucket)
         cuts = np.searchsorted(pairs, np.arange(1, batch.num_rows) * BUCKETS)
         found = [(x % BUCKETS).astype(np.int32).tobytes() for x in np.split(pairs, cuts)]
         yield pa.RecordBatch.from_arrays(
@@ -101,19 +102,20 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Weights:
     """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks with 0 or 1.
 
-    At most ``max_examples`` labelled rows are used.  Null labels are skipped, and null texts are examples without
+    At most ``max_examples`` rows of each label are used.  Null labels are skipped, and null texts are examples without
     words.  Without any examples every text scores one half.
     """
     sample = (
         labels.select("doc_id", F.col("label").cast("int").alias("label"))
         .where("label in (0, 1)")
         .withColumn("order", F.xxhash64("doc_id"))
-        .orderBy("order", "label")
-        .limit(max_examples)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("order")))
+        .where(F.col("rank") <= max_examples)
+        .drop("rank")
     )
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(sample), "doc_id")  # no more than max_examples short rows
+        .join(F.broadcast(sample), "doc_id")  # no more than 2 * max_examples short rows
         .select("order", "label", "text")
         .mapInArrow(_examples, "order long, label int, buckets binary")
     )

@@ -49,6 +49,30 @@ def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0xD6E8FEB86659FD93) + right)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values (a plain sort, much faster than hashing for large integer arrays)."""
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
+def repeats(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all entries that share their 64-bit key with another, by key and position, and which start a key."""
+    shift = np.uint64(max(1, len(key)).bit_length())
+    packed = np.sort((key >> shift << shift) | np.arange(len(key), dtype=np.uint64))
+    near = packed[1:] >> shift == packed[:-1] >> shift
+    some = np.zeros(len(key), bool)
+    some[1:] |= near
+    some[:-1] |= near
+    at = (packed[some] & ((np.uint64(1) << shift) - np.uint64(1))).astype(np.int64)
+    at = at[np.lexsort((at, key[at]))]  # few entries are left; the packed keys lack some bits
+    start = np.ones(len(at), bool)
+    start[1:] = key[at[1:]] != key[at[:-1]]
+    alone = start & np.append(start[1:], True)
+    return at[~alone], start[~alone]
+
+
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its texts in them; null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -110,7 +134,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SP
     have equal hashes in every process; different words share one with a chance of about 2**-60.
     """
     table = (_RANDOM[_LOWER] if lower else _RANDOM).copy()
-    begins = np.unique(offsets[:-1])
+    begins = distinct(offsets[:-1])
     parts = []
     for a, b in _cuts(data, separator):
         block = data[a:b]
