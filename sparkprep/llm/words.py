@@ -113,6 +113,14 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[room]
 
 
+def run_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of each run ``values[start:end]`` of 64-bit values: a polynomial modulo 2**64, then mixed."""
+    power, inverse = _power_tables(len(values) + 1)
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * power[: len(values)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 def _cuts(data: np.ndarray, separator: np.ndarray) -> Iterator[tuple[int, int]]:
     at = 0
     while at < len(data):
@@ -149,11 +157,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = SP
         ends = inside.copy()
         ends[:-1] &= ~inside[1:] | starts[1:]
         end = np.flatnonzero(ends) + 1
-        power, inverse = _power_tables(len(block) + 1)
-        total = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(table[block] * power[: len(block)], out=total[1:])
-        hashed = mix((total[end] - total[start]) * inverse[start])
-        parts.append((start + a, end + a, hashed))
+        parts.append((start + a, end + a, run_hashes(table[block], start, end)))
     if not parts:
         none = np.empty(0, np.int64)
         return Words(none, none, none, np.empty(0, np.uint64))
