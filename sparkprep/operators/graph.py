@@ -43,9 +43,12 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(current)))
-        # Every edge points from a larger vertex to a smaller one.  Converged when the edges form stars: no
-        # edge's target is itself the source of another edge, so each target is its component's minimum.
-        unresolved = nxt.alias("a").join(nxt.alias("b"), F.col("a.v") == F.col("b.u"), "left_semi")
+        # Every edge points from a larger vertex to a smaller one.  The edges are stars around the smallest vertices
+        # when no vertex has two targets and no target has one itself.
+        roles = nxt.groupBy("u").agg(F.count("*").alias("targets"), F.lit(0).alias("pointed_at")).unionByName(
+            nxt.groupBy(F.col("v").alias("u")).agg(F.lit(0).alias("targets"), F.lit(1).alias("pointed_at")))
+        unresolved = roles.groupBy("u").agg(F.sum("targets").alias("targets"), F.max("pointed_at").alias("pointed_at")).where(
+            "targets > 1 or (targets = 1 and pointed_at = 1)")
         current = nxt
         if unresolved.isEmpty():
             break

@@ -6,6 +6,8 @@ On a cluster every executor must reach these paths, so they live under the folde
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a ``_checkpoints`` folder under the catalog's warehouse folder (the storage
-    the cluster already uses for tables) is set as the checkpoint folder and used from then on.
+    A session that names none gets an error, as executors can't share a folder that only one machine has.  A session in
+    local mode is one machine, so it gets a temporary folder instead.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        sc.setCheckpointDir(f"{warehouse}/_checkpoints")
-        root = sc.getCheckpointDir()
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="sparkprep-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -38,6 +42,5 @@ def materialize(df: DataFrame) -> DataFrame:
     executor does not force a re-read of the source.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        checkpoint_root(spark)
+    checkpoint_root(spark)
     return df.checkpoint(eager=True)
