@@ -5,9 +5,9 @@ lack follows from its size:
 
 * Light sets are small enough to list all subsets that a partner could share with them.  A subset that two sets have in
   common proves the link, so no pair has to be compared.
-* Heavy sets go through inverted lists, over a sample: the elements with the smallest hashes.  Any partner shares a
-  known part of it, so a set with too many elements that no other set has is left out at once, and the others only need
-  the lists of their rarest shared elements.  Pairs from those lists are then compared exactly.
+* Heavy sets go through inverted lists.  A sample of their elements, those with the smallest hashes, tells early which
+  sets have too many elements that no other set has.  The others only need the lists of their rarest shared elements, as
+  partners can't all meet in the frequent ones.  Pairs from those lists are then compared exactly.
 
 The boundary between the two is where listing subsets begins to cost more than scanning lists.
 
@@ -24,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,9 +35,8 @@ from sparkprep.sources.storage import materialize
 WIDTH = 4
 #: Similarity in percent from which two documents link.
 PERCENT = 85
-#: The sample for telling which sets have partners holds this many times the elements that a set can lack; that for
-#: finding the partners is larger.
-SCREEN, SEARCH = 2, 5
+#: The sample that tells which sets may have partners holds this many times the elements that a set can lack.
+SCREEN = 2
 #: Rows that the inverted lists take per element of a set, for the choice of the boundary.
 LIST_COST = 4
 #: Bits of the filter that tells which documents to read again; it lets a few others pass, which costs time alone.
@@ -62,20 +61,9 @@ def light_boundary(percent: int = PERCENT) -> int:
     return size
 
 
-def sample_size(size, percent: int, times: int):
-    """Elements in the sample of a set (of each set, for an array of sizes)."""
-    return np.minimum(size, times * (size - -(-percent * size // 100)) + 1)
-
-
-def least_in_sample(size, percent: int, times: int):
-    """Fewest elements of a set's sample that any partner has in its own sample.
-
-    Of two partners, take the one whose sample ends first in hash order.  Elements it shares lie within the other's
-    sample too, and it can lack no more than its size allows.  The smaller partner has the smaller number.
-    """
-    smallest = -(-percent * size // 100)
-    return np.minimum(sample_size(smallest, percent, times) - (smallest - -(-percent * smallest // 100)),
-                      sample_size(size, percent, times) - (size - -(-percent * size // 100)))
+def sample_size(size: np.ndarray) -> np.ndarray:
+    """Elements in the samples of sets of these sizes."""
+    return np.minimum(size, SCREEN * (size - -(-PERCENT * size // 100)) + 1)
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -114,10 +102,10 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "print"])
 
 
-def _sampled(hashed: np.ndarray, offsets: np.ndarray, times: int, above: int) -> tuple[np.ndarray, np.ndarray]:
+def _sampled(hashed: np.ndarray, offsets: np.ndarray, above: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the sampled elements of sets larger than ``above``, and the number of the set of each."""
     size = np.diff(offsets)
-    take = np.where(size > above, sample_size(size, PERCENT, times), 0)
+    take = np.where(size > above, sample_size(size), 0)
     owner = np.repeat(np.arange(len(size)), take)
     return np.arange(int(take.sum())) - np.repeat(np.cumsum(take) - take, take) + offsets[owner], owner
 
@@ -125,7 +113,7 @@ def _sampled(hashed: np.ndarray, offsets: np.ndarray, times: int, above: int) ->
 def _postings(batches: Iterator[pa.RecordBatch], above: int) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         hashed, offsets = shingle_sets(batch.column("text"))
-        at, owner = _sampled(hashed, offsets, SCREEN, above)
+        at, owner = _sampled(hashed, offsets, above)
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashed[at].view(np.int64)), pa.array(set_prints(hashed, offsets)[owner])], ["shingle", "print"])
 
@@ -194,7 +182,7 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int) -> DataFrame:
     candidates = (
         prints.where(size > light).groupBy("print", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
         .join(alone, "print", "left")
-        .where(F.coalesce("alone", F.lit(0)) <= _sample(size, SCREEN) - _least(size, SCREEN))
+        .where(F.coalesce("alone", F.lit(0)) <= _sample(size) - _least_in_sample(size))
     )
     candidates = materialize(candidates.select("doc_id", "print"))
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_bits(candidates, "doc_id")))
@@ -216,36 +204,43 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int) -> DataFrame:
     return materialize(sets.join(candidates, "doc_id").select("print", "size", "shingles").dropDuplicates(["print"]))
 
 
-def _lacks(size):
-    return size - F.ceil(PERCENT * size / 100)
+def _shared(size: Column) -> Column:
+    """``least_shared`` as a column."""
+    return F.ceil(PERCENT * size / 100)
 
 
-def _sample(size, times: int):
+def _sample(size: Column) -> Column:
     """``sample_size`` as a column."""
-    return F.least(size, times * _lacks(size) + 1)
+    return F.least(size, SCREEN * (size - _shared(size)) + 1)
 
 
-def _least(size, times: int):
-    """``least_in_sample`` as a column."""
-    smallest = F.ceil(PERCENT * size / 100)
-    return F.least(_sample(smallest, times) - _lacks(smallest), _sample(size, times) - _lacks(size))
+def _least_in_sample(size: Column) -> Column:
+    """Fewest elements of a set's sample that any partner has in its own sample.
+
+    Of two partners, take the one whose sample ends first in hash order.  Elements that it shares lie within the other's
+    sample too, and it can lack no more than its size allows.  The smaller the set, the smaller this number.
+    """
+    smallest = _shared(size)
+    return F.least(*(_sample(s) - (s - _shared(s)) for s in (smallest, size)))
 
 
 def inverted_lists(sets: DataFrame) -> DataFrame:
-    """(shingle, print, size, rank): sets by the rarest shared elements of their samples, ranked within each list.
+    """(shingle, print, size, before, rank): sets by their rarest shared elements, ranked within each list.
+
+    ``before`` is how many elements of the set are rarer.
 
-    Partners meet in at least one list: they share so many elements of their samples that these can't all be among the
-    most frequent ones that are left out.
+    Partners meet in at least one list: they share so many elements that these can't all be among the most frequent ones
+    that are left out.
     """
-    in_hash_order = F.slice("shingles", 1, _sample(F.col("size"), SEARCH).cast("int"))
-    sample = sets.select("print", "size", F.explode(in_hash_order).alias("shingle"))
-    shared = sample.join(sample.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle")
+    elements = sets.select("print", "size", F.explode("shingles").alias("shingle"))
+    shared = elements.join(elements.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "shingle")
     rarest = Window.partitionBy("print").orderBy("sets", "shingle")
     all_of_set = Window.partitionBy("print")
     lists = (
         shared.withColumn("place", F.row_number().over(rarest)).withColumn("shared", F.count("*").over(all_of_set))
-        .where(F.col("place") <= F.col("shared") - _least(F.col("size"), SEARCH) + 1)
-        .select("shingle", "print", "size")
+        .withColumn("before", F.col("size") - F.col("shared") + F.col("place") - 1)
+        .where(F.col("before") <= F.col("size") - _shared(F.col("size")))
+        .select("shingle", "print", "size", "before")
     )
     return materialize(lists.withColumn("rank", F.row_number().over(
         Window.partitionBy("shingle").orderBy("size", "print"))))
@@ -268,9 +263,10 @@ def heavy_links(sets: DataFrame) -> DataFrame:
     """Links (u, v) that connect all heavy sets that are linked directly or through others."""
     lists = inverted_lists(sets)
     # First every set is compared with the set that heads most of its lists.
-    heads = lists.where("rank = 1").select("shingle", F.col("print").alias("u"), F.col("size").alias("u_size"))
+    heads = lists.where("rank = 1").select("shingle", F.col("print").alias("u"), F.col("size").alias("u_size"),
+                                           F.col("before").alias("u_before"))
     often = (
-        lists.where("rank > 1").join(heads, "shingle").where(_sizes_fit("size", "u_size"))
+        lists.where("rank > 1").join(heads, "shingle").where(_may_link())
         .groupBy("print", "u").agg(F.count("*").alias("n"))
         .groupBy("print").agg(F.max_by("u", F.struct("n", "u")).alias("u"))
     )
@@ -283,21 +279,26 @@ def heavy_links(sets: DataFrame) -> DataFrame:
         spans = labelled.groupBy("shingle").agg(
             F.min("component").alias("a"), F.max("component").alias("b"), F.max("rank").alias("last"))
         left = materialize(labelled.join(spans.where((F.col("a") != F.col("b")) & (F.col("last") > done)), "shingle")
-                           .select("shingle", "print", "size", "rank", "component"))
+                           .select("shingle", "print", "size", "before", "rank", "component"))
         if left.isEmpty():
             return links
         centres = left.where((F.col("rank") > done) & (F.col("rank") <= upto)).select(
-            "shingle", F.col("print").alias("u"), F.col("size").alias("u_size"), F.col("rank").alias("u_rank"),
-            F.col("component").alias("u_component"))
+            "shingle", F.col("print").alias("u"), F.col("size").alias("u_size"), F.col("before").alias("u_before"),
+            F.col("rank").alias("u_rank"), F.col("component").alias("u_component"))
         pairs = left.join(centres, "shingle").where(
             (F.col("rank") > F.col("u_rank")) & (F.col("component") != F.col("u_component"))
-        ).where(_sizes_fit("size", "u_size"))
+        ).where(_may_link())
         links = materialize(links.unionByName(compare(pairs.select("u", F.col("print").alias("v")), sets)))
-        done, upto = upto, 4 * upto
+        done, upto = upto, 16 * upto
 
 
-def _sizes_fit(a: str, b: str):
-    return PERCENT * F.greatest(a, b) <= 100 * F.least(a, b)
+def _may_link() -> Column:
+    """Whether two sets that meet in a list can link, if no rarer element is common to them.
+
+    Linked sets pass in the list of their rarest common element: neither has more elements before it than it can lack.
+    """
+    needed = F.ceil(PERCENT * (F.col("size") + F.col("u_size")) / (100 + PERCENT))
+    return (F.col("before") + needed <= F.col("size")) & (F.col("u_before") + needed <= F.col("u_size"))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
