@@ -323,6 +323,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group of linked ones, with all columns of ``docs`` unchanged.
+
+    Of rows that share an id, one stays.  Documents without words link with nothing and stay.
+    """
+    groups = link_documents(docs)
+    dropped = materialize(groups.where("component_id != doc_id").select("doc_id").distinct())
+    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    repeated = materialize(repeated)
+    if repeated.isEmpty():
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-equal documents in the corpus."""
     return link_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
