@@ -32,9 +32,10 @@ RELIABLE = 5
 #: At most so many first words count as frequent; each has at least this share of all tokens.
 FREQUENT = 4096
 END = np.uint64(0x9D2C5680F00DBA11)
-#: What rows hold: the texts of a block, answers of the word and of the pair slices, and sums over a slice.
-TEXTS, WORDS, PAIRS, SUMS = range(4)
-MESSAGE = "key long, kind int, part int, data binary"
+#: What rows hold: the texts of a block, questions to a slice, answers of the word and pair slices, sums over a slice.
+TEXTS, QUESTIONS, WORDS, PAIRS, SUMS = range(5)
+#: Rows go to the slice or block ``key``; ``part`` is where they come from.
+MESSAGE = "key long, kind int, part long, data binary"
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -53,7 +54,7 @@ def unpack(data: bytes) -> list[np.ndarray]:
 def _messages(rows: list[tuple[int, int, int, bytes]]) -> pa.Table:
     key, kind, part, data = zip(*rows) if rows else ((),) * 4
     return pa.table({"key": pa.array(key, pa.int64()), "kind": pa.array(kind, pa.int32()),
-                     "part": pa.array(part, pa.int32()), "data": pa.array(data, pa.binary())})
+                     "part": pa.array(part, pa.int64()), "data": pa.array(data, pa.binary())})
 
 
 class Discounts(NamedTuple):
@@ -99,48 +100,45 @@ class WordModel(NamedTuple):
         return np.where(count > 0, self.discounts(count), freed) / total
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts to blocks: document ids and flags, and the words of all texts, each text closed by an end."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in blocks(batches, size=BLOCK_BYTES):
-        words = find_words(*text_buffer(batch.column("text")), SPACE, lower=True)
-        size = np.bincount(words.doc, minlength=batch.num_rows) + 1
-        hashed = np.full(int(size.sum()), END, np.uint64)
-        hashed[np.arange(len(words.doc)) + words.doc] = words.hash
-        known = distinct(hashed)
-        held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8)
-        data = pack(size, held, known, np.searchsorted(known, hashed).astype(np.uint32))
-        yield pa.RecordBatch.from_pydict({
-            "key": pa.array([number], pa.int64()), "kind": pa.array([TEXTS], pa.int32()), "part": pa.array([0], pa.int32()),
-            "data": pa.array([data], pa.binary()), "ids": pa.array([batch.column("doc_id").cast(pa.int64()).to_pylist()], pa.list_(pa.int64()))})
-        number += 1
-
-
-def _ask_words(slices: int):
-    edges = np.array([-(-k * (1 << 64) // slices) for k in range(1, slices)], np.uint64)
+def _by_use(uses: np.ndarray) -> np.ndarray:
+    """Positions of words, the most used first.  Numbered in this order, texts compress well."""
+    return np.argsort(-uses, kind="stable")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, data in zip(batch.column("key").to_pylist(), batch.column("data")):
-                size, held, known, word = unpack(data.as_py())
-                count = np.bincount(word[np.repeat(held, size) == 0], minlength=len(known))
-                cuts = np.concatenate([[0], np.searchsorted(known, edges), [len(known)]])
-                rows = [(k, WORDS, block, pack(np.diff(known[a:b], prepend=np.uint64(0)), count[a:b]))
-                        for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield from _asked(rows)
 
-    return run
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each position stands in ``order``."""
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
 
 
-def _asked(rows: list[tuple[int, int, int, bytes]]) -> Iterator[pa.RecordBatch]:
-    """Questions: the slice, the kind, the block that asks, and the data."""
-    if rows:
-        key, kind, block, data = zip(*rows)
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(key, pa.int32()), "kind": pa.array(kind, pa.int32()),
-                                          "block": pa.array(block, pa.int64()), "data": pa.array(data, pa.binary())})
+def _read(slices: int):
+    """Texts to blocks: document ids and flags, and the words of all texts, each text closed by an end.  The words' hashes
+    and counts go to the word slices."""
+    edges = np.array([-(-k * (1 << 64) // slices) for k in range(1, slices)], np.uint64)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in blocks(batches, size=BLOCK_BYTES):
+            words = find_words(*text_buffer(batch.column("text")), SPACE, lower=True)
+            size = np.bincount(words.doc, minlength=batch.num_rows) + 1
+            hashed = np.full(int(size.sum()), END, np.uint64)
+            hashed[np.arange(len(words.doc)) + words.doc] = words.hash
+            known = distinct(hashed)
+            word = np.searchsorted(known, hashed)
+            held = batch.column("held_out").to_numpy(zero_copy_only=False).astype(np.uint8)
+            count = np.bincount(word[np.repeat(held, size) == 0], minlength=len(known))
+            cuts = np.concatenate([[0], np.searchsorted(known, edges), [len(known)]])
+            rows = [(k, QUESTIONS, number, pack(np.diff(known[a:b], prepend=np.uint64(0)), count[a:b]))
+                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            uses = np.bincount(word, minlength=len(known))
+            texts = pack(size, held, uses, _places(_by_use(uses))[word].astype(np.uint32))
+            sent = _messages([(number, TEXTS, 0, texts), *rows])
+            ids = pa.array([batch.column("doc_id").to_pylist(), *[None] * len(rows)], pa.list_(pa.int64()))
+            yield from sent.append_column("ids", ids).combine_chunks().to_batches()
+            number += 1
 
-ASKED = "slice int, kind int, block long, data binary"
+    return run
 
 
 def _having(count: np.ndarray) -> np.ndarray:
@@ -149,8 +147,8 @@ def _having(count: np.ndarray) -> np.ndarray:
 
 def _count_words(slices: int):
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
-        number = table["slice"][0].as_py()
+        table = table.sort_by("part")
+        number = table["key"][0].as_py()
         asked = [unpack(d.as_py()) for d in table["data"]]
         hashed = [np.cumsum(gap, dtype=np.uint64) for gap, _ in asked]
         known = distinct(np.concatenate(hashed))
@@ -158,9 +156,10 @@ def _count_words(slices: int):
         total = np.zeros(len(known), np.int64)
         for where, (_, count) in zip(at, asked):
             total[where] += count
-        # Number words from 1, so that small numbers go to all slices alike.
-        rows = [(block, WORDS, number, pack((where * slices + number + 1).astype(np.uint64), total[where]))
-                for block, where in zip(table["block"].to_pylist(), at)]
+        # Number words from 1, frequent ones first, so that small numbers go to all slices alike.
+        place = _places(_by_use(total))
+        rows = [(block, WORDS, number, pack((place[where] * slices + number + 1).astype(np.uint64), total[where]))
+                for block, where in zip(table["part"].to_pylist(), at)]
         sums = pack(np.concatenate([[total.sum(), (total > 0).sum()], _having(total)]).astype(np.int64))
         return _messages([*rows, (-1, SUMS, number, sums)])
 
@@ -176,16 +175,17 @@ class Block(NamedTuple):
     pair: np.ndarray
     first: np.ndarray
     second: np.ndarray
+    first_count: np.ndarray
     second_count: np.ndarray
     trained: np.ndarray
     slice: np.ndarray
     frequent: np.ndarray
 
 
-def _block(rows: dict[tuple[int, int], bytes], slices: int, model: WordModel) -> Block:
-    size, held, known, word = unpack(rows[TEXTS, 0])
+def _block(texts: pa.Table, rows: dict[tuple[int, int], bytes], slices: int, model: WordModel) -> Block:
+    size, held, uses, word = unpack(texts["data"][0].as_py())
     answers = [unpack(rows[key]) for key in sorted(rows) if key[0] == WORDS]
-    name, count = (np.concatenate(x) for x in zip(*answers))
+    name, count = (np.concatenate(x)[_by_use(uses)] for x in zip(*answers))
     if name.max(initial=0) >= 1 << 32:
         raise OverflowError("more than 2**32 distinct words")
     token = name[word]
@@ -203,25 +203,31 @@ def _block(rows: dict[tuple[int, int], bytes], slices: int, model: WordModel) ->
     frequent = before_count * min(slices, FREQUENT) >= model.tokens
     where = ((mix(first) + np.where(frequent, second, 0).astype(np.uint64)) % np.uint64(slices)).astype(np.uint32)
     order = np.argsort(where, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    return Block(size, held, count[word], place[at], first[order], second[order], count[word[sample]][order],
-                 trained[order], where[order], frequent[order])
+    return Block(size, held, count[word], _places(order)[at], first[order], second[order], before_count[order],
+                 count[word[sample]][order], trained[order], where[order], frequent[order])
 
 
 def _rows(table: pa.Table) -> dict[tuple[int, int], bytes]:
     return {(kind, part): data for kind, part, data in zip(*(table[c].to_pylist() for c in ("kind", "part", "data")))}
 
 
+def _of_distinct(names: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The count of each distinct name, ascending."""
+    known = distinct(names)
+    found = np.empty(len(known), counts.dtype)
+    found[np.searchsorted(known, names)] = counts
+    return found
+
+
 def _ask_pairs(slices: int, model: WordModel):
-    def run(table: pa.Table) -> pa.Table:
-        b = _block(_rows(table), slices, model)
-        cuts = np.flatnonzero(np.diff(b.slice, prepend=-1, append=-1).astype(bool))
-        rows = [(int(b.slice[i]), PAIRS, table["key"][0].as_py(),
-                 pack(np.diff(b.first[i:j], prepend=np.uint64(0)), b.second[i:j], b.second_count[i:j], b.trained[i:j],
-                      b.frequent[i:j].astype(np.uint8)))
-                for i, j in zip(cuts, cuts[1:])]
-        return pa.Table.from_batches(_asked(rows))
+    def run(texts: pa.Table, table: pa.Table) -> pa.Table:
+        b = _block(texts, _rows(table), slices, model)
+        cuts = np.flatnonzero(np.diff(b.slice.astype(np.int64), prepend=-1, append=-1))
+        return _messages([
+            (int(b.slice[i]), QUESTIONS, texts["key"][0].as_py(),
+             pack(np.diff(b.first[i:j], prepend=np.uint64(0)), b.second[i:j], _of_distinct(b.second[i:j], b.second_count[i:j]),
+                  b.trained[i:j], b.frequent[i:j].astype(np.uint8)))
+            for i, j in zip(cuts, cuts[1:])])
 
     return run
 
@@ -237,25 +243,29 @@ def _sums(first: np.ndarray, count: np.ndarray, mass: np.ndarray) -> tuple[np.nd
 
 def _count_pairs(model: WordModel):
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("block")
-        number = table["slice"][0].as_py()
+        table = table.sort_by("part")
+        number = table["key"][0].as_py()
         asked = [unpack(d.as_py()) for d in table["data"]]
         pairs = [np.cumsum(gap, dtype=np.uint64) << np.uint64(32) | second for gap, second, *_ in asked]
         known = distinct(np.concatenate(pairs))
         total, mass, frequent = np.zeros(len(known), np.int64), np.zeros(len(known)), np.zeros(len(known), bool)
         at = [np.searchsorted(known, p) for p in pairs]
-        for where, (_, _, second_count, trained, often) in zip(at, asked):
+        for where, (_, second, second_count, trained, often) in zip(at, asked):
             total[where] += trained
-            mass[where] = model.probability(second_count)
+            mass[where] = model.probability(second_count)[np.searchsorted(distinct(second), second)]
             frequent[where] = often == 1
         first = known >> np.uint64(32)
         names, sums = _sums(first, total, mass)
         rows = []
-        for block, pair, where in zip(table["block"].to_pylist(), pairs, at):
-            own = distinct(pair >> np.uint64(32))
-            of_own = sums[np.searchsorted(names, own)]
-            rows.append((block, PAIRS, number, pack(total[where], of_own[:, :-1].astype(np.int64).ravel(),
-                                                    of_own[:, -1].astype(np.float64))))
+        for block, pair, where in zip(table["part"].to_pylist(), pairs, at):
+            own = pair >> np.uint64(32)
+            start = np.flatnonzero(np.diff(own, prepend=own[0] + np.uint64(1)))
+            of_own = sums[np.searchsorted(names, own[start])]
+            # A block knows how often a word occurs; it needs the other sums only for words with an unseen pair.
+            unseen = np.minimum.reduceat(total[where], start) == 0
+            frees = (of_own[:, 1:-1] > 0).any(axis=1)
+            rows.append((block, PAIRS, number, pack(total[where], frees.astype(np.uint8),
+                                                    of_own[unseen, :-1].astype(np.int64).ravel(), of_own[unseen, -1])))
         often = distinct(first[frequent])
         summed = pack(_having(total), often, sums[np.searchsorted(names, often)].ravel())
         return _messages([*rows, (-1, SUMS, number, summed)])
@@ -277,21 +287,23 @@ def pair_probability(count, sums, word_probability, discounts: Discounts):
 
 
 def _score(slices: int, model: WordModel, discounts: Discounts, often: np.ndarray, often_sums: np.ndarray):
-    def run(table: pa.Table) -> pa.Table:
+    def run(texts: pa.Table, table: pa.Table) -> pa.Table:
         rows = _rows(table)
-        b = _block(rows, slices, model)
+        b = _block(texts, rows, slices, model)
         answers = [unpack(rows[key]) for key in sorted(rows) if key[0] == PAIRS]
-        count, whole, mass = (np.concatenate(x) for x in zip(*answers))
-        sums = np.column_stack([whole.reshape(len(mass), -1), mass])
+        count, frees, whole, mass = (np.concatenate(x) for x in zip(*answers))
         new = np.ones(len(b.first), bool)  # a first word's sums come once from each slice
         new[1:] = (b.first[1:] != b.first[:-1]) | (b.slice[1:] != b.slice[:-1])
+        start = np.flatnonzero(new)
+        sums = np.zeros((len(start), RELIABLE + 2))
+        sums[:, 0], sums[:, 1] = b.first_count[start], frees  # enough for seen pairs
+        sums[np.minimum.reduceat(count, start) == 0] = np.column_stack([whole.reshape(len(mass), -1), mass])
         sums = sums[np.cumsum(new) - 1]
         if b.frequent.any():
             sums[b.frequent] = often_sums[np.searchsorted(often, b.first[b.frequent])]
         log = np.log10(pair_probability(count, sums, model.probability(b.second_count), discounts))
         doc = np.repeat(np.arange(len(b.size)), b.size)
         base = np.log10((b.count + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-        texts = table.filter(pa.compute.equal(table["kind"], TEXTS))
         n = len(b.size)
         return pa.table({
             "doc_id": pa.array(texts["ids"][0].as_py(), pa.int64()), "held_out": pa.array(b.held == 1),
@@ -312,19 +324,19 @@ def score_documents(docs: DataFrame) -> DataFrame:
     base_score (smoothed word frequencies alone) and score.  Repeated rows each get a row and each count in training;
     other columns are not read.
     """
-    texts = materialize(docs.select("doc_id", "text", "held_out").mapInArrow(_read, f"{MESSAGE}, ids array<long>"))
-    slices = max(4, texts.count())
-    nobody = F.lit(None).cast("array<long>").alias("ids")
-    words = materialize(
-        texts.select("key", "data").mapInArrow(_ask_words(slices), ASKED)
-        .groupBy("slice").applyInArrow(_count_words(slices), MESSAGE))
+    slices = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = materialize(docs.select(F.col("doc_id").cast("long"), "text", "held_out")
+                       .mapInArrow(_read(slices), f"{MESSAGE}, ids array<long>"))
+    texts = sent.where(F.col("kind") == TEXTS).groupBy("key")
+    questions = sent.where(F.col("kind") == QUESTIONS).drop("ids")
+    words = materialize(questions.groupBy("key").applyInArrow(_count_words(slices), MESSAGE))
     sums = sum((unpack(r.data)[0] for r in words.where(F.col("kind") == SUMS).select("data").toLocalIterator()),
                np.zeros(RELIABLE + 5, np.int64))
     model = WordModel.fit(int(sums[0]), int(sums[1]), sums[2:])
-    informed = texts.unionByName(words.where(F.col("kind") == WORDS).select("*", nobody))
+    words = words.where(F.col("kind") == WORDS)
     pairs = materialize(
-        informed.groupBy("key").applyInArrow(_ask_pairs(slices, model), ASKED)
-        .groupBy("slice").applyInArrow(_count_pairs(model), MESSAGE))
+        texts.cogroup(words.groupBy("key")).applyInArrow(_ask_pairs(slices, model), MESSAGE)
+        .groupBy("key").applyInArrow(_count_pairs(model), MESSAGE))
     having, often = np.zeros(RELIABLE + 3, np.int64), {}
     for row in pairs.where(F.col("kind") == SUMS).select("data").toLocalIterator():
         some, names, values = unpack(row.data)
@@ -333,8 +345,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
             often[name] = often.get(name, 0) + value
     names = np.array(sorted(often), np.uint64)
     often_sums = np.array([often[k] for k in sorted(often)]).reshape(len(names), RELIABLE + 2)
-    answered = informed.unionByName(pairs.where(F.col("kind") == PAIRS).select("*", nobody))
-    return answered.groupBy("key").applyInArrow(
+    answers = words.unionByName(pairs.where(F.col("kind") == PAIRS))
+    return texts.cogroup(answers.groupBy("key")).applyInArrow(
         _score(slices, model, Discounts.fit(having), names, often_sums),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
