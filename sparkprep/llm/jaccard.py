@@ -39,6 +39,8 @@ PERCENT = 85
 SCREEN = 2
 #: Rows that the inverted lists take per element of a set, for the choice of the boundary.
 LIST_COST = 4
+#: Text that is held as shingles at a time.
+BLOCK_BYTES = 2 << 20
 #: Bits of the filter that tells which documents to read again; it lets a few others pass, which costs time alone.
 FILTER_BITS = 1 << 24
 
@@ -95,7 +97,7 @@ def set_prints(hashed: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=BLOCK_BYTES):
         hashed, offsets = shingle_sets(batch.column("text"))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), pa.array(set_prints(hashed, offsets))],
@@ -111,7 +113,7 @@ def _sampled(hashed: np.ndarray, offsets: np.ndarray, above: int) -> tuple[np.nd
 
 
 def _postings(batches: Iterator[pa.RecordBatch], above: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=BLOCK_BYTES):
         hashed, offsets = shingle_sets(batch.column("text"))
         at, owner = _sampled(hashed, offsets, above)
         yield pa.RecordBatch.from_arrays(
@@ -129,7 +131,7 @@ def _subsets(hashed: np.ndarray, offsets: np.ndarray, light: int) -> Iterator[tu
 
 
 def _light(batches: Iterator[pa.RecordBatch], light: int) -> Iterator[pa.RecordBatch]:
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=BLOCK_BYTES):
         hashed, offsets = shingle_sets(batch.column("text"))
         found = list(_subsets(hashed, offsets, light))
         owner = np.array([k for k, _, _ in found], np.int64)
@@ -191,7 +193,7 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int) -> DataFrame:
         bits = np.unpackbits(wanted.value)
         for batch in batches:
             chosen = batch.filter(pa.array(bits[batch.column("place").to_numpy()] == 1))
-            for part in blocks(iter([chosen])):
+            for part in blocks(iter([chosen]), size=BLOCK_BYTES):
                 hashed, offsets = shingle_sets(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(offsets), pa.int64()),
@@ -271,10 +273,9 @@ def heavy_links(sets: DataFrame) -> DataFrame:
         .groupBy("print").agg(F.max_by("u", F.struct("n", "u")).alias("u"))
     )
     links = materialize(compare(often.select("u", F.col("print").alias("v")), sets))
-    done, upto = 0, 1
+    done, upto = 0, 16
     while True:
-        groups = connected_components(links)
-        labelled = lists.join(groups.withColumnRenamed("vertex", "print"), "print", "left").withColumn(
+        labelled = lists.join(_labels(links), "print", "left").withColumn(
             "component", F.coalesce("component", "print"))
         spans = labelled.groupBy("shingle").agg(
             F.min("component").alias("a"), F.max("component").alias("b"), F.max("rank").alias("last"))
@@ -292,6 +293,19 @@ def heavy_links(sets: DataFrame) -> DataFrame:
         done, upto = upto, 16 * upto
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    """(print, component): the smallest set within two links of each linked one.
+
+    Equal labels prove that sets are connected.  Connected sets may differ, which costs comparisons but loses no link.
+    """
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    near = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    return (
+        both.join(near.withColumnRenamed("u", "v"), "v").groupBy(F.col("u").alias("print"))
+        .agg(F.min("component").alias("component"))
+    )
+
+
 def _may_link() -> Column:
     """Whether two sets that meet in a list can link, if no rarer element is common to them.
 
