@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sparkprep.functions.util import as_column
 
 # Plain decimal text: optional sign, digits with an optional fraction (or a bare fraction).
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Plain integer text: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def decimal_value(col) -> Column:
@@ -25,11 +25,6 @@ def integer_value(col, type_: str = "bigint") -> Column:
     return F.when(c.rlike(INTEGER_TEXT), c.try_cast(type_))
 
 
-def number_value(col) -> Column:
-    """Double value of any numeric text Spark accepts ('1950', '1950.0'); non-numbers give null."""
-    return as_column(col).try_cast("double")
-
-
 def null_token(col, token: str = "null") -> Column:
     """Treat one exact sentinel text as null (case-sensitive, untrimmed)."""
     return F.nullif(as_column(col), F.lit(token))

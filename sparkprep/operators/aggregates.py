@@ -77,13 +77,3 @@ def dedup(df: DataFrame, keys, order_by=None) -> DataFrame:
         return df.dropDuplicates(list(keys))
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def first_per_key(df: DataFrame, keys, order_by) -> DataFrame:
-    """Alias of :func:`dedup` with a required order: the first row of each key in ``order_by``."""
-    return dedup(df, keys, order_by)
-
-
-def present_count(col) -> Column:
-    """Aggregate: number of non-null values."""
-    return F.count(as_column(col))

@@ -9,20 +9,18 @@ execution broadcasts a side that turns out small and splits skewed join keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkprep.functions.dates import parse_short_date, utc_date, utc_text
 from sparkprep.functions.json import json_fields, json_value
 from sparkprep.functions.values import decimal_value, integer_value
-from sparkprep.operators.aggregates import dedup, pivot_count, quantiles
+from sparkprep.operators.aggregates import dedup, pivot_count
 from sparkprep.sources.parquet import read_table
 
 SEGMENTS = ("Diamond", "Gold", "Platinum")
-TXN_COLUMNS = [
-    "Transaction_ID", "Transaction_Date", "Credit_Card_ID", "Transaction_Value", "Transaction_Segment",
-    "meta", "received_at",
-]
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -319,11 +317,25 @@ def txn_value_quantiles(spark: SparkSession, data_dir: str, rel_error: float = 0
     v = t.select("Transaction_Segment", decimal_value("Transaction_Value").alias("value")).filter(
         F.col("value").isNotNull()
     )
-    n = v.groupBy("Transaction_Segment").agg(F.count(F.lit(1)).alias("n"))
-    q = quantiles(v, "value", [0.5, 0.95], rel_error, keys=["Transaction_Segment"])
-    wide = q.groupBy("Transaction_Segment").pivot("p", [0.5, 0.95]).agg(F.first("value"))
-    wide = wide.toDF("Transaction_Segment", "p50", "p95")
-    return n.join(wide, "Transaction_Segment")
+    return v.groupBy("Transaction_Segment").agg(
+        F.count(F.lit(1)).alias("n"), *_median_and_tail("value", rel_error)
+    )
+
+
+def _median_and_tail(col: str, rel_error: float) -> list[Column]:
+    """Approximate median and 95th percentile of a column, null without values."""
+    accuracy = math.ceil(1 / rel_error)
+    return [F.percentile_approx(col, p, accuracy).alias(name) for name, p in (("p50", 0.5), ("p95", 0.95))]
+
+
+def card_family_limits(spark: SparkSession, data_dir: str, rel_error: float = 0.001) -> DataFrame:
+    """Per card family: distinct cards, and the approximate median and 95th percentile of their credit limits.
+
+    A limit that is not decimal text is none.  Repeated rows of a card count once.
+    """
+    cards = _t(spark, data_dir, "cards").groupBy("Card_Family", "Card_Number").agg(
+        F.max(decimal_value("Credit_Limit")).alias("limit"))
+    return cards.groupBy("Card_Family").agg(F.count(F.lit(1)).alias("cards"), *_median_and_tail("limit", rel_error))
 
 
 def card_limit_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:

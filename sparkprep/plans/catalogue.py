@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkprep.functions.dates import parse_date
 from sparkprep.functions.nested import join_parts, split_list
 from sparkprep.functions.values import integer_value, null_token
-from sparkprep.operators.aggregates import count_by, summarize
+from sparkprep.operators.aggregates import count_by, pivot_count, summarize
 from sparkprep.operators.relational import (
     preview,
     project,
@@ -25,11 +25,6 @@ from sparkprep.operators.relational import (
 from sparkprep.operators.windows import number_rows
 from sparkprep.sources.parquet import read_table
 
-TITLE_COLUMNS = [
-    "show_id", "type", "title", "director", "cast", "country", "date_added",
-    "release_year", "rating", "duration", "listed_in", "description",
-]
-
 # DuckDB spelling of the 'March 5, 2020' date parse.
 _DATE_SQL = "try_strptime(trim(date_added), '%B %-d, %Y')::DATE"
 
@@ -120,6 +115,22 @@ FROM titles GROUP BY 1 ORDER BY count DESC
 """
 
 
+def country_type_counts(spark: SparkSession, data_dir: str, types=("Movie", "TV Show")) -> DataFrame:
+    """Titles per whole country value with one column for each type, fewest of the first type first.
+
+    A country without titles of a type has null there, and nulls come before all counts.
+    """
+    titles = _country_key(_titles(spark, data_dir).select("country", "type", "show_id"))
+    return pivot_count(titles, ["country"], "type", "show_id", types).orderBy(F.asc_nulls_first(types[0]))
+
+
+COUNTRY_TYPE_COUNTS_SQL = """
+SELECT NULLIF(country, 'null') AS country, NULLIF(count(*) FILTER (WHERE type = 'Movie'), 0) AS "Movie",
+       NULLIF(count(*) FILTER (WHERE type = 'TV Show'), 0) AS "TV Show"
+FROM titles GROUP BY 1 ORDER BY 2 NULLS FIRST
+"""
+
+
 def top_countries(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` countries with most titles, ties by country ascending with null first."""
     counts = count_by(_country_key(_titles(spark, data_dir).select("country")), "country")
@@ -234,8 +245,8 @@ FROM titles
 def title_duration_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration text split into minutes ('93 min') or seasons ('1 Season', '2 Seasons'); else null."""
     t = _titles(spark, data_dir)
-    minutes = F.regexp_extract("duration", r"^([0-9]+) min$", 1)
-    seasons = F.regexp_extract("duration", r"^([0-9]+) Seasons?$", 1)
+    minutes = F.regexp_extract("duration", r"^([0-9]+) min\z", 1)
+    seasons = F.regexp_extract("duration", r"^([0-9]+) Seasons?\z", 1)
     return t.select(
         "show_id",
         "duration",

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from sparkprep.functions.dates import parse_date
 from sparkprep.functions.values import decimal_value
 from sparkprep.plans.prizes import flatten_laureates
+from sparkprep.plans.reviews import REVIEW_COLUMNS
 from sparkprep.sources.csv import read_csv, read_csv_permissive
 from sparkprep.sources.json import read_json, read_json_permissive
 
@@ -30,6 +31,13 @@ TXN_CSV_FIELDS = [
 TITLES_DECLARED = T.StructType(
     [T.StructField(n, T.IntegerType() if n == "release_year" else T.StringType()) for n in TITLE_FIELDS]
 )
+# Declared schema of the delivered reviews files.
+REVIEWS_DECLARED = T.StructType(
+    [
+        T.StructField(n, {"Id": T.LongType(), "Score": T.IntegerType()}.get(n, T.StringType()))
+        for n in REVIEW_COLUMNS
+    ]
+)
 LAUREATE_TYPE = T.ArrayType(
     T.StructType([T.StructField(n, T.StringType()) for n in ["firstname", "id", "motivation", "share", "surname"]])
 )
@@ -64,10 +72,21 @@ def titles_csv_typed(spark: SparkSession, path: str, schema: T.StructType = TITL
     return df.withColumn("date_added", parse_date("date_added"))
 
 
+def reviews_csv_declared(spark: SparkSession, path: str, schema: T.StructType = REVIEWS_DECLARED) -> DataFrame:
+    """Reviews CSV against a declared schema checked against the header.
+
+    An id or score that is not an integer is null and leaves the row's other fields as they are.
+    """
+    return read_csv(spark, path, schema=schema, check_header=True, recursiveFileLookup=True)
+
+
 def card_txns_csv_permissive(spark: SparkSession, path: str, corrupt_column: str = "_corrupt_record") -> DataFrame:
-    """Transaction CSV (all text) keeping malformed lines: raw text in ``corrupt_column``, fields as parsed."""
+    """Transaction CSV (all text) keeping malformed lines: raw text in ``corrupt_column``, fields as parsed.
+
+    No field spans lines, so one large file is read by many tasks.
+    """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in TXN_CSV_FIELDS])
-    return read_csv_permissive(spark, path, schema, corrupt_column, recursiveFileLookup=True)
+    return read_csv_permissive(spark, path, schema, corrupt_column, multiline=False, recursiveFileLookup=True)
 
 
 def prizes_json_multiline(spark: SparkSession, path: str) -> DataFrame:

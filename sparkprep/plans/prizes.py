@@ -99,7 +99,7 @@ FROM (SELECT category, overallMotivation, unnest(laureates) AS l FROM prizes)
 def prize_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct prizes and their laureate elements per (category, decade of the numeric year)."""
     p = _prizes(spark, data_dir).distinct()
-    decade = (F.floor(decimal_value("year") / 10) * 10).cast("int")
+    decade = (F.floor(decimal_value("year") / 10) * 10).try_cast("int")
     keyed = p.select("category", decade.alias("decade"), count_present("laureates").alias("_n"))
     return keyed.groupBy("category", "decade").agg(
         F.count(F.lit(1)).alias("prizes"), F.sum("_n").cast("bigint").alias("laureates")
@@ -109,9 +109,31 @@ def prize_decade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 PRIZE_DECADE_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM prizes)
 SELECT category,
-       CAST(floor(CASE WHEN regexp_full_match(year, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+       TRY_CAST(floor(CASE WHEN regexp_full_match(year, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
                        THEN TRY_CAST(year AS DOUBLE) END / 10) * 10 AS INTEGER) AS decade,
        count(*) AS prizes,
        CAST(sum(coalesce(len(list_filter(laureates, lambda x: x IS NOT NULL)), 0)) AS BIGINT) AS laureates
 FROM d GROUP BY 1, 2
 """
+
+
+def prize_shared_laureates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Laureates, by id, who appear in at least two prizes: how many, and in which categories.
+
+    Rows with equal category, motivation and year are one prize.
+    """
+    key = ["category", "overallMotivation", "year"]
+    named = read_table(spark, data_dir, "prize_awards").select(*key, F.explode("laureates").alias("l")).select(*key, "l.id")
+    appearances = named.where(F.col("id").isNotNull()).distinct()
+    return appearances.groupBy("id").agg(
+        F.count(F.lit(1)).alias("prizes"), F.array_sort(F.collect_set("category")).alias("categories")
+    ).where(F.col("prizes") > 1)
+
+
+PRIZE_SHARED_LAUREATES_SQL = """
+WITH a AS (SELECT DISTINCT category, overallMotivation, year, l.id AS id
+           FROM (SELECT category, overallMotivation, year, unnest(laureates) AS l FROM prize_awards) WHERE l.id IS NOT NULL)
+SELECT id, count(*) AS prizes,
+       coalesce(list(DISTINCT category ORDER BY category) FILTER (WHERE category IS NOT NULL), []) AS categories
+FROM a GROUP BY id HAVING count(*) > 1
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkprep.functions.nested import element
+from sparkprep.functions.nested import count_present, element
 from sparkprep.sources.parquet import read_table
 
 
@@ -163,3 +163,18 @@ SELECT question_id, a.answer_start AS answer_start, a.text AS answer_text,
 FROM (SELECT question_id, context, unnest(answers) AS a FROM ({_QUESTION_ROWS_SQL}))
 WHERE a.text IS NOT NULL AND a.answer_start IS NOT NULL
 """
+
+
+def question_title_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that at least two released documents share: how many copies there are, and paragraphs in all of them."""
+    documents = read_table(spark, data_dir, "question_releases").where(F.col("title").isNotNull())
+    return documents.groupBy("title").agg(
+        F.count(F.lit(1)).alias("copies"), F.sum(count_present("paragraphs")).cast("bigint").alias("paragraphs")
+    ).where(F.col("copies") > 1)
+
+
+QUESTION_TITLE_COPIES_SQL = """
+SELECT title, count(*) AS copies,
+       CAST(sum(coalesce(len(list_filter(paragraphs, lambda p: p IS NOT NULL)), 0)) AS BIGINT) AS paragraphs
+FROM question_releases WHERE title IS NOT NULL GROUP BY title HAVING count(*) > 1
+"""

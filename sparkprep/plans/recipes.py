@@ -109,27 +109,28 @@ SELECT AuthorId, flatten(keyword_lists) AS keywords FROM ({AUTHOR_KEYWORD_LISTS_
 """
 
 
-# ISO 8601 time durations as recipes carry them: 'PT1H30M', 'PT45M', 'PT2H'.
-ISO_DURATION = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?$"
+# ISO 8601 time durations as recipes carry them: 'PT1H30M', 'PT45M', 'PT2H', 'PT0S'.
+ISO_DURATION = r"^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?\z"
 
 
 def recipe_cook_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recipe's cook time in minutes, from its ISO duration text; null when missing or not a duration."""
+    """Each recipe's cook time in whole minutes, from its ISO duration text; null when missing or not a duration."""
     r = _recipes(spark, data_dir)
     ok = F.col("CookTime").rlike(ISO_DURATION) & (F.col("CookTime") != "PT")
-    hours = F.regexp_extract("CookTime", ISO_DURATION, 1)
-    minutes = F.regexp_extract("CookTime", ISO_DURATION, 2)
-    total = F.coalesce(F.nullif(hours, F.lit("")).try_cast("bigint"), F.lit(0)) * 60 + F.coalesce(
-        F.nullif(minutes, F.lit("")).try_cast("bigint"), F.lit(0)
+    hours, minutes, seconds = (
+        F.coalesce(F.nullif(F.regexp_extract("CookTime", ISO_DURATION, k), F.lit("")).try_cast("bigint"), F.lit(0))
+        for k in (1, 2, 3)
     )
+    total = hours * 60 + minutes + F.floor(seconds / 60)
     return r.select("RecipeId", "CookTime", F.when(ok, total).alias("cook_minutes"))
 
 
-RECIPE_COOK_MINUTES_SQL = """
+_PART_SQL = """coalesce(TRY_CAST(NULLIF(regexp_extract(
+    CookTime, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?$', {k}), '') AS BIGINT), 0)"""
+RECIPE_COOK_MINUTES_SQL = f"""
 SELECT RecipeId, CookTime,
-  CASE WHEN regexp_full_match(CookTime, 'PT(?:([0-9]+)H)?(?:([0-9]+)M)?') AND CookTime <> 'PT' THEN
-    coalesce(TRY_CAST(NULLIF(regexp_extract(CookTime, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?$', 1), '') AS BIGINT), 0) * 60
-    + coalesce(TRY_CAST(NULLIF(regexp_extract(CookTime, '^PT(?:([0-9]+)H)?(?:([0-9]+)M)?$', 2), '') AS BIGINT), 0)
+  CASE WHEN regexp_full_match(CookTime, 'PT(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)S)?') AND CookTime <> 'PT' THEN
+    {_PART_SQL.format(k=1)} * 60 + {_PART_SQL.format(k=2)} + {_PART_SQL.format(k=3)} // 60
   END AS cook_minutes
 FROM recipes
 """

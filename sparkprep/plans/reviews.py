@@ -20,7 +20,6 @@ from sparkprep.functions.text import clean_text, tokenize
 from sparkprep.functions.values import integer_value
 from sparkprep.operators.aggregates import dedup, quantiles
 from sparkprep.operators.graph import connected_components
-from sparkprep.operators.partitioning import ensure_parallelism
 from sparkprep.operators.text import (
     DEFAULT_VOCAB_SIZE,
     count_vectors,
@@ -50,8 +49,6 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_tokens(df: DataFrame, text: str = "Text") -> DataFrame:
     """Add ``words`` (cleaned, lower-cased tokens) and ``filtered_words`` (less English stop words)."""
-    if not df.isStreaming:
-        df = ensure_parallelism(df)
     tokens = df.withColumn("words", tokenize(clean_text(text)))
     return remove_stopwords(tokens, "words", "filtered_words")
 
@@ -71,7 +68,7 @@ SELECT word, count(*) AS count FROM (SELECT unnest({_FILTERED_SQL}) AS word FROM
 
 def review_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review text with markup, line breaks and non-letters removed and space runs collapsed."""
-    return ensure_parallelism(_reviews(spark, data_dir).select("Id", "Text")).select("Id", clean_text("Text").alias("clean"))
+    return _reviews(spark, data_dir).select("Id", "Text").select("Id", clean_text("Text").alias("clean"))
 
 
 REVIEW_TEXT_CLEAN_SQL = f"SELECT Id, {_CLEAN_SQL} AS clean FROM reviews"
@@ -79,7 +76,7 @@ REVIEW_TEXT_CLEAN_SQL = f"SELECT Id, {_CLEAN_SQL} AS clean FROM reviews"
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased word tokens of each review's cleaned text."""
-    reviews = ensure_parallelism(_reviews(spark, data_dir).select("Id", "Text"))
+    reviews = _reviews(spark, data_dir).select("Id", "Text")
     return reviews.select("Id", tokenize(clean_text("Text")).alias("words"))
 
 
@@ -191,11 +188,11 @@ def export_review_vectors(
     vocab_size: int = DEFAULT_VOCAB_SIZE,
     top_k: int = 50,
 ) -> ReviewVectorsExport:
-    """Tokenise every review once, list the ``top_k`` filtered words, fit the vocabulary on all rows, and
+    """Tokenise and count every review once, fit the vocabulary, list its ``top_k`` most frequent words, and
     write every row with its count vector as JSON Lines into ``num_files`` files, replacing earlier output.
 
     Vectors are written as objects with type, size, indices and values.  The tokens are persisted for the
-    three passes and released after the write.  Without ``out_path`` a fresh folder under the session's
+    two passes and released after the write.  Without ``out_path`` a fresh folder under the session's
     checkpoint folder is used.  ``num_files=1`` writes a single output file, produced by
     one task; for large corpora choose a count that makes files of a few hundred megabytes.
     """
@@ -203,9 +200,10 @@ def export_review_vectors(
     reviews = _reviews(spark, data_dir)
     tokens = with_tokens(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        top = [(r["word"], r["count"]) for r in top_words(word_counts(tokens, "filtered_words"), top_k).collect()]
-        log.info("most frequent filtered words: %s", top)
         vectors, vocabulary = vectorize_reviews(reviews, vocab_size, tokens=tokens)
+        first = vocabulary.where(F.col("index") < top_k).orderBy("index").collect()
+        top = [(r["term"], r["frequency"]) for r in first]
+        log.info("most frequent filtered words: %s", top)
         write_json(vectors, out_path, mode="overwrite", num_files=num_files)
     finally:
         tokens.unpersist()
@@ -310,14 +308,14 @@ SELECT ProductId, reviews, reviewers, avg_score,
 """
 
 
-def product_reviewer_count_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reviewers per product (HyperLogLog++, relative standard deviation ``rsd``).
+def product_reviewer_count_approx(spark: SparkSession, data_dir: str, lg_k: int = 12) -> DataFrame:
+    """Approximate distinct reviewers per product, from sketches of 2**``lg_k`` buckets (12: about 1.6 % error).
 
-    The sketch is merged from per-partition partial sketches, so the largest product costs no more than any
-    other.
+    Small counts are exact, and a sketch is no larger than its product needs.  Sketches are merged from partial ones of
+    each partition, so the largest product costs no more than any other.
     """
-    r = _reviews(spark, data_dir)
-    return r.groupBy("ProductId").agg(F.approx_count_distinct("UserId", rsd).alias("reviewers_approx"))
+    sketches = _reviews(spark, data_dir).groupBy("ProductId").agg(F.hll_sketch_agg("UserId", lg_k).alias("_sketch"))
+    return sketches.select("ProductId", F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).alias("reviewers_approx"))
 
 
 def product_top_review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,7 +385,9 @@ def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["UserId", "Time", "Text"]
     copies = r.filter(F.col("UserId").isNotNull() & F.col("Time").isNotNull() & F.col("Text").isNotNull())
     members = copies.select(*keys, "ProductId").distinct()
-    roots = members.groupBy(*keys).agg(F.min("ProductId").alias("root"))
+    # Nearly all reviews belong to one product; only the texts of copied ones go on.
+    roots = members.groupBy(*keys).agg(F.min("ProductId").alias("root"), F.max("ProductId").alias("_last")).where(
+        "root != _last").drop("_last")
     edges = members.join(roots, keys).filter(F.col("ProductId") != F.col("root")).select(
         F.col("ProductId").alias("u"), F.col("root").alias("v")
     )

@@ -30,13 +30,13 @@ def _quote_text(text: str) -> str:
 def ensure_namespace(
     spark: SparkSession, namespace: str, comment: str | None = None, location: str | None = None
 ) -> None:
-    """Create the namespace if missing, optionally with a comment and a storage location."""
+    """Create the namespace if missing, at ``location`` when given, and set its comment when given."""
     sql = f"CREATE NAMESPACE IF NOT EXISTS {_quote_ident(namespace)}"
-    if comment is not None:
-        sql += f" COMMENT {_quote_text(comment)}"
     if location is not None:
         sql += f" LOCATION {_quote_text(location)}"
     spark.sql(sql)
+    if comment is not None:
+        spark.sql(f"COMMENT ON NAMESPACE {_quote_ident(namespace)} IS {_quote_text(comment)}")
 
 
 def existing_schema(spark: SparkSession, name: str, location: str, fmt: str = "parquet") -> T.StructType | None:
@@ -52,7 +52,7 @@ def existing_schema(spark: SparkSession, name: str, location: str, fmt: str = "p
 def align_to_earlier(df: DataFrame, earlier: T.StructType | None) -> DataFrame:
     """The new columns, then every earlier column the new rows lack, null-filled with its earlier type.
 
-    Names compare case-insensitively, as Spark resolves them.  A column present on both sides with different
+    Names compare case-insensitively, as Spark resolves them, and types whether or not they allow nulls.  A column present on both sides with different
     types raises :class:`SchemaConflictError` instead of being silently cast.
     """
     if earlier is None:
@@ -63,7 +63,7 @@ def align_to_earlier(df: DataFrame, earlier: T.StructType | None) -> DataFrame:
         mine = new.get(f.name.lower())
         if mine is None:
             extra.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif mine.dataType != f.dataType:
+        elif mine.dataType.simpleString().lower() != f.dataType.simpleString().lower():
             raise SchemaConflictError(
                 f"column {f.name!r} is {f.dataType.simpleString()} in the table "
                 f"but {mine.dataType.simpleString()} in the new rows"

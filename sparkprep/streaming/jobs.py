@@ -17,10 +17,15 @@ def _trigger(writer, available_now: bool):
 
 
 def read_file_stream(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    **options,
 ) -> DataFrame:
     """Files arriving in ``path`` as a stream, oldest first; ``max_files_per_trigger`` bounds each batch."""
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
@@ -83,7 +88,7 @@ def start_dedup_sink(
     checkpoint: str,
     key: str = "Transaction_ID",
     event_time: str = "received_at",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     horizon_seconds: int | None = None,
 ) -> StreamingQuery:
@@ -115,7 +120,7 @@ def start_fraud_counts(
     flags: DataFrame,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
     horizon_seconds: int | None = None,
 ) -> StreamingQuery:
@@ -160,7 +165,7 @@ def start_word_counts(
     output: str,
     checkpoint: str,
     text: str = "Text",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running corpus word counts (non-stop words of cleaned text) as reviews arrive.
@@ -193,7 +198,7 @@ def start_feed_ingest(
     quarantine: str,
     checkpoint: str,
     corrupt_column: str = "raw",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse JSON messages against ``schema``; good rows go to ``target``, unparsable ones to ``quarantine``.
@@ -202,12 +207,8 @@ def start_feed_ingest(
     after a restart replaces its own files and no message is lost or repeated.
     """
     full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-    messages = (
-        spark.readStream.schema(full)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", corrupt_column)
-        .option("maxFilesPerTrigger", max_files_per_trigger or 1000)
-        .json(source)
+    messages = read_file_stream(
+        spark, source, full, "json", max_files_per_trigger, mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt_column
     )
     names = schema.fieldNames()
 
@@ -237,16 +238,15 @@ def start_daily_windows(
     output: str,
     checkpoint: str,
     lateness: str = "3 days",
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Daily transaction counts and value totals by transaction date, final once the watermark passes.
+    """Daily transaction counts and value totals by transaction date, each transaction counted once.
 
-    The watermark trails the latest transaction date seen by ``lateness``: a day is emitted (appended) when
-    it closes, and rows for a closed day are dropped as late.  Redelivered transactions count once, with the
-    value of their first-received copy: a first aggregation per (transaction, date), combined per partition
-    before its shuffle, feeds the daily window aggregate; both are stateful operators whose state the
-    watermark evicts.
+    Each micro-batch writes what it adds to each day to ``output/batch_id=<n>``, so open days show at once;
+    :func:`daily_totals` adds the increments up.  The watermark trails the latest transaction date of earlier batches by
+    ``lateness``: rows of older days are dropped as late, and the state that tells redeliveries of a day is then freed.
+    A transaction counts with the value of its first-received copy, which must not arrive after the others.
     """
     txns = read_file_stream(spark, source, schema, max_files_per_trigger=max_files_per_trigger)
     dated = txns.select(
@@ -254,15 +254,23 @@ def start_daily_windows(
         "received_at",
         utc_midnight(parse_short_date("Transaction_Date")).alias("event_time"),
         decimal_value("Transaction_Value").alias("value"),
+        F.current_timestamp().alias("_batch"),
     ).filter(F.col("event_time").isNotNull())
     firsts = (
         dated.withWatermark("event_time", lateness)
         .groupBy("Transaction_ID", "event_time")
-        .agg(F.min_by("value", "received_at").alias("value"))
-    )
-    daily = firsts.groupBy(F.window("event_time", "1 day")).agg(
-        F.count(F.lit(1)).alias("txns"), F.sum("value").alias("total")
+        .agg(F.min_by("value", "received_at").alias("value"), F.min("_batch").alias("first"), F.max("_batch").alias("last"))
     )
-    out = daily.select(utc_date(F.col("window.start")).alias("txn_date"), "txns", "total")
-    writer = out.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _trigger(writer, available_now).start(output)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col("first") == F.col("last")).groupBy(utc_date("event_time").alias("txn_date"))
+        increments = new.agg(F.count(F.lit(1)).alias("txns"), F.sum("value").alias("total"))
+        increments.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    writer = firsts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    return _trigger(writer, available_now).start()
+
+
+def daily_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The totals per day so far: the sum of every batch's increments."""
+    return read_batches(spark, output).groupBy("txn_date").agg(F.sum("txns").alias("txns"), F.sum("total").alias("total"))

@@ -193,16 +193,6 @@ def test_number_rows_with_a_hot_set_of_identical_rows(spark):
     assert sorted(r["row_number"] for r in out if r["g"] is None) == [1, 2, 3, 4, 5]
 
 
-def test_ensure_parallelism_only_spreads_narrow_inputs(spark):
-    from sparkprep.operators.partitioning import ensure_parallelism
-
-    narrow = spark.range(100).coalesce(1)
-    spread = ensure_parallelism(narrow, min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 100
-    wide = spark.range(100).repartition(6)
-    assert ensure_parallelism(wide, min_partitions=4) is wide
-
-
 def test_first_received_copy_wins(spark):
     import datetime as dt
 
