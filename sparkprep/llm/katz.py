@@ -297,7 +297,7 @@ def _score(slices: int, model: WordModel, discounts: Discounts, often: np.ndarra
         start = np.flatnonzero(new)
         sums = np.zeros((len(start), RELIABLE + 2))
         sums[:, 0], sums[:, 1] = b.first_count[start], frees  # enough for seen pairs
-        sums[np.minimum.reduceat(count, start) == 0] = np.column_stack([whole.reshape(len(mass), -1), mass])
+        sums[np.minimum.reduceat(count, start) == 0] = np.column_stack([whole.reshape(len(mass), RELIABLE + 1), mass])
         sums = sums[np.cumsum(new) - 1]
         if b.frequent.any():
             sums[b.frequent] = often_sums[np.searchsorted(often, b.first[b.frequent])]
