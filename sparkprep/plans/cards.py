@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkprep.functions.dates import parse_short_date, utc_date, utc_text
@@ -419,3 +419,33 @@ SELECT arrival_date, count(*) AS txns, count(*) FILTER (WHERE lag <= 0) AS same_
        count(*) FILTER (WHERE lag IS NULL) AS undated
 FROM t GROUP BY arrival_date
 """
+
+
+def txn_card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transaction, how often and for how much its card was used in the 24 hours before.
+
+    Transactions count once, as first received; those of the same instant don't count.  Each card's history is cut into
+    days, and a day also sees the day before it, so no task holds more than two days of a card.
+    """
+    day = 86_400_000_000
+    txns = first_received(_t(spark, data_dir, "card_txns").select(
+        "Transaction_ID", "Credit_Card_ID", "received_at", "Transaction_Value"))
+    timed = txns.withColumn("_at", F.unix_micros("received_at")).withColumn("_value", decimal_value("Transaction_Value"))
+    seen = timed.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_earlier")).withColumn(
+        "_day", F.floor(F.col("_at") / day) + F.col("_earlier"))
+    before = Window.partitionBy("Credit_Card_ID", "_day").orderBy("_at").rangeBetween(-day, -1)
+    return (
+        seen.withColumn("txns_24h", F.when(F.col("_at").isNull(), 0).otherwise(F.count(F.lit(1)).over(before)))
+        .withColumn("value_24h", F.when(F.col("_at").isNotNull(), F.sum("_value").over(before)))
+        .where(F.col("_earlier") == 0)
+        .select("Transaction_ID", "Credit_Card_ID", "received_at", "txns_24h", "value_24h")
+    )
+
+
+TXN_CARD_VELOCITY_SQL = f"""
+WITH t AS (SELECT Transaction_ID, Credit_Card_ID, received_at, {_VALUE_SQL} AS v FROM ({_FIRST_RECEIVED_SQL}))
+SELECT a.Transaction_ID, a.Credit_Card_ID, a.received_at, count(b.Transaction_ID) AS txns_24h, sum(b.v) AS value_24h
+FROM t a LEFT JOIN t b ON a.Credit_Card_ID IS NOT DISTINCT FROM b.Credit_Card_ID AND b.received_at < a.received_at
+     AND b.received_at >= a.received_at - INTERVAL 24 HOUR
+GROUP BY 1, 2, 3
+"""

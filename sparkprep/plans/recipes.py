@@ -150,3 +150,32 @@ RECIPE_CATEGORY_RATINGS_SQL = """
 SELECT RecipeCategory, count(*) AS recipes, count(AggregatedRating) AS rated, avg(AggregatedRating) AS mean_rating
 FROM recipes GROUP BY RecipeCategory
 """
+
+
+def recipe_ingredient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recipes that use two ingredients together, and how much more often they do than by chance (lift).
+
+    Pairs are listed within each recipe, so their number grows with recipes and not with an ingredient's popularity.
+    """
+    r = _recipes(spark, data_dir)
+    parts = F.array_sort(F.array_distinct(F.filter("RecipeIngredientParts", lambda x: x.isNotNull())))
+    lists = r.select(parts.alias("parts"))
+    uses = lists.select(F.explode("parts").alias("ingredient")).groupBy("ingredient").agg(F.count(F.lit(1)).alias("n"))
+    later = F.transform("parts", lambda a, i: F.transform(
+        F.slice("parts", i + 2, F.size("parts")), lambda b: F.struct(a.alias("ingredient_a"), b.alias("ingredient_b"))))
+    pairs = lists.select(F.inline(F.flatten(later))).groupBy("ingredient_a", "ingredient_b").agg(F.count(F.lit(1)).alias("recipes"))
+    total = r.count()
+    return (
+        pairs.join(uses.toDF("ingredient_a", "_a"), "ingredient_a").join(uses.toDF("ingredient_b", "_b"), "ingredient_b")
+        .select("ingredient_a", "ingredient_b", "recipes", (F.col("recipes") * F.lit(total) / (F.col("_a") * F.col("_b"))).alias("lift"))
+    )
+
+
+RECIPE_INGREDIENT_PAIRS_SQL = """
+WITH r AS (SELECT row_number() OVER () AS RecipeId, RecipeIngredientParts FROM recipes),
+i AS (SELECT DISTINCT RecipeId, unnest(RecipeIngredientParts) AS p FROM r), k AS (SELECT * FROM i WHERE p IS NOT NULL),
+u AS (SELECT p, count(*) AS n FROM k GROUP BY p)
+SELECT a.p AS ingredient_a, b.p AS ingredient_b, count(*) AS recipes,
+       count(*) * (SELECT count(*) FROM recipes) / (any_value(ua.n) * any_value(ub.n)) AS lift
+FROM k a JOIN k b ON a.RecipeId = b.RecipeId AND a.p < b.p JOIN u ua ON ua.p = a.p JOIN u ub ON ub.p = b.p GROUP BY 1, 2
+"""

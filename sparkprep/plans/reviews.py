@@ -460,3 +460,34 @@ REVIEW_LENGTH_BY_SCORE_SQL = f"""
 SELECT Score, count(*) AS reviews, avg(n) AS mean_tokens
 FROM (SELECT DISTINCT Id, Score, len({_FILTERED_SQL}) AS n FROM reviews) GROUP BY Score
 """
+
+
+def product_distinctive_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that weigh most in each product's reviews: their count times how few products use them.
+
+    Ties are ranked by word.  Copies of a review (same Id) count once.
+    """
+    reviews = _reviews(spark, data_dir)
+    tokens = with_tokens(reviews.select("Id", "ProductId", "Text").distinct())
+    counts = tokens.select("ProductId", F.explode("filtered_words").alias("word")).groupBy("ProductId", "word").agg(
+        F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_products"))
+    total = reviews.select("ProductId").where("ProductId is not null").distinct().count()
+    weight = F.col("count") * F.log(F.lit(total + 1) / (F.col("_products") + 1))
+    order = Window.partitionBy("ProductId").orderBy(F.desc("weight"), "word")
+    return (
+        counts.join(spread, "word").withColumn("weight", weight)
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        .select("ProductId", "word", "count", "weight", "rank")
+    )
+
+
+PRODUCT_DISTINCTIVE_WORDS_SQL = f"""
+WITH w AS (SELECT ProductId, unnest({_FILTERED_SQL}) AS word FROM (SELECT DISTINCT Id, ProductId, Text FROM reviews)),
+c AS (SELECT ProductId, word, count(*) AS count FROM w GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS products FROM c GROUP BY word),
+x AS (SELECT ProductId, word, count,
+             count * ln(((SELECT count(DISTINCT ProductId) FROM reviews) + 1) / (products + 1)) AS weight FROM c JOIN d USING (word))
+SELECT ProductId, word, count, weight, CAST(rank AS INTEGER) AS rank
+FROM (SELECT *, row_number() OVER (PARTITION BY ProductId ORDER BY weight DESC, word) AS rank FROM x) WHERE rank <= 10
+"""
