@@ -40,7 +40,7 @@ SCREEN = 2
 #: Rows that the inverted lists take per element of a set, for the choice of the boundary.
 LIST_COST = 4
 #: Text that is held as shingles at a time.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 #: Bits of the filter that tells which documents to read again; it lets a few others pass, which costs time alone.
 FILTER_BITS = 1 << 24
 

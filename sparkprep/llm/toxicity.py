@@ -112,6 +112,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("order")))
         .where(F.col("rank") <= max_examples)
         .drop("rank")
+        # Visited in a new order: the rarer label reaches further up the first one, and would come last.
+        .withColumn("order", F.xxhash64("order"))
     )
     examples = (
         docs.select("doc_id", "text")

@@ -87,7 +87,7 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4 * BLOCK) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of text at most, or one longer text."""
     for batch in batches:
         _, offsets = text_buffer(batch.column(column))

@@ -132,3 +132,13 @@ def test_mix_meets_its_targets(spark):
     copies = mixing.mix(docs).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
     expected = (report.set_index("doc_id").taken / report.set_index("doc_id")["size"]).astype(int)
     assert copies.sort_index().to_dict() == expected[expected > 0].sort_index().to_dict()
+
+
+def test_toxicity_keeps_harmless_texts_when_the_label_is_rare(spark):
+    # Made-up texts: "zonk" marks the rarer label, of which all examples are used but only some of the other.
+    random.seed(9)
+    rows = [(i, " ".join([*random.choices(["red", "bird", "tree", "sky", "sea"], k=9), "zonk" if i % 10 == 0 else "sun"])) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("label")), max_examples=400)
+    kept = toxicity.keep_harmless(docs, model)
+    assert kept.schema == docs.schema and kept.count() == kept.where("doc_id % 10 != 0").count() == 2700
