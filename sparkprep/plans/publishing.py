@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprep.functions.dates import parse_short_date
+from sparkprep.functions.values import decimal_value
+from sparkprep.plans.cards import first_received
 from sparkprep.sources.managed import (
     load_table,
     read_table_path,
@@ -18,6 +21,7 @@ from sparkprep.sources.managed import (
     table_location,
 )
 from sparkprep.sources.parquet import read_table
+from sparkprep.sources.storage import materialize
 
 TITLE_FIELDS = [
     "show_id", "type", "title", "director", "cast", "country", "date_added",
@@ -79,3 +83,26 @@ SELECT show_id, type, title, director, "cast", country, date_added, CAST(release
 """
 TITLES_TABLE_PUBLISH_SQL = TITLES_AS_TEXT_SQL
 TITLES_TABLE_REPLACE_DECLARED_SQL = TITLES_AS_TEXT_SQL
+
+
+def card_ledger_publish(spark: SparkSession, data_dir: str, namespace: str = "card_ledger") -> DataFrame:
+    """Publish each transaction once, typed, with its card and fraud flag; returns the ledger table read back.
+
+    A transaction needs a decimal value, a readable date and a card on file.  The others go to the table ``rejects`` with
+    the ``reason``: the first of these that fails.
+    """
+    txns = first_received(read_table(spark, data_dir, "card_txns"))
+    card = read_table(spark, data_dir, "cards").groupBy(F.col("Card_Number").alias("Credit_Card_ID")).agg(
+        F.min(F.struct("Card_Family", "Cust_ID")).alias("card"))
+    flags = read_table(spark, data_dir, "fraud_flags").select("Transaction_ID", F.lit(True).alias("flagged")).distinct()
+    typed = txns.join(card, "Credit_Card_ID", "left").join(flags, "Transaction_ID", "left").select(
+        "Transaction_ID", parse_short_date("Transaction_Date").alias("txn_date"), decimal_value("Transaction_Value").alias("value"),
+        "Credit_Card_ID", "card.Card_Family", "card.Cust_ID", F.coalesce("flagged", F.lit(False)).alias("flagged"), "received_at",
+        F.when(decimal_value("Transaction_Value").isNull(), "value")
+        .when(parse_short_date("Transaction_Date").isNull(), "date").when(F.col("card").isNull(), "card").alias("reason"))
+    typed = materialize(typed)
+    ledger, rejects = f"{namespace}.ledger", f"{namespace}.rejects"
+    save_table(typed.where("reason is null").drop("reason"), ledger, default_location(spark, ledger))
+    save_table(typed.where("reason is not null").select("Transaction_ID", "reason", "received_at"), rejects,
+               default_location(spark, rejects))
+    return read_table_path(spark, table_location(spark, ledger))

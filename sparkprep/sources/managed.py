@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkprep.sources.storage import materialize
+
 
 class SchemaConflictError(ValueError):
     """A column exists in the table and in the new rows with different types."""
@@ -132,3 +134,17 @@ def load_table(df: DataFrame, name: str, overwrite: bool = True) -> None:
     target = spark.table(name).schema
     aligned = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.fields])
     aligned.write.insertInto(name, overwrite=overwrite)
+
+
+def upsert_table(df: DataFrame, name: str, key: str, fmt: str = "parquet") -> None:
+    """Apply delivered rows to a table: each replaces the row with its ``key``, or is added if there is none.
+
+    Rows that were not delivered stay.  Of delivered rows with equal keys one is applied; applying the same delivery
+    again changes nothing.  The table's rows are copied to the checkpoint folder before they are overwritten.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, name)
+    current = materialize(read_table_path(spark, location, fmt))
+    delivered = df.select(*current.columns).dropDuplicates([key])
+    kept = current.join(delivered.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key")), "left_anti")
+    save_table(kept.unionByName(delivered), name, location, fmt)

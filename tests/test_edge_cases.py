@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from sparkprep.functions.values import decimal_value, integer_value
 from sparkprep.operators.graph import connected_components
 from sparkprep.operators.text import count_vectors
-from sparkprep.plans import cards, catalogue, ingest, prizes, recipes, reviews
+from sparkprep.plans import cards, catalogue, ingest, prizes, publishing, recipes, reviews
 from sparkprep.sources import managed
 from sparkprep.streaming import jobs
 
@@ -172,3 +172,24 @@ def test_reports_come_in_order(spark, sf001, job, column, descending):
     known = [v for v in values if v is not None]
     assert len(known) > 1 and known == sorted(known, reverse=descending)
     assert descending or values[: len(values) - len(known)] == [None] * (len(values) - len(known))
+
+
+def test_upsert_replaces_adds_keeps_and_repeats(spark, scratch_dir):
+    schema = "id long, v string"
+    managed.save_table(spark.createDataFrame([(1, "old"), (2, "kept"), (None, "old")], schema), "edge_cases.up", os.path.join(scratch_dir, "up"))
+    delivery = spark.createDataFrame([(1, "new"), (1, "new"), (3, "added"), (None, "new")], schema)
+    for _ in range(2):
+        managed.upsert_table(delivery, "edge_cases.up", "id")
+        found = {(r.id, r.v) for r in managed.read_table_path(spark, os.path.join(scratch_dir, "up")).collect()}
+        assert found == {(1, "new"), (2, "kept"), (3, "added"), (None, "new")}
+
+
+def test_ledger_and_rejects_hold_each_transaction_once(spark, sf001):
+    for _ in range(2):
+        ledger = publishing.card_ledger_publish(spark, sf001, "edge_ledger")
+        rejects = spark.table("edge_ledger.rejects")
+        every = spark.read.parquet(f"{sf001}/card_txns.parquet").select("Transaction_ID").distinct().count()
+        ids = ledger.select("Transaction_ID").unionByName(rejects.select("Transaction_ID"))
+        assert (ids.count(), ids.distinct().count()) == (every, every)
+        assert {r.reason for r in rejects.select("reason").distinct().collect()} <= {"value", "date", "card"}
+        assert ledger.where("value is null or txn_date is null").isEmpty() and ledger.count() > 0
