@@ -32,8 +32,9 @@ from sparkprep.llm.words import SPACE, blocks, find_words, mix, text_buffer, win
 from sparkprep.operators.graph import connected_components
 from sparkprep.sources.storage import materialize
 
+#: Words in a shingle, unless told otherwise.
 WIDTH = 4
-#: Similarity in percent from which two documents link.
+#: Similarity in percent from which two documents link, unless told otherwise.
 PERCENT = 85
 #: The sample that tells which sets may have partners holds this many times the elements that a set can lack.
 SCREEN = 2
@@ -45,17 +46,17 @@ BLOCK_BYTES = 1 << 20
 FILTER_BITS = 1 << 24
 
 
-def least_shared(size: int, percent: int = PERCENT) -> int:
+def least_shared(size: int, percent: int) -> int:
     """Fewest elements that a set of this size shares with any partner."""
     return -(-percent * size // 100)
 
 
-def subset_sizes(size: int, light: int, percent: int = PERCENT) -> range:
+def subset_sizes(size: int, light: int, percent: int) -> range:
     """Sizes of the subsets that a set lists, when sets up to ``light`` are light."""
     return range(least_shared(size, percent), min(size, light) + 1)
 
 
-def light_boundary(percent: int = PERCENT) -> int:
+def light_boundary(percent: int) -> int:
     """Largest size up to which listing subsets costs no more than scanning lists."""
     size = 1
     while sum(comb(size + 1, k) for k in subset_sizes(size + 1, size + 1, percent)) <= LIST_COST * (size + 1):
@@ -63,12 +64,12 @@ def light_boundary(percent: int = PERCENT) -> int:
     return size
 
 
-def sample_size(size: np.ndarray) -> np.ndarray:
+def sample_size(size: np.ndarray, percent: int) -> np.ndarray:
     """Elements in the samples of sets of these sizes."""
-    return np.minimum(size, SCREEN * (size - -(-PERCENT * size // 100)) + 1)
+    return np.minimum(size, SCREEN * (size - -(-percent * size // 100)) + 1)
 
 
-def shingle_sets(texts: pa.Array, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, offsets): the distinct shingles of each text, ascending; a shorter text is one shingle, an empty none."""
     words = find_words(*text_buffer(texts), SPACE, lower=True)
     count = np.bincount(words.doc, minlength=len(texts))
@@ -96,44 +97,44 @@ def set_prints(hashed: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.where(size > 0, mix(total[offsets[1:]] - total[offsets[:-1]] + size), 0).view(np.int64)
 
 
-def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, size=BLOCK_BYTES):
-        hashed, offsets = shingle_sets(batch.column("text"))
+        hashed, offsets = shingle_sets(batch.column("text"), width)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), pa.array(set_prints(hashed, offsets))],
             ["doc_id", "n_shingles", "print"])
 
 
-def _sampled(hashed: np.ndarray, offsets: np.ndarray, above: int) -> tuple[np.ndarray, np.ndarray]:
+def _sampled(hashed: np.ndarray, offsets: np.ndarray, above: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the sampled elements of sets larger than ``above``, and the number of the set of each."""
     size = np.diff(offsets)
-    take = np.where(size > above, sample_size(size), 0)
+    take = np.where(size > above, sample_size(size, percent), 0)
     owner = np.repeat(np.arange(len(size)), take)
     return np.arange(int(take.sum())) - np.repeat(np.cumsum(take) - take, take) + offsets[owner], owner
 
 
-def _postings(batches: Iterator[pa.RecordBatch], above: int) -> Iterator[pa.RecordBatch]:
+def _postings(batches: Iterator[pa.RecordBatch], above: int, width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, size=BLOCK_BYTES):
-        hashed, offsets = shingle_sets(batch.column("text"))
-        at, owner = _sampled(hashed, offsets, above)
+        hashed, offsets = shingle_sets(batch.column("text"), width)
+        at, owner = _sampled(hashed, offsets, above, percent)
         yield pa.RecordBatch.from_arrays(
             [pa.array(hashed[at].view(np.int64)), pa.array(set_prints(hashed, offsets)[owner])], ["shingle", "print"])
 
 
-def _subsets(hashed: np.ndarray, offsets: np.ndarray, light: int) -> Iterator[tuple[int, int, int]]:
+def _subsets(hashed: np.ndarray, offsets: np.ndarray, light: int, percent: int) -> Iterator[tuple[int, int, int]]:
     """(number of the set, size of the subset, hash of the subset) for all subsets that sets near the boundary list."""
     size = np.diff(offsets)
-    for k in np.flatnonzero((size > 0) & (size * PERCENT <= light * 100)).tolist():
+    for k in np.flatnonzero((size > 0) & (size * percent <= light * 100)).tolist():
         elements = [int(x) for x in hashed[offsets[k] : offsets[k + 1]]]
-        for kept in subset_sizes(len(elements), light):
+        for kept in subset_sizes(len(elements), light, percent):
             for left_out in combinations(elements, len(elements) - kept):
                 yield k, kept, (sum(elements) - sum(left_out)) % (1 << 64)
 
 
-def _light(batches: Iterator[pa.RecordBatch], light: int) -> Iterator[pa.RecordBatch]:
+def _light(batches: Iterator[pa.RecordBatch], light: int, width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches, size=BLOCK_BYTES):
-        hashed, offsets = shingle_sets(batch.column("text"))
-        found = list(_subsets(hashed, offsets, light))
+        hashed, offsets = shingle_sets(batch.column("text"), width)
+        found = list(_subsets(hashed, offsets, light, percent))
         owner = np.array([k for k, _, _ in found], np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(mix(np.array([h for _, _, h in found], np.uint64)).view(np.int64)),
@@ -142,19 +143,19 @@ def _light(batches: Iterator[pa.RecordBatch], light: int) -> Iterator[pa.RecordB
             ["subset", "kept", "size", "print"])
 
 
-def light_links(docs: DataFrame, light: int) -> DataFrame:
+def light_links(docs: DataFrame, light: int, width: int, percent: int) -> DataFrame:
     """Links (u, v) that connect all light sets with their partners, light or not.
 
     Sets with a common subset link when its size suffices for their sizes.  If any two of them do, both also link to the
     smallest of them, so a star around that one connects the same sets.
     """
     listed = docs.select("text").mapInArrow(
-        lambda it: _light(it, light), "subset long, kept long, size long, print long").distinct()
+        lambda it: _light(it, light, width, percent), "subset long, kept long, size long, print long").distinct()
     least = listed.groupBy("subset", "kept").agg(F.min(F.struct("size", "print")).alias("least"))
     return (
         listed.join(least, ["subset", "kept"])
         .where(F.col("print") != F.col("least.print"))
-        .where(100 * F.col("kept") >= PERCENT * (F.col("size") + F.col("least.size") - F.col("kept")))
+        .where(100 * F.col("kept") >= percent * (F.col("size") + F.col("least.size") - F.col("kept")))
         .select(F.col("least.print").alias("u"), F.col("print").alias("v")).distinct()
     )
 
@@ -169,13 +170,13 @@ def _bits(ids: DataFrame, column: str) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), bitorder="little")
 
 
-def heavy_sets(docs: DataFrame, prints: DataFrame, light: int) -> DataFrame:
+def heavy_sets(docs: DataFrame, prints: DataFrame, light: int, width: int, percent: int) -> DataFrame:
     """(print, size, shingles) of each distinct heavy set that may have a partner.
 
     A shingle in the samples of two different sets is shared.  Sets are left out when their sample shares less than any
     partner would.
     """
-    postings = docs.select("text").mapInArrow(lambda it: _postings(it, light), "shingle long, print long")
+    postings = docs.select("text").mapInArrow(lambda it: _postings(it, light, width, percent), "shingle long, print long")
     alone = (
         postings.groupBy("shingle").agg(F.min("print").alias("print"), F.max("print").alias("other"))
         .where("print = other").groupBy("print").agg(F.count("*").alias("alone"))
@@ -184,7 +185,7 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int) -> DataFrame:
     candidates = (
         prints.where(size > light).groupBy("print", "n_shingles").agg(F.min("doc_id").alias("doc_id"))
         .join(alone, "print", "left")
-        .where(F.coalesce("alone", F.lit(0)) <= _sample(size) - _least_in_sample(size))
+        .where(F.coalesce("alone", F.lit(0)) <= _sample(size, percent) - _least_in_sample(size, percent))
     )
     candidates = materialize(candidates.select("doc_id", "print"))
     wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_bits(candidates, "doc_id")))
@@ -194,7 +195,7 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int) -> DataFrame:
         for batch in batches:
             chosen = batch.filter(pa.array(bits[batch.column("place").to_numpy()] == 1))
             for part in blocks(iter([chosen]), size=BLOCK_BYTES):
-                hashed, offsets = shingle_sets(part.column("text"))
+                hashed, offsets = shingle_sets(part.column("text"), width)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(offsets), pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashed.view(np.int64)))],
@@ -206,27 +207,27 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int) -> DataFrame:
     return materialize(sets.join(candidates, "doc_id").select("print", "size", "shingles").dropDuplicates(["print"]))
 
 
-def _shared(size: Column) -> Column:
+def _shared(size: Column, percent: int) -> Column:
     """``least_shared`` as a column."""
-    return F.ceil(PERCENT * size / 100)
+    return F.ceil(percent * size / 100)
 
 
-def _sample(size: Column) -> Column:
+def _sample(size: Column, percent: int) -> Column:
     """``sample_size`` as a column."""
-    return F.least(size, SCREEN * (size - _shared(size)) + 1)
+    return F.least(size, SCREEN * (size - _shared(size, percent)) + 1)
 
 
-def _least_in_sample(size: Column) -> Column:
+def _least_in_sample(size: Column, percent: int) -> Column:
     """Fewest elements of a set's sample that any partner has in its own sample.
 
     Of two partners, take the one whose sample ends first in hash order.  Elements that it shares lie within the other's
     sample too, and it can lack no more than its size allows.  The smaller the set, the smaller this number.
     """
-    smallest = _shared(size)
-    return F.least(*(_sample(s) - (s - _shared(s)) for s in (smallest, size)))
+    smallest = _shared(size, percent)
+    return F.least(*(_sample(s, percent) - (s - _shared(s, percent)) for s in (smallest, size)))
 
 
-def inverted_lists(sets: DataFrame) -> DataFrame:
+def inverted_lists(sets: DataFrame, percent: int) -> DataFrame:
     """(shingle, print, size, before, rank): sets by their rarest shared elements, ranked within each list.
 
     ``before`` is how many elements of the set are rarer.
@@ -241,14 +242,14 @@ def inverted_lists(sets: DataFrame) -> DataFrame:
     lists = (
         shared.withColumn("place", F.row_number().over(rarest)).withColumn("shared", F.count("*").over(all_of_set))
         .withColumn("before", F.col("size") - F.col("shared") + F.col("place") - 1)
-        .where(F.col("before") <= F.col("size") - _shared(F.col("size")))
+        .where(F.col("before") <= F.col("size") - _shared(F.col("size"), percent))
         .select("shingle", "print", "size", "before")
     )
     return materialize(lists.withColumn("rank", F.row_number().over(
         Window.partitionBy("shingle").orderBy("size", "print"))))
 
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (u, v) of sets that link."""
     left = sets.select(F.col("print").alias("u"), F.col("size").alias("u_size"), F.col("shingles").alias("u_set"))
     right = sets.select(F.col("print").alias("v"), F.col("size").alias("v_size"), F.col("shingles").alias("v_set"))
@@ -256,23 +257,23 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return (
         pairs.distinct().join(left, "u").join(right, "v")
         .withColumn("common", common)
-        .where(100 * F.col("common") >= PERCENT * (F.col("u_size") + F.col("v_size") - F.col("common")))
+        .where(100 * F.col("common") >= percent * (F.col("u_size") + F.col("v_size") - F.col("common")))
         .select("u", "v")
     )
 
 
-def heavy_links(sets: DataFrame) -> DataFrame:
+def heavy_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) that connect all heavy sets that are linked directly or through others."""
-    lists = inverted_lists(sets)
+    lists = inverted_lists(sets, percent)
     # First every set is compared with the set that heads most of its lists.
     heads = lists.where("rank = 1").select("shingle", F.col("print").alias("u"), F.col("size").alias("u_size"),
                                            F.col("before").alias("u_before"))
     often = (
-        lists.where("rank > 1").join(heads, "shingle").where(_may_link())
+        lists.where("rank > 1").join(heads, "shingle").where(_may_link(percent))
         .groupBy("print", "u").agg(F.count("*").alias("n"))
         .groupBy("print").agg(F.max_by("u", F.struct("n", "u")).alias("u"))
     )
-    links = materialize(compare(often.select("u", F.col("print").alias("v")), sets))
+    links = materialize(compare(often.select("u", F.col("print").alias("v")), sets, percent))
     done, upto = 0, 16
     while True:
         labelled = lists.join(_labels(links), "print", "left").withColumn(
@@ -288,8 +289,8 @@ def heavy_links(sets: DataFrame) -> DataFrame:
             F.col("rank").alias("u_rank"), F.col("component").alias("u_component"))
         pairs = left.join(centres, "shingle").where(
             (F.col("rank") > F.col("u_rank")) & (F.col("component") != F.col("u_component"))
-        ).where(_may_link())
-        links = materialize(links.unionByName(compare(pairs.select("u", F.col("print").alias("v")), sets)))
+        ).where(_may_link(percent))
+        links = materialize(links.unionByName(compare(pairs.select("u", F.col("print").alias("v")), sets, percent)))
         done, upto = upto, 16 * upto
 
 
@@ -306,28 +307,29 @@ def _labels(links: DataFrame) -> DataFrame:
     )
 
 
-def _may_link() -> Column:
+def _may_link(percent: int) -> Column:
     """Whether two sets that meet in a list can link, if no rarer element is common to them.
 
     Linked sets pass in the list of their rarest common element: neither has more elements before it than it can lack.
     """
-    needed = F.ceil(PERCENT * (F.col("size") + F.col("u_size")) / (100 + PERCENT))
+    needed = F.ceil(percent * (F.col("size") + F.col("u_size")) / (100 + percent))
     return (F.col("before") + needed <= F.col("size")) & (F.col("u_before") + needed <= F.col("u_size"))
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
 
-    Words are lower-cased (A-Z); a text of fewer than ``WIDTH`` words is one shingle.  A null text or one without words
+    Documents link when they have ``percent`` of their shingles of ``width`` words in common.
+    Words are lower-cased (A-Z); a text of fewer than ``width`` words is one shingle.  A null text or one without words
     has none and links with nothing.  ``component_id`` is the smallest id that links lead to, the document's own
     included.  Repeated rows each get a row; other columns are not read.
     """
     docs = docs.select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    light = light_boundary()
-    prints = materialize(docs.mapInArrow(_prints, f"doc_id {kind}, n_shingles long, print long"))
-    sets = heavy_sets(docs, prints, light)
-    links = light_links(docs, light).unionByName(heavy_links(sets))
+    light = light_boundary(percent)
+    prints = materialize(docs.mapInArrow(lambda it: _prints(it, width), f"doc_id {kind}, n_shingles long, print long"))
+    sets = heavy_sets(docs, prints, light, width, percent)
+    links = light_links(docs, light, width, percent).unionByName(heavy_links(sets, percent))
     groups = connected_components(links).withColumnRenamed("vertex", "print")
     classes = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("least"))
     classes = classes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
@@ -337,12 +339,12 @@ def link_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def keep_first(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each group of linked ones, with all columns of ``docs`` unchanged.
+def keep_first(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """The document with the smallest id of each group that ``link_documents`` finds, with all columns of ``docs`` unchanged.
 
     Of rows that share an id, one stays.  Documents without words link with nothing and stay.
     """
-    groups = link_documents(docs)
+    groups = link_documents(docs, width, percent)
     dropped = materialize(groups.where("component_id != doc_id").select("doc_id").distinct())
     repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     kept = docs.join(dropped, "doc_id", "left_anti")

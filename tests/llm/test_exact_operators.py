@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkprep.llm import chat, jaccard, katz, neighbours, pieces
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,15 +76,15 @@ def test_chat_texts_come_back_whatever_they_hold(spark):
     assert chat.format_digests(turns.limit(0)).count() == 0
 
 
-def document_groups(rows):
+def document_groups(rows, width=4, percent=85):
     sets = {}
     for i, text in rows:
         w = words(text)
-        sets[i] = frozenset(tuple(w[k : k + 4]) for k in range(max(1, len(w) - 3))) if w else frozenset()
+        sets[i] = frozenset(tuple(w[k : k + width]) for k in range(max(1, len(w) - width + 1))) if w else frozenset()
     group = {i: i for i in sets}
     for a, b in combinations(sorted(sets), 2):
         common = len(sets[a] & sets[b])
-        if common and 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
+        if common and 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = {i: low if g == high else g for i, g in group.items()}
     return {i: (len(s), group[i]) for i, s in sets.items()}
@@ -116,6 +117,20 @@ def test_document_groups_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in expected.values()})
 
 
+def test_document_groups_with_wider_shingles_and_a_lower_threshold(spark):
+    rows = near_copies()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link_documents(docs, width=5, percent=80).collect()}
+    assert found == document_groups(rows, 5, 80)
+
+
+def test_corpus_drops_a_copy_with_a_fifth_of_text_appended(spark):
+    text = [f"w{i}" for i in range(120)]
+    docs = spark.createDataFrame([(1, " ".join(text[:100])), (2, " ".join(text))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()] == [1]
+    assert jaccard.keep_first(docs).count() == 2
+
+
 def test_document_groups_of_an_empty_table(spark):
     assert jaccard.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
