@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,15 +36,22 @@ _SPACES = re.compile(r"\s+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code del dfn em font i img ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end where the next one of their kind begins.
+SIBLINGS = frozenset("li dt dd tr td th option".split())
+#: Elements that end an open paragraph.
+BLOCKS = frozenset("address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 "
+                   "h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: Elements that mark the main text, and those that never belong to it.
 MAIN = frozenset(("article", "main"))
-ASIDE = frozenset("nav footer aside form button select dialog menu head".split())
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
+ASIDE = frozenset("nav footer aside button select dialog menu head".split())
+#: Words in a class, id or role of menus, notices, adverts and reader comments, but also of elements around a whole page.
 ASIDE_HINTS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related search "
     "share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Factor on the score of text in forms and in elements with such words, when it is held against the text around them.
+LOWERED = 0.1
 #: Weights for kinds that no labelled page shows.
 WORD, OTHER_TAG = 0.5, -3.0
 
@@ -58,15 +65,65 @@ class Token(NamedTuple):
     main: bool
 
 
-def tokens(page: str) -> list[Token]:
-    """Tags and texts of a page in order; text in asides (menus, adverts, forms, ...) is of kind ``aside``."""
-    found: list[Token] = []
-    aside, depth, main, block, at = "", 0, 0, "body", 0
+class Part:
+    """An element that may lie beside the main text, or the whole page: its tokens, with such elements in it as parts."""
+
+    def __init__(self, main: bool = False, certain: bool = False):
+        self.main, self.certain = main, certain
+        self.inside: list[Token | Part] = []
+        self.words = self.marks = 0
+        self.score = 0.0
+        self.kept = False
+
+    def blank(self) -> Token:
+        """What stands for the part when it is left out."""
+        return Token("aside", self.words, "\n", self.main)
+
+    def tokens(self) -> list[Token]:
+        """Tokens in order; parts that are not kept are blank."""
+        found, todo = [], [iter(self.inside)]
+        while todo:
+            for x in todo[-1]:
+                if isinstance(x, Part) and x.kept:
+                    todo.append(iter(x.inside))
+                    break
+                found.append(x.blank() if isinstance(x, Part) else x)
+            else:
+                todo.pop()
+        return found
+
+
+def parse(page: str) -> list[Part]:
+    """All parts of a page, inner ones before those around them; the last one is the page.
+
+    An element without an end tag ends with the one around it.  It may hold the main text, whatever its name.
+    """
+    parts, path = [], [Part()]
+    opened: list[tuple[str, Part | None, int, str]] = []  # with what held before: depth of main elements, block
+    where: dict[str, list[int]] = defaultdict(list)  # places in ``opened`` by name; "" has those that are not inline
+    main, block, at = 0, "body", 0
+
+    def add(token: Token) -> None:
+        path[-1].inside.append(token)
+        path[-1].words += token.words
+
+    def close() -> None:
+        nonlocal main, block
+        name, part, before, outer = opened.pop()
+        where[name].pop()
+        if name not in INLINE:
+            where[""].pop()
+        if part:
+            main, block = before, outer
+            parts.append(path.pop())
+            path[-1].inside.append(part)
+            path[-1].words += part.words
+            path[-1].marks += part.marks
 
     def text(to: int) -> None:
         if to > at:
             words = _SPACES.sub(" ", html.unescape(page[at:to]))
-            found.append(Token("aside" if aside else f"word {block}", len(words.split()), "" if aside else words, main > 0))
+            add(Token(f"word {block}", len(words.split()), words, main > 0))
 
     for match in TAG.finditer(page):
         text(match.start())
@@ -75,30 +132,50 @@ def tokens(page: str) -> list[Token]:
         if not name:
             continue
         closing = bool(match[1])
-        if aside:
-            if name == aside:
-                depth += -1 if closing else 1
-                if not depth:
-                    aside = ""
-            found.append(Token("aside", 1, "", main > 0))
-            continue
+        if not closing and opened and (name in BLOCKS if opened[-1][0] == "p" else name in SIBLINGS and opened[-1][0] == name):
+            close()
+        # The end of an inline element doesn't end blocks within it.
+        ends = closing and where[name] and (name not in INLINE or not where[""] or where[name][-1] > where[""][-1])
+        while ends and len(opened) - 1 > where[name][-1]:
+            if opened[-1][1]:
+                opened[-1][1].certain = False
+            close()
+        opening, part, before = not closing and name not in VOID, None, (main, block)
         if name in MAIN:
             main = max(0, main + (-1 if closing else 1))
-            found.append(Token("", 0, "\n", main > 0))
-            continue
-        hints = () if closing or name in ("html", "body") else {
-            w for h in HINTS.findall(match[3] or "") for w in WORDS.findall(h.lower())}
-        if not closing and name not in VOID and (
-            name in ASIDE or not ASIDE_HINTS.isdisjoint(hints) or name == "header" and not main
-        ):
-            aside, depth = name, 1
-            found.append(Token("aside", 1, "\n", main > 0))
-            continue
-        if name not in INLINE:
-            block = "body" if closing else name
-        found.append(Token(f"tag {name}", 1, " " if name == "br" else "" if name in INLINE else "\n", main > 0))
+            path[-1].marks += opening
+            add(Token("", 0, "\n", main > 0))
+        else:
+            hints = () if closing or name in ("html", "body") else {
+                w for h in HINTS.findall(match[3] or "") for w in WORDS.findall(h.lower())}
+            certain = name in ASIDE or name == "header" and not main
+            if opening and (certain or name == "form" or not ASIDE_HINTS.isdisjoint(hints)):
+                part = Part(main > 0, certain)
+                path.append(part)
+            if name not in INLINE:
+                block = "body" if closing else name
+            add(Token(f"tag {name}", 1, " " if name == "br" else "" if name in INLINE else "\n", main > 0))
+        if opening:
+            where[name].append(len(opened))
+            if name not in INLINE:
+                where[""].append(len(opened))
+            opened.append((name, part, *before))
+        elif ends:
+            close()
     text(len(page))
-    return found
+    while opened:
+        if opened[-1][1]:
+            opened[-1][1].certain = False
+        close()
+    return [*parts, path[0]]
+
+
+def labelled_tokens(page: str) -> list[Token]:
+    """Tokens of a page for learning: parts are left out unless they hold all elements that mark the main text."""
+    parts = parse(page)
+    for part in parts:
+        part.kept = not part.certain and part.marks == parts[-1].marks > 0
+    return parts[-1].tokens()
 
 
 def learn(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
@@ -108,9 +185,8 @@ def learn(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
     return {kind: math.log((a + 1) / inside * outside / (b + 1)) for kind, (a, b) in counts.items()}
 
 
-def extract(page: str | None, weights: dict[str, float]) -> str:
-    """Text of the best-scoring run of tokens: blocks on lines of their own, white space within them as one space."""
-    found = tokens(page or "")
+def best_run(found: list[Token], weights: dict[str, float]) -> tuple[float, int, int]:
+    """(score, start, end) of the run of tokens with the largest sum of weights."""
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for k, token in enumerate(found):
         total += token.words * weights.get(token.kind, WORD if token.kind.startswith("word") else OTHER_TAG)
@@ -118,7 +194,25 @@ def extract(page: str | None, weights: dict[str, float]) -> str:
             total, start = 0.0, k + 1
         elif total > best:
             best, region = total, (start, k + 1)
-    text = "".join(t.text for t in found[region[0] : region[1]])  # line breaks come from block tags alone
+    return best, *region
+
+
+def extract(page: str | None, weights: dict[str, float]) -> str:
+    """Text of the best-scoring run of tokens: blocks on lines of their own, white space within them as one space.
+
+    Parts that may lie beside the main text are left out, unless their lowered score still exceeds that of the text
+    around them: then they hold the main text.
+    """
+    parts = parse(page or "")
+    for part in parts:
+        part.score = best_run(part.tokens(), weights)[0]
+        doubtful = [x for x in part.inside if isinstance(x, Part) and not x.certain]
+        for inner in sorted(doubtful, key=lambda x: -x.score):
+            if LOWERED * inner.score > part.score:
+                inner.kept, part.score = True, inner.score
+    found = parts[-1].tokens()
+    _, start, end = best_run(found, weights)
+    text = "".join(t.text for t in found[start:end])  # line breaks come from block tags alone
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
@@ -126,7 +220,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, outside = Counter(), Counter()
     for batch in blocks(batches, "html"):
         for page in batch.column("html").to_pylist():
-            found = tokens(page or "")
+            found = labelled_tokens(page or "")
             if any(t.main for t in found):
                 for t in found:
                     if t.kind:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -107,6 +107,24 @@ def test_page_text_is_the_article_with_and_without_its_mark(spark):
     assert extraction.extract_text(pages.limit(0), extraction.fit(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="content with-sidebar">', "</div>"), ('<div class="post-with-comments"><div>', "</div></div>"),
+    ('<form action="/">', "</form>"), ('<form><div class="has-sidebar">', "</div></form>"), ("<aside>", ""),
+    ('<div><aside class="ad">Buy</div>', ""), ('<p class="ad">Buy', ""),
+])
+def test_page_text_inside_wrappers_and_after_unclosed_elements(start, end):
+    last = "A last paragraph of some more words."
+    template = PAGE.replace("End.", last)
+    marked = template % ("<article>", "</article>")
+    counts = defaultdict(lambda: (0, 0))
+    for t in extraction.labelled_tokens(marked):
+        if t.kind:
+            a, b = counts[t.kind]
+            counts[t.kind] = (a + t.words, b) if t.main else (a, b + t.words)
+    weights = extraction.learn(counts)
+    assert extraction.extract(template % (start, end), weights) == MAIN_TEXT.replace("End.", last)
+
+
 def water_level(sizes, weights):
     """Targets by resharing the excess of capped sources until none is above its cap."""
     caps, target, free, open_ = [3 * s for s in sizes], [0.0] * len(sizes), float(sum(sizes)), set(range(len(sizes)))
