@@ -1,12 +1,13 @@
-"""Katz backoff language model over words: Good-Turing discounted pair counts, exactly normalised backoff weights.
+"""Katz backoff language model over words: Good-Turing discounted n-gram counts, exactly normalised backoff weights.
 
-The probability of a word after another is its discounted relative frequency where the pair was seen in training, and
-otherwise the backoff weight of the first word times the discounted frequency of the second; words never seen share one
-place in the vocabulary.
+The probability of a word after a context is its discounted relative frequency where the n-gram was seen in training, and
+otherwise the backoff weight of the context times the word's probability after the context without its first word, down to
+single words; words never seen share one place in the vocabulary.
 
-The tables of word and pair counts are partitioned by hash into slices.  Texts stay in blocks, and only distinct words
-and pairs of a block travel: each slice adds up what all blocks send it and answers every block with the counts that it
-asked for.  A frequent first word is spread over several slices, and its few sums go through the driver.
+The tables of word and n-gram counts are partitioned by hash into slices.  Texts stay in blocks, and only distinct words
+and n-grams of a block travel, one length after the other: each slice adds up what all blocks send it and answers every
+block with the counts that it asked for.  A frequent context is spread over several slices, and its few sums go through
+the driver.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from sparkprep.sources.storage import materialize
 BLOCK_BYTES = 8 << 20
 #: Counts up to this are discounted by Good-Turing; larger ones are reliable.
 RELIABLE = 5
-#: At most so many first words count as frequent; each has at least this share of all tokens.
+#: At most so many contexts of one length count as frequent; each has at least this share of all tokens.
 FREQUENT = 4096
 END = np.uint64(0x9D2C5680F00DBA11)
-#: What rows hold: the texts of a block, questions to a slice, answers of the word and pair slices, sums over a slice.
-TEXTS, QUESTIONS, WORDS, PAIRS, SUMS = range(5)
+#: Words in the longest n-grams, unless told otherwise.
+ORDER = 3
+#: What rows hold: the texts of a block, questions to a slice, sums over a slice, answers about n-grams of n words (+ n).
+TEXTS, QUESTIONS, SUMS, ANSWERS = range(4)
 #: Rows go to the slice or block ``key``; ``part`` is where they come from.
 MESSAGE = "key long, kind int, part long, data binary"
 
@@ -158,7 +161,7 @@ def _count_words(slices: int):
             total[where] += count
         # Number words from 1, frequent ones first, so that small numbers go to all slices alike.
         place = _places(_by_use(total))
-        rows = [(block, WORDS, number, pack((place[where] * slices + number + 1).astype(np.uint64), total[where]))
+        rows = [(block, ANSWERS + 1, number, pack((place[where] * slices + number + 1).astype(np.uint64), total[where]))
                 for block, where in zip(table["part"].to_pylist(), at)]
         sums = pack(np.concatenate([[total.sum(), (total > 0).sum()], _having(total)]).astype(np.int64))
         return _messages([*rows, (-1, SUMS, number, sums)])
@@ -166,45 +169,110 @@ def _count_words(slices: int):
     return run
 
 
-class Block(NamedTuple):
-    """A block's tokens with what the word slices said about them, and its distinct pairs in the order of asking."""
+class Level(NamedTuple):
+    """What all blocks need to know about n-grams of one length: discounts, and the ``_sums`` of frequent contexts."""
 
-    size: np.ndarray
-    held: np.ndarray
+    discounts: Discounts
+    often: np.ndarray
+    sums: np.ndarray
+
+
+class Tokens(NamedTuple):
+    """A block's tokens and, for the n-gram that ends at each: its number within the block, its name in all blocks, its
+    count, the total of its context, and the token's probability.  N-grams don't reach beyond the start of a text."""
+
+    word: np.ndarray
+    place: np.ndarray
+    trained: np.ndarray
+    number: np.ndarray
+    name: np.ndarray
     count: np.ndarray
-    pair: np.ndarray
-    first: np.ndarray
-    second: np.ndarray
-    first_count: np.ndarray
-    second_count: np.ndarray
+    total: np.ndarray
+    probability: np.ndarray
+
+
+class Grams(NamedTuple):
+    """A block's distinct n-grams of one length in the order of asking: context, last word, their counts, the count and
+    context total of the n-gram without its first word, and which one ends at each of the tokens ``end``."""
+
+    end: np.ndarray
+    at: np.ndarray
+    sample: np.ndarray
+    number: np.ndarray
+    context: np.ndarray
+    last: np.ndarray
+    context_count: np.ndarray
     trained: np.ndarray
     slice: np.ndarray
     frequent: np.ndarray
 
 
-def _block(texts: pa.Table, rows: dict[tuple[int, int], bytes], slices: int, model: WordModel) -> Block:
-    size, held, uses, word = unpack(texts["data"][0].as_py())
-    answers = [unpack(rows[key]) for key in sorted(rows) if key[0] == WORDS]
+def _tokens(size: np.ndarray, held: np.ndarray, uses: np.ndarray, word: np.ndarray, rows: dict[tuple[int, int], bytes],
+            model: WordModel) -> Tokens:
+    answers = [unpack(rows[key]) for key in sorted(rows) if key[0] == ANSWERS + 1]
     name, count = (np.concatenate(x)[_by_use(uses)] for x in zip(*answers))
     if name.max(initial=0) >= 1 << 32:
         raise OverflowError("more than 2**32 distinct words")
+    place = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
     token = name[word]
-    before = np.concatenate([np.zeros(1, np.uint64), token[:-1]])
-    starts = np.cumsum(size) - size
-    before[starts] = 0
-    pair = before << np.uint64(32) | token
-    pairs = distinct(pair)
-    at = np.searchsorted(pairs, pair)
-    trained = np.bincount(at[np.repeat(held, size) == 0], minlength=len(pairs))
-    sample = np.empty(len(pairs), np.int64)
-    sample[at] = np.arange(len(pair))
-    first, second = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
-    before_count = np.where(first == 0, model.tokens, count[word[np.maximum(sample - 1, 0)]])
-    frequent = before_count * min(slices, FREQUENT) >= model.tokens
-    where = ((mix(first) + np.where(frequent, second, 0).astype(np.uint64)) % np.uint64(slices)).astype(np.uint32)
+    return Tokens(token, place, np.repeat(held, size) == 0, token, token, count[word], np.zeros(len(word), np.int64),
+                  model.probability(count)[word])
+
+
+def _grams(n: int, t: Tokens, slices: int, tokens: int) -> Grams:
+    """The n-grams of ``n`` words, from tokens with those of one word less.  Number and name 0 are the start of a text."""
+    end = np.flatnonzero(t.place >= n - 2)
+    before, start = np.maximum(end - 1, 0), t.place[end] == 0
+    number = np.where(start, np.uint64(0), t.number[before]) << np.uint64(32) | t.word[end]
+    known = distinct(number)
+    at = np.searchsorted(known, number)
+    trained = np.bincount(at[t.trained[end]], minlength=len(known))
+    sample = np.empty(len(known), np.int64)
+    sample[at] = np.arange(len(end))
+    before, start = before[sample], start[sample]
+    context, last = np.where(start, np.uint64(0), t.name[before]), known & np.uint64(0xFFFFFFFF)
+    context_count = np.where(start, tokens, t.count[before])
+    frequent = context_count * min(slices, FREQUENT) >= tokens
+    where = ((mix(context) + np.where(frequent, last, 0).astype(np.uint64)) % np.uint64(slices)).astype(np.uint32)
     order = np.argsort(where, kind="stable")
-    return Block(size, held, count[word], _places(order)[at], first[order], second[order], before_count[order],
-                 count[word[sample]][order], trained[order], where[order], frequent[order])
+    return Grams(end, _places(order)[at], end[sample][order], order, context[order], last[order], context_count[order],
+                 trained[order], where[order], frequent[order])
+
+
+def _longer(n: int, t: Tokens, g: Grams, rows: dict[tuple[int, int], bytes], level: Level) -> Tokens:
+    """Tokens with n-grams of ``n`` words, from those with one word less and the answers about the longer ones."""
+    answers = [unpack(rows[key]) for key in sorted(rows) if key[0] == ANSWERS + n]
+    if not answers:
+        return t
+    count, frees, whole, mass = (np.concatenate(x) for x in zip(*answers))
+    new = np.ones(len(g.context), bool)  # a context's sums come once from each slice
+    new[1:] = (g.context[1:] != g.context[:-1]) | (g.slice[1:] != g.slice[:-1])
+    start = np.flatnonzero(new)
+    sums = np.zeros((len(start), RELIABLE + 2))
+    sums[:, 0], sums[:, 1] = g.context_count[start], frees  # enough for seen n-grams
+    sums[np.minimum.reduceat(count, start) == 0] = np.column_stack([whole.reshape(len(mass), RELIABLE + 1), mass])
+    sums = sums[np.cumsum(new) - 1]
+    if g.frequent.any():
+        sums[g.frequent] = level.sums[np.searchsorted(level.often, g.context[g.frequent])]
+    found, total = gram_probability(count, sums, t.probability[g.sample], level.discounts)
+    # Two words have a name of their own; longer n-grams are told apart by a hash.
+    name = g.context << np.uint64(32) | g.last if n == 2 else mix(mix(g.context) + g.last)
+
+    def put(old: np.ndarray, values: np.ndarray) -> np.ndarray:
+        old = old.copy()
+        old[g.end] = values[g.at]
+        return old
+
+    return t._replace(number=put(t.number, g.number.astype(np.uint64)), name=put(t.name, name), count=put(t.count, count),
+                      total=put(t.total, total.astype(np.int64)), probability=put(t.probability, found))
+
+
+def _follow(texts: pa.Table, rows: dict[tuple[int, int], bytes], slices: int, model: WordModel, levels: list[Level]) -> Tokens:
+    """A block's tokens with the longest n-grams that there are answers about."""
+    t = _tokens(*unpack(texts["data"][0].as_py()), rows, model)
+    for n, level in enumerate(levels, 2):
+        t = _longer(n, t, _grams(n, t, slices, model.tokens), rows, level)
+    return t
 
 
 def _rows(table: pa.Table) -> dict[tuple[int, int], bytes]:
@@ -219,107 +287,113 @@ def _of_distinct(names: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return found
 
 
-def _ask_pairs(slices: int, model: WordModel):
+def _ask(slices: int, model: WordModel, levels: list[Level]):
+    n = len(levels) + 2
+
     def run(texts: pa.Table, table: pa.Table) -> pa.Table:
-        b = _block(texts, _rows(table), slices, model)
-        cuts = np.flatnonzero(np.diff(b.slice.astype(np.int64), prepend=-1, append=-1))
+        t = _follow(texts, _rows(table), slices, model, levels)
+        g = _grams(n, t, slices, model.tokens)
+        count, total = t.count[g.sample], t.total[g.sample]
+        cuts = np.flatnonzero(np.diff(g.slice.astype(np.int64), prepend=-1, append=-1)) if len(g.slice) else []
         return _messages([
-            (int(b.slice[i]), QUESTIONS, texts["key"][0].as_py(),
-             pack(np.diff(b.first[i:j], prepend=np.uint64(0)), b.second[i:j], _of_distinct(b.second[i:j], b.second_count[i:j]),
-                  b.trained[i:j], b.frequent[i:j].astype(np.uint8)))
+            (int(g.slice[i]), QUESTIONS, texts["key"][0].as_py(),
+             pack(np.diff(g.context[i:j], prepend=np.uint64(0)), g.last[i:j],
+                  _of_distinct(g.last[i:j], count[i:j]) if n == 2 else count[i:j], total[i:j],
+                  g.trained[i:j], g.frequent[i:j].astype(np.uint8)))
             for i, j in zip(cuts, cuts[1:])])
 
     return run
 
 
 def _sums(first: np.ndarray, count: np.ndarray, mass: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(first words, their sums) over seen pairs sorted by first word: tokens, pairs seen 1 to ``RELIABLE`` times, and
-    the probability that the word model gives the second words."""
+    """(contexts, their sums) over seen n-grams sorted by context: tokens, n-grams seen 1 to ``RELIABLE`` times, and the
+    probability that the last words have after the context without its first word."""
     start = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]])) if len(first) else np.zeros(0, np.int64)
     columns = [count, *(count == r for r in range(1, RELIABLE + 1)), np.where(count > 0, mass, 0)]
     sums = [np.add.reduceat(c.astype(np.float64), start) if len(start) else np.zeros(0) for c in columns]
     return first[start], np.column_stack(sums)
 
 
-def _count_pairs(model: WordModel):
+def _count_grams(model: WordModel, levels: list[Level]):
+    n = len(levels) + 2
+
+    def lower(last: np.ndarray, count: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """Probability of the last words of seen n-grams after one word less."""
+        if n == 2:
+            return model.probability(count)[np.searchsorted(distinct(last), last)]
+        return levels[-1].discounts(count) / np.maximum(total, 1)
+
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
         number = table["key"][0].as_py()
         asked = [unpack(d.as_py()) for d in table["data"]]
-        pairs = [np.cumsum(gap, dtype=np.uint64) << np.uint64(32) | second for gap, second, *_ in asked]
-        known = distinct(np.concatenate(pairs))
+        own = [np.cumsum(gap, dtype=np.uint64) for gap, *_ in asked]
+        contexts = distinct(np.concatenate(own))
+        grams = [np.searchsorted(contexts, c).astype(np.uint64) << np.uint64(32) | last for c, (_, last, *_) in zip(own, asked)]
+        known = distinct(np.concatenate(grams))
         total, mass, frequent = np.zeros(len(known), np.int64), np.zeros(len(known)), np.zeros(len(known), bool)
-        at = [np.searchsorted(known, p) for p in pairs]
-        for where, (_, second, second_count, trained, often) in zip(at, asked):
+        at = [np.searchsorted(known, g) for g in grams]
+        for where, (_, last, count, context_total, trained, often) in zip(at, asked):
             total[where] += trained
-            mass[where] = model.probability(second_count)[np.searchsorted(distinct(second), second)]
+            mass[where] = lower(last, count, context_total)
             frequent[where] = often == 1
-        first = known >> np.uint64(32)
-        names, sums = _sums(first, total, mass)
+        context = contexts[known >> np.uint64(32)]
+        names, sums = _sums(context, total, mass)
         rows = []
-        for block, pair, where in zip(table["part"].to_pylist(), pairs, at):
-            own = pair >> np.uint64(32)
-            start = np.flatnonzero(np.diff(own, prepend=own[0] + np.uint64(1)))
-            of_own = sums[np.searchsorted(names, own[start])]
-            # A block knows how often a word occurs; it needs the other sums only for words with an unseen pair.
+        for block, mine, where in zip(table["part"].to_pylist(), own, at):
+            start = np.flatnonzero(np.diff(mine, prepend=mine[0] + np.uint64(1)))
+            of_own = sums[np.searchsorted(names, mine[start])]
+            # A block knows how often a context occurs; it needs the other sums only for those with an unseen n-gram.
             unseen = np.minimum.reduceat(total[where], start) == 0
             frees = (of_own[:, 1:-1] > 0).any(axis=1)
-            rows.append((block, PAIRS, number, pack(total[where], frees.astype(np.uint8),
-                                                    of_own[unseen, :-1].astype(np.int64).ravel(), of_own[unseen, -1])))
-        often = distinct(first[frequent])
+            rows.append((block, ANSWERS + n, number, pack(total[where], frees.astype(np.uint8),
+                                                          of_own[unseen, :-1].astype(np.int64).ravel(), of_own[unseen, -1])))
+        often = distinct(context[frequent])
         summed = pack(_having(total), often, sums[np.searchsorted(names, often)].ravel())
         return _messages([*rows, (-1, SUMS, number, summed)])
 
     return run
 
 
-def pair_probability(count, sums, word_probability, discounts: Discounts):
-    """Katz probability of pairs from their count, the ``_sums`` of their first word, and the second word's own one."""
+def gram_probability(count, sums, lower, discounts: Discounts):
+    """(Katz probability, total of the context) of n-grams from their count, the ``_sums`` of their context, and the last
+    word's probability after one word less."""
     r = np.arange(1, RELIABLE + 1)
     total = sums[:, 0]
     freed = sums[:, 1:-1] @ (r - discounts(r))
-    # A first word whose pairs are all frequent frees nothing; one more token is set aside for unseen pairs.
+    # A context whose n-grams are all frequent frees nothing; one more token is set aside for unseen ones.
     extra = (freed <= 0) & (total > 0)
     total, freed = total + extra, np.where(extra, 1.0, freed)
     with np.errstate(divide="ignore", invalid="ignore"):
         backoff = np.where(total > 0, freed / total / np.maximum(1 - sums[:, -1], 1e-12), 1.0)
-        return np.where(count > 0, discounts(count) / total, backoff * word_probability)
+        return np.where(count > 0, discounts(count) / total, backoff * lower), total
 
 
-def _score(slices: int, model: WordModel, discounts: Discounts, often: np.ndarray, often_sums: np.ndarray):
+def _score(slices: int, model: WordModel, levels: list[Level]):
     def run(texts: pa.Table, table: pa.Table) -> pa.Table:
         rows = _rows(table)
-        b = _block(texts, rows, slices, model)
-        answers = [unpack(rows[key]) for key in sorted(rows) if key[0] == PAIRS]
-        count, frees, whole, mass = (np.concatenate(x) for x in zip(*answers))
-        new = np.ones(len(b.first), bool)  # a first word's sums come once from each slice
-        new[1:] = (b.first[1:] != b.first[:-1]) | (b.slice[1:] != b.slice[:-1])
-        start = np.flatnonzero(new)
-        sums = np.zeros((len(start), RELIABLE + 2))
-        sums[:, 0], sums[:, 1] = b.first_count[start], frees  # enough for seen pairs
-        sums[np.minimum.reduceat(count, start) == 0] = np.column_stack([whole.reshape(len(mass), RELIABLE + 1), mass])
-        sums = sums[np.cumsum(new) - 1]
-        if b.frequent.any():
-            sums[b.frequent] = often_sums[np.searchsorted(often, b.first[b.frequent])]
-        log = np.log10(pair_probability(count, sums, model.probability(b.second_count), discounts))
-        doc = np.repeat(np.arange(len(b.size)), b.size)
-        base = np.log10((b.count + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
-        n = len(b.size)
+        size, held, *_ = packed = unpack(texts["data"][0].as_py())
+        count = _tokens(*packed, rows, model).count
+        log = np.log10(_follow(texts, rows, slices, model, levels).probability)
+        doc = np.repeat(np.arange(len(size)), size)
+        base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.types + 1)))
+        n = len(size)
         return pa.table({
-            "doc_id": pa.array(texts["ids"][0].as_py(), pa.int64()), "held_out": pa.array(b.held == 1),
-            "n_tokens": pa.array(b.size, pa.int64()),
-            "n_known": pa.array(np.bincount(doc, weights=b.count > 0, minlength=n).astype(np.int64)),
+            "doc_id": pa.array(texts["ids"][0].as_py(), pa.int64()), "held_out": pa.array(held == 1),
+            "n_tokens": pa.array(size, pa.int64()),
+            "n_known": pa.array(np.bincount(doc, weights=count > 0, minlength=n).astype(np.int64)),
             "train_tokens": pa.array(np.full(n, model.tokens), pa.int64()),
             "base_score": pa.array(np.bincount(doc, weights=base, minlength=n)),
-            "score": pa.array(np.bincount(doc, weights=log[b.pair], minlength=n)),
+            "score": pa.array(np.bincount(doc, weights=log, minlength=n)),
         })
 
     return run
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text, held_out) under a model of those not held out.
 
+    The model has n-grams of up to ``order`` words.
     A null or empty text is an end alone.  Returns doc_id, held_out, n_tokens, n_known (seen in training), train_tokens,
     base_score (smoothed word frequencies alone) and score.  Repeated rows each get a row and each count in training;
     other columns are not read.
@@ -333,21 +407,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     sums = sum((unpack(r.data)[0] for r in words.where(F.col("kind") == SUMS).select("data").toLocalIterator()),
                np.zeros(RELIABLE + 5, np.int64))
     model = WordModel.fit(int(sums[0]), int(sums[1]), sums[2:])
-    words = words.where(F.col("kind") == WORDS)
-    pairs = materialize(
-        texts.cogroup(words.groupBy("key")).applyInArrow(_ask_pairs(slices, model), MESSAGE)
-        .groupBy("key").applyInArrow(_count_pairs(model), MESSAGE))
-    having, often = np.zeros(RELIABLE + 3, np.int64), {}
-    for row in pairs.where(F.col("kind") == SUMS).select("data").toLocalIterator():
-        some, names, values = unpack(row.data)
-        having += some
-        for name, value in zip(names.tolist(), values.reshape(len(names), -1)):
-            often[name] = often.get(name, 0) + value
-    names = np.array(sorted(often), np.uint64)
-    often_sums = np.array([often[k] for k in sorted(often)]).reshape(len(names), RELIABLE + 2)
-    answers = words.unionByName(pairs.where(F.col("kind") == PAIRS))
+    answers, levels = words.where(F.col("kind") == ANSWERS + 1), []
+    for n in range(2, order + 1):
+        grams = materialize(
+            texts.cogroup(answers.groupBy("key")).applyInArrow(_ask(slices, model, list(levels)), MESSAGE)
+            .groupBy("key").applyInArrow(_count_grams(model, list(levels)), MESSAGE))
+        having, often = np.zeros(RELIABLE + 3, np.int64), {}
+        for row in grams.where(F.col("kind") == SUMS).select("data").toLocalIterator():
+            some, names, values = unpack(row.data)
+            having += some
+            for name, value in zip(names.tolist(), values.reshape(-1, RELIABLE + 2)):
+                often[name] = often.get(name, 0) + value
+        names = np.array(sorted(often), np.uint64)
+        sums = np.array([often[k] for k in sorted(often)]).reshape(len(names), RELIABLE + 2)
+        levels.append(Level(Discounts.fit(having), names, sums))
+        answers = answers.unionByName(grams.where(F.col("kind") == ANSWERS + n))
     return texts.cogroup(answers.groupBy("key")).applyInArrow(
-        _score(slices, model, Discounts.fit(having), names, often_sums),
+        _score(slices, model, levels),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import math
 import random
 import re
@@ -135,44 +136,53 @@ def test_document_groups_of_an_empty_table(spark):
     assert jaccard.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def plain_katz(rows):
+def plain_katz(rows, order):
     """Scores by dictionaries, from (id, text, held out); checks that probabilities add up to one."""
-    texts = {i: [*words(text), "\n"] for i, text, _ in rows}
-    one, two, first = Counter(), Counter(), Counter()
+    texts = {i: [None, *words(text), "\n"] for i, text, _ in rows}
+    counts = [Counter() for _ in range(order + 1)]
     for i, _, held in rows:
-        if not held:
-            one.update(texts[i])
-            two.update(zip([None, *texts[i]], texts[i]))
-            first.update([None, *texts[i][:-1]])
-    having = [np.bincount(np.minimum([*c.values()], katz.RELIABLE + 2), minlength=katz.RELIABLE + 3) for c in (one, two)]
-    model, discounts = katz.WordModel.fit(sum(one.values()), len(one), having[0]), katz.Discounts.fit(having[1])
-    single = {w: float(model.probability(np.array([one[w]]))[0]) for w in {*one, "\nunseen"}}
+        for n in range(1, order + 1) if not held else ():
+            counts[n].update(tuple(texts[i][k : k + n]) for k in range(n == 1, len(texts[i]) - n + 1))
+    having = [np.bincount(np.minimum([*c.values()], katz.RELIABLE + 2), minlength=katz.RELIABLE + 3) for c in counts[1:]]
+    model = katz.WordModel.fit(sum(counts[1].values()), len(counts[1]), having[0])
+    single = {w: float(model.probability(np.array([counts[1][w,]]))[0]) for w in {*(w for w, in counts[1]), "\nunseen"}}
     after = defaultdict(dict)
-    for (h, w), c in two.items():
-        after[h][w] = float(discounts(np.array([c]))[0])
+    for n in range(2, order + 1):
+        discounts = katz.Discounts.fit(having[n - 1])
+        for (*h, w), c in counts[n].items():
+            after[tuple(h)][w] = (c, float(discounts(np.array([c]))[0]))
     assert sum(single.values()) == pytest.approx(1)
 
+    @functools.cache
+    def context(h):
+        total = sum(c for c, _ in after[h].values())
+        freed = total - sum(d for _, d in after[h].values())
+        total, freed = (total, freed) if freed > 1e-9 else (total + 1, 1)
+        return total, freed / total / (1 - sum(probability(h[1:], x) for x in after[h]))
+
     def probability(h, w):
-        if h not in after:
+        if not h:
             return single.get(w, single["\nunseen"])
-        total, freed = first[h], first[h] - sum(after[h].values())
-        total, freed = (total, freed) if freed > 1e-9 else (total + 1, 1)
-        rest = freed / total / (1 - sum(single[x] for x in after[h]))
-        return after[h][w] / total if w in after[h] else rest * single.get(w, single["\nunseen"])
+        if h not in after:
+            return probability(h[1:], w)
+        total, backoff = context(h)
+        return after[h][w][1] / total if w in after[h] else backoff * probability(h[1:], w)
 
-    for h in list(after)[:20]:
+    for h in [*list(after)[:20], *list(after)[-20:]]:
         assert sum(probability(h, w) for w in single) == pytest.approx(1)
-    return {i: sum(math.log10(probability(h, w)) for h, w in zip([None, *t], t)) for i, t in texts.items()}
+    return {i: sum(math.log10(probability(tuple(t[max(0, k - order + 1) : k]), t[k])) for k in range(1, len(t)))
+            for i, t in texts.items()}
 
 
-def test_language_model_equals_a_plain_one(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_a_plain_one(spark, order):
     random.seed(6)
     vocabulary = [f"w{i}" for i in range(200)]
     weights = [1 / (i + 1) for i in range(200)]
     rows = [(i, " ".join(random.choices(vocabulary, weights, k=random.randint(0, 60))) or None, i % 5 == 0) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    found = {r.doc_id: r.score for r in katz.score_documents(docs).collect()}
-    assert found == pytest.approx(plain_katz(rows))
+    found = {r.doc_id: r.score for r in katz.score_documents(docs, order).collect()}
+    assert found == pytest.approx(plain_katz(rows, order))
 
 
 @pytest.mark.parametrize("held_out", [False, True])
