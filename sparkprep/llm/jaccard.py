@@ -284,7 +284,7 @@ def heavy_links(sets: DataFrame, percent: int) -> DataFrame:
                            .select("shingle", "print", "size", "before", "rank", "component"))
         if left.isEmpty():
             return links
-        centres = left.where((F.col("rank") > done) & (F.col("rank") <= upto)).select(
+        centres = left.where((F.col("rank") > done) & (F.col("rank") <= upto)).where(_may_be_centre(percent)).select(
             "shingle", F.col("print").alias("u"), F.col("size").alias("u_size"), F.col("before").alias("u_before"),
             F.col("rank").alias("u_rank"), F.col("component").alias("u_component"))
         pairs = left.join(centres, "shingle").where(
@@ -316,6 +316,14 @@ def _may_link(percent: int) -> Column:
     return (F.col("before") + needed <= F.col("size")) & (F.col("u_before") + needed <= F.col("u_size"))
 
 
+def _may_be_centre(percent: int) -> Column:
+    """Whether a set can link at all with those after it in a list, which are as large or larger.
+
+    Sets that share a template but too little else fail this, so their long lists are not paired.
+    """
+    return F.col("before") + F.ceil(2 * percent * F.col("size") / (100 + percent)) <= F.col("size")
+
+
 def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
 

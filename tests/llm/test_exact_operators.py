@@ -132,6 +132,13 @@ def test_corpus_drops_a_copy_with_a_fifth_of_text_appended(spark):
     assert jaccard.keep_first(docs).count() == 2
 
 
+def test_sets_with_a_common_template_are_not_paired(spark):
+    sets = [(i, 100, [*range(88), *range(1000 * (i + 1), 1000 * (i + 1) + 12)]) for i in range(40)]
+    lists = jaccard.inverted_lists(spark.createDataFrame(sets, "print long, size long, shingles array<long>"), 85)
+    assert lists.count() >= 40
+    assert lists.where(jaccard._may_be_centre(85)).isEmpty()
+
+
 def test_document_groups_of_an_empty_table(spark):
     assert jaccard.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
