@@ -197,14 +197,13 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int, width: int, perce
             for part in blocks(iter([chosen]), size=BLOCK_BYTES):
                 hashed, offsets = shingle_sets(part.column("text"), width)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(offsets), pa.int64()),
+                    [pa.array(set_prints(hashed, offsets)), pa.array(np.diff(offsets), pa.int64()),
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashed.view(np.int64)))],
-                    ["doc_id", "size", "shingles"])
+                    ["print", "size", "shingles"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     sets = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place")).mapInArrow(
-        read, f"doc_id {kind}, size long, shingles array<long>")
-    return materialize(sets.join(candidates, "doc_id").select("print", "size", "shingles").dropDuplicates(["print"]))
+        read, "print long, size long, shingles array<long>")
+    return materialize(sets.join(candidates.select("print"), "print").dropDuplicates(["print"]))
 
 
 def _shared(size: Column, percent: int) -> Column:

@@ -139,6 +139,14 @@ def test_sets_with_a_common_template_are_not_paired(spark):
     assert lists.where(jaccard._may_be_centre(85)).isEmpty()
 
 
+def test_document_groups_where_ids_repeat_or_are_null(spark):
+    one, two = ([f"{c}{i}" for i in range(100)] for c in "ab")
+    rows = [(1, one), (2, one[1:]), (2, two), (None, two[1:])]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in rows], "doc_id long, text string")
+    found = [(r.doc_id, r.n_shingles, r.component_id) for r in jaccard.link_documents(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, 97, 1), (2, 96, 1), (2, 97, 2), (None, 96, 2)], key=str)
+
+
 def test_document_groups_of_an_empty_table(spark):
     assert jaccard.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
