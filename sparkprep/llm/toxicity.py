@@ -99,16 +99,30 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     })
 
 
+def _leading(rows: DataFrame, most: int) -> DataFrame:
+    """Those of ``rows`` (label, order) that may be among the ``most`` of their label with the smallest ``order``.
+
+    Counts of hashes by their first 12 bits tell where to cut, so few more than ``most`` rows of a label are left to rank.
+    """
+    first = F.shiftright("order", 52)
+    counts = rows.groupBy("label", first.alias("first")).agg(F.count("*").alias("n")).collect()
+    kept, seen = F.lit(False), {}
+    for r in sorted(counts):
+        if seen.get(r.label, 0) < most <= seen.get(r.label, 0) + r.n:
+            kept |= (F.col("label") == r.label) & (first <= r["first"])
+        seen[r.label] = seen.get(r.label, 0) + r.n
+    return rows.where(kept | F.col("label").isin([label for label, n in seen.items() if n < most]))
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Weights:
     """Train on the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) marks with 0 or 1.
 
     At most ``max_examples`` rows of each label are used.  Null labels are skipped, and null texts are examples without
     words.  Without any examples every text scores one half.
     """
+    labelled = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label in (0, 1)")
     sample = (
-        labels.select("doc_id", F.col("label").cast("int").alias("label"))
-        .where("label in (0, 1)")
-        .withColumn("order", F.xxhash64("doc_id"))
+        _leading(labelled.withColumn("order", F.xxhash64("doc_id")), max_examples)
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("order")))
         .where(F.col("rank") <= max_examples)
         .drop("rank")

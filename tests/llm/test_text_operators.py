@@ -84,6 +84,16 @@ def test_toxicity_learns_marked_words_and_pairs(spark):
     assert len(model.bucket) < 2000
 
 
+def test_few_rows_are_ranked_to_choose_examples(spark):
+    rows = spark.range(50_000).select((F.col("id") % 50 == 0).cast("int").alias("label"), F.xxhash64("id").alias("order"))
+    for most in (100, 2000):
+        left = toxicity._leading(rows, most).collect()
+        for label in (0, 1):
+            every = sorted(r.order for r in rows.where(F.col("label") == label).collect())
+            found = sorted(r.order for r in left if r.label == label)
+            assert found[:most] == every[:most] and len(found) < most + 50
+
+
 def test_languages_on_held_out_documents(spark, sf001):
     found = language.document_languages(spark, sf001).join(
         spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out").collect()
