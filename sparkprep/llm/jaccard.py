@@ -41,9 +41,10 @@ SCREEN = 2
 #: Rows that the inverted lists take per element of a set, for the choice of the boundary.
 LIST_COST = 4
 #: Text that is held as shingles at a time.
-BLOCK_BYTES = 1 << 20
-#: Bits of the filter that tells which documents to read again; it lets a few others pass, which costs time alone.
-FILTER_BITS = 1 << 24
+BLOCK_BYTES = 1 << 18
+#: Bits for each candidate, and for all together at most, of the filter that tells which documents to read again.  It lets a
+#: few others pass, more so beyond some ten million candidates, which costs time alone.
+CANDIDATE_BITS, FILTER_BITS = 16, 1 << 27
 
 
 def least_shared(size: int, percent: int) -> int:
@@ -101,8 +102,8 @@ def _prints(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Record
     for batch in blocks(batches, size=BLOCK_BYTES):
         hashed, offsets = shingle_sets(batch.column("text"), width)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(np.diff(offsets), pa.int64()), pa.array(set_prints(hashed, offsets))],
-            ["doc_id", "n_shingles", "print"])
+            [batch.column("doc_id"), batch.column("mark"), pa.array(np.diff(offsets), pa.int64()),
+             pa.array(set_prints(hashed, offsets))], ["doc_id", "mark", "n_shingles", "print"])
 
 
 def _sampled(hashed: np.ndarray, offsets: np.ndarray, above: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,14 +161,15 @@ def light_links(docs: DataFrame, light: int, width: int, percent: int) -> DataFr
     )
 
 
-def _bits(ids: DataFrame, column: str) -> np.ndarray:
-    """A filter of ``FILTER_BITS`` bits with the values of ``column``; it comes to the driver as 64-bit words."""
-    place = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+def _filter(ids: DataFrame, column: str) -> tuple[int, np.ndarray]:
+    """Size in bits, and bytes, of a filter with the values of ``column``; it comes to the driver as 64-bit words."""
+    size = min(FILTER_BITS, 64 << (CANDIDATE_BITS * ids.count() // 64).bit_length())
+    place = F.pmod(F.xxhash64(column), F.lit(size))
     rows = ids.select(F.floor(place / 64).cast("int").alias("word"), (place % 64).cast("int").alias("bit")).groupBy(
         "word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
+    words = np.zeros(size // 64, np.int64)
     words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return np.unpackbits(words.view(np.uint8), bitorder="little")
+    return size, words.view(np.uint8)
 
 
 def heavy_sets(docs: DataFrame, prints: DataFrame, light: int, width: int, percent: int) -> DataFrame:
@@ -188,12 +190,13 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int, width: int, perce
         .where(F.coalesce("alone", F.lit(0)) <= _sample(size, percent) - _least_in_sample(size, percent))
     )
     candidates = materialize(candidates.select("doc_id", "print"))
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(_bits(candidates, "doc_id")))
+    size, wanted = _filter(candidates, "doc_id")
+    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.unpackbits(wanted.value)
         for batch in batches:
-            chosen = batch.filter(pa.array(bits[batch.column("place").to_numpy()] == 1))
+            place = batch.column("place").to_numpy()
+            chosen = batch.filter(pa.array(wanted.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1))
             for part in blocks(iter([chosen]), size=BLOCK_BYTES):
                 hashed, offsets = shingle_sets(part.column("text"), width)
                 yield pa.RecordBatch.from_arrays(
@@ -201,7 +204,7 @@ def heavy_sets(docs: DataFrame, prints: DataFrame, light: int, width: int, perce
                      pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashed.view(np.int64)))],
                     ["print", "size", "shingles"])
 
-    sets = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)).alias("place")).mapInArrow(
+    sets = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(size)).alias("place")).mapInArrow(
         read, "print long, size long, shingles array<long>")
     return materialize(sets.join(candidates.select("print"), "print").dropDuplicates(["print"]))
 
@@ -268,7 +271,7 @@ def heavy_links(sets: DataFrame, percent: int) -> DataFrame:
     heads = lists.where("rank = 1").select("shingle", F.col("print").alias("u"), F.col("size").alias("u_size"),
                                            F.col("before").alias("u_before"))
     often = (
-        lists.where("rank > 1").join(heads, "shingle").where(_may_link(percent))
+        lists.where("rank > 1").join(heads, "shingle").where(_may_link(percent, F.col("u_size"), F.col("u_before")))
         .groupBy("print", "u").agg(F.count("*").alias("n"))
         .groupBy("print").agg(F.max_by("u", F.struct("n", "u")).alias("u"))
     )
@@ -283,12 +286,16 @@ def heavy_links(sets: DataFrame, percent: int) -> DataFrame:
                            .select("shingle", "print", "size", "before", "rank", "component"))
         if left.isEmpty():
             return links
-        centres = left.where((F.col("rank") > done) & (F.col("rank") <= upto)).where(_may_be_centre(percent)).select(
-            "shingle", F.col("print").alias("u"), F.col("size").alias("u_size"), F.col("before").alias("u_before"),
-            F.col("rank").alias("u_rank"), F.col("component").alias("u_component"))
-        pairs = left.join(centres, "shingle").where(
-            (F.col("rank") > F.col("u_rank")) & (F.col("component") != F.col("u_component"))
-        ).where(_may_link(percent))
+        # Every list has one row of centres, and a set's partners from all its lists are made distinct before they are paired.
+        centre = F.struct(F.col("print").alias("u"), F.col("size").alias("u_size"), F.col("before").alias("u_before"),
+                          F.col("rank").alias("u_rank"), F.col("component").alias("u_component"))
+        centres = left.where((F.col("rank") > done) & (F.col("rank") <= upto)).where(_may_be_centre(percent)).groupBy(
+            "shingle").agg(F.collect_list(centre).alias("centres"))
+        partners = F.filter("centres", lambda c: (F.col("rank") > c.u_rank) & (F.col("component") != c.u_component)
+                            & _may_link(percent, c.u_size, c.u_before))
+        pairs = left.join(centres, "shingle").select("print", F.transform(partners, lambda c: c.u).alias("partners")).where(
+            F.size("partners") > 0).groupBy("print").agg(F.flatten(F.collect_set("partners")).alias("partners")).select(
+            F.explode(F.array_distinct("partners")).alias("u"), "print")
         links = materialize(links.unionByName(compare(pairs.select("u", F.col("print").alias("v")), sets, percent)))
         done, upto = upto, 16 * upto
 
@@ -306,13 +313,13 @@ def _labels(links: DataFrame) -> DataFrame:
     )
 
 
-def _may_link(percent: int) -> Column:
-    """Whether two sets that meet in a list can link, if no rarer element is common to them.
+def _may_link(percent: int, u_size: Column, u_before: Column) -> Column:
+    """Whether a set can link with another one that it meets in a list, if no rarer element is common to them.
 
     Linked sets pass in the list of their rarest common element: neither has more elements before it than it can lack.
     """
-    needed = F.ceil(percent * (F.col("size") + F.col("u_size")) / (100 + percent))
-    return (F.col("before") + needed <= F.col("size")) & (F.col("u_before") + needed <= F.col("u_size"))
+    needed = F.ceil(percent * (F.col("size") + u_size) / (100 + percent))
+    return (F.col("before") + needed <= F.col("size")) & (u_before + needed <= u_size)
 
 
 def _may_be_centre(percent: int) -> Column:
@@ -323,43 +330,63 @@ def _may_be_centre(percent: int) -> Column:
     return F.col("before") + F.ceil(2 * percent * F.col("size") / (100 + percent)) <= F.col("size")
 
 
-def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
+def _group(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(doc_id, mark, n_shingles, component_id, first) for every row of ``docs``.
 
-    Documents link when they have ``percent`` of their shingles of ``width`` words in common.
-    Words are lower-cased (A-Z); a text of fewer than ``width`` words is one shingle.  A null text or one without words
-    has none and links with nothing.  ``component_id`` is the smallest id that links lead to, the document's own
-    included.  Repeated rows each get a row; other columns are not read.
+    ``mark`` is a hash of the text, as ids may repeat; ``first`` is the smallest pair of both in the group, or null for a
+    document without words.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", _mark())
     kind = docs.schema["doc_id"].dataType.simpleString()
     light = light_boundary(percent)
-    prints = materialize(docs.mapInArrow(lambda it: _prints(it, width), f"doc_id {kind}, n_shingles long, print long"))
+    prints = materialize(
+        docs.mapInArrow(lambda it: _prints(it, width), f"doc_id {kind}, mark long, n_shingles long, print long"))
     sets = heavy_sets(docs, prints, light, width, percent)
     links = light_links(docs, light, width, percent).unionByName(heavy_links(sets, percent))
     groups = connected_components(links).withColumnRenamed("vertex", "print")
-    classes = prints.where("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("least"))
+    classes = prints.where("n_shingles > 0").groupBy("print").agg(
+        F.min("doc_id").alias("least"), F.min(F.struct("doc_id", "mark")).alias("first"))
     classes = classes.join(groups, "print", "left").withColumn("component", F.coalesce("component", "print"))
-    least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = classes.join(least, "component").select("print", "component_id")
+    least = classes.groupBy("component").agg(F.min("least").alias("component_id"), F.min("first").alias("first"))
+    found = classes.drop("first").join(least, "component").select("print", "component_id", "first")
     return prints.join(found, "print", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "mark", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "first")
+
+
+def _mark() -> Column:
+    return F.xxhash64("text").alias("mark")
+
+
+def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs`` (doc_id, text).
+
+    Documents link when they have ``percent`` of their shingles of ``width`` words in common.
+    Words are lower-cased (A-Z); a text of fewer than ``width`` words is one shingle.  A null text or one without words
+    has none and links with nothing.  ``component_id`` is the smallest id that links lead to, the document's own
+    included.  Repeated rows each get a row; other columns are not read.
+    """
+    return _group(docs, width, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_first(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest id of each group that ``link_documents`` finds, with all columns of ``docs`` unchanged.
+    """The document with the smallest id (null first) of each group of linked ones, with all columns of ``docs`` unchanged.
 
-    Of rows that share an id, one stays.  Documents without words link with nothing and stay.
+    Rows that share an id are different documents if their texts differ; if not, one of them stays.  Documents without words
+    link with nothing and stay.
     """
-    groups = link_documents(docs, width, percent)
-    dropped = materialize(groups.where("component_id != doc_id").select("doc_id").distinct())
-    repeated = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    repeated = materialize(repeated)
+    groups = materialize(_group(docs, width, percent).select("doc_id", "mark", "first"))
+    dropped = groups.where(F.col("first") != F.struct("doc_id", "mark")).select("doc_id", "mark").distinct()
+    repeated = materialize(groups.groupBy("doc_id", "mark").agg(F.count("*").alias("n")).where("n > 1").select("doc_id", "mark"))
+
+    def match(rows: DataFrame, how: str) -> tuple[DataFrame, Column, str]:
+        other = rows.select(F.col("doc_id").alias("_id"), F.col("mark").alias("_mark"))
+        return other, F.col("doc_id").eqNullSafe(F.col("_id")) & (_mark() == F.col("_mark")), how
+
+    kept = docs.join(*match(dropped, "left_anti"))
     if repeated.isEmpty():
-        return kept.select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+        return kept
+    once = kept.join(*match(repeated, "left_semi")).withColumn("_mark", _mark()).dropDuplicates(["doc_id", "_mark"])
+    return kept.join(*match(repeated, "left_anti")).unionByName(once.drop("_mark"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from sparkprep.llm.words import blocks, distinct, mix, run_hashes
 SPACE_MARK = "▁"
 NO_PAIR = np.iinfo(np.int32).max
 _SLOT_BITS = 19
+#: Text that is held as symbols at a time.
+BLOCK_BYTES = 1 << 19
 
 
 class Vocabulary:
@@ -241,7 +243,7 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(model_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=BLOCK_BYTES):
             ids, bounds = encode(batch.column("text").to_pylist(), shared.value)
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "ids"])
@@ -257,7 +259,7 @@ def encode_digests(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = shared.value
         names = [b"%d" % i for i in range(len(vocabulary.content))]
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=BLOCK_BYTES):
             flat, bounds = encode(batch.column("text").to_pylist(), vocabulary)
             of_ids, of_text = [], []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):

@@ -147,6 +147,36 @@ def test_document_groups_where_ids_repeat_or_are_null(spark):
     assert sorted(found, key=str) == sorted([(1, 97, 1), (2, 96, 1), (2, 97, 2), (None, 96, 2)], key=str)
 
 
+def test_one_document_of_each_group_stays_where_ids_repeat(spark):
+    one, two = ([f"{c}{i}" for i in range(100)] for c in "ab")
+    rows = [(1, one), (2, one[1:]), (2, two), (3, two[1:]), (2, two), (4, []), (4, []), (None, ["alone"])]
+    docs = spark.createDataFrame([(i, " ".join(text), k) for k, (i, text) in enumerate(rows)], "doc_id long, text string, mark int")
+    found = sorted((r.doc_id, r.text) for r in jaccard.keep_first(docs).where("doc_id is not null").collect())
+    assert found == [(1, " ".join(one)), (2, " ".join(two)), (4, "")]
+    assert jaccard.keep_first(docs).columns == docs.columns and jaccard.keep_first(docs).count() == 4
+
+
+def test_comparisons_of_linked_variants_grow_with_their_number(spark, monkeypatch):
+    # Copies of one text with a few words changed meet in many lists.
+    def compared(n):
+        random.seed(1)
+        rows = [(k, [f"x{random.randint(0, 40)}" if random.random() < 0.008 else f"w{i}" for i in range(300)]) for k in range(n)]
+        pairs = []
+        compare = jaccard.compare
+
+        def count(some, *rest):
+            pairs.append((some.count(), some.distinct().count()))
+            return compare(some, *rest)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(jaccard, "compare", count)
+            jaccard.link_documents(spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")).count()
+        assert all(a == b for a, b in pairs)
+        return sum(a for a, _ in pairs)
+
+    assert compared(400) < 6 * compared(100)
+
+
 def test_document_groups_of_an_empty_table(spark):
     assert jaccard.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
