@@ -57,3 +57,9 @@ def utc_date(col) -> Column:
 def utc_midnight(col) -> Column:
     """A date as the instant of its UTC midnight (so daily windows align with calendar days in any zone)."""
     return F.timestamp_seconds(F.unix_date(as_column(col)).cast("bigint") * 86400)
+
+
+def wall_micros(col) -> Column:
+    """Microseconds from 1970-01-01 to a timestamp without time zone, whatever the session time zone is."""
+    since = as_column(col) - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("bigint")

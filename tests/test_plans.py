@@ -9,11 +9,11 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sparkprep.plans import cards, catalogue, prizes, publishing, questions, recipes, reviews
+from sparkprep.plans import cards, catalogue, events, orders, prizes, publishing, questions, recipes, reviews
 from sparkprep.sources.parquet import read_table
 from tests.oracle import assert_matches_sql
 
-MODULES = [catalogue, reviews, prizes, questions, recipes, cards, publishing]
+MODULES = [catalogue, reviews, prizes, questions, recipes, cards, publishing, events, orders]
 CASES = [
     (mod, name[: -len("_SQL")].lower())
     for mod in MODULES
