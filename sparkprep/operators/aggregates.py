@@ -77,3 +77,16 @@ def dedup(df: DataFrame, keys, order_by=None) -> DataFrame:
         return df.dropDuplicates(list(keys))
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def copy_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows whose number of copies differs between two tables with the same columns, with ``copies_before`` and
+    ``copies_after``.
+
+    Nulls equal each other, in nested values too.  Copies are counted per partition first, so rows that repeat often are no
+    burden.
+    """
+    marked = before.withColumn("_side", F.lit(0)).unionByName(after.withColumn("_side", F.lit(1)))
+    counts = marked.groupBy(*before.columns).agg(
+        F.count_if(F.col("_side") == 0).alias("copies_before"), F.count_if(F.col("_side") == 1).alias("copies_after"))
+    return counts.where("copies_before != copies_after")

@@ -14,11 +14,14 @@ from sparkprep.functions.dates import parse_short_date
 from sparkprep.functions.values import decimal_value
 from sparkprep.plans.cards import first_received
 from sparkprep.sources.managed import (
+    add_to_partitions,
     load_table,
+    read_partitions,
     read_table_path,
     replace_table,
     save_table,
     table_location,
+    write_partitions,
 )
 from sparkprep.sources.parquet import read_table
 from sparkprep.sources.storage import materialize
@@ -106,3 +109,23 @@ def card_ledger_publish(spark: SparkSession, data_dir: str, namespace: str = "ca
     save_table(typed.where("reason is not null").select("Transaction_ID", "reason", "received_at"), rejects,
                default_location(spark, rejects))
     return read_table_path(spark, table_location(spark, ledger))
+
+
+def txns_by_day(txns: DataFrame) -> DataFrame:
+    """Each transaction once, as first received, with its ``txn_date``; unreadable dates are null."""
+    return first_received(txns).withColumn("txn_date", parse_short_date("Transaction_Date"))
+
+
+def create_txn_days(txns: DataFrame, location: str) -> None:
+    """Store transactions by day."""
+    write_partitions(txns_by_day(txns), location, "txn_date")
+
+
+def refresh_txn_days(delivery: DataFrame, location: str) -> DataFrame:
+    """Add a late delivery to the transactions stored by day and return the table read back.
+
+    Transactions that are stored already stay as they are, and so do the files of days that gain none.
+    """
+    rows = txns_by_day(delivery)
+    add_to_partitions(rows, location, "Transaction_ID", "txn_date")
+    return read_partitions(delivery.sparkSession, location, rows.schema)

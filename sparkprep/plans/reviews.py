@@ -384,7 +384,8 @@ def product_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _reviews(spark, data_dir)
     keys = ["UserId", "Time", "Text"]
     copies = r.filter(F.col("UserId").isNotNull() & F.col("Time").isNotNull() & F.col("Text").isNotNull())
-    members = copies.select(*keys, "ProductId").distinct()
+    # A digest stands for the text, which would otherwise be shuffled again and again.
+    members = copies.select("UserId", "Time", F.sha2("Text", 256).alias("Text"), "ProductId").distinct()
     # Nearly all reviews belong to one product; only the texts of copied ones go on.
     roots = members.groupBy(*keys).agg(F.min("ProductId").alias("root"), F.max("ProductId").alias("_last")).where(
         "root != _last").drop("_last")
@@ -491,3 +492,24 @@ x AS (SELECT ProductId, word, count,
 SELECT ProductId, word, count, weight, CAST(rank AS INTEGER) AS rank
 FROM (SELECT *, row_number() OVER (PARTITION BY ProductId ORDER BY weight DESC, word) AS rank FROM x) WHERE rank <= 10
 """
+
+
+def review_heavy_words(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
+    """Per product, the words that at least ``share`` of its reviews use, with their exact share.
+
+    A word counts once per review, and copies of a review (same Id) are one.
+    """
+    reviews = _reviews(spark, data_dir).select("Id", "ProductId", "Text").distinct()
+    total = reviews.groupBy("ProductId").agg(F.count(F.lit(1)).alias("_reviews"))
+    words = with_tokens(reviews).select("ProductId", F.explode(F.array_distinct("filtered_words")).alias("word"))
+    counts = words.groupBy("ProductId", "word").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.join(total, "ProductId").select("ProductId", "word", (F.col("_n") / F.col("_reviews")).alias("share")).where(
+        F.col("share") >= share)
+
+
+REVIEW_HEAVY_WORDS_SQL = f"""
+WITH r AS (SELECT DISTINCT Id, ProductId, Text FROM reviews), t AS (SELECT ProductId, count(*) AS n FROM r GROUP BY ProductId),
+w AS (SELECT ProductId, unnest(list_distinct({_FILTERED_SQL})) AS word FROM r)
+SELECT ProductId, word, count(*) / any_value(n) AS share FROM w JOIN t USING (ProductId)
+GROUP BY ProductId, word HAVING count(*) / any_value(n) >= 0.1
+"""

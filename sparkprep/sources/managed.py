@@ -148,3 +148,34 @@ def upsert_table(df: DataFrame, name: str, key: str, fmt: str = "parquet") -> No
     delivered = df.select(*current.columns).dropDuplicates([key])
     kept = current.join(delivered.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key")), "left_anti")
     save_table(kept.unionByName(delivered), name, location, fmt)
+
+
+def write_partitions(df: DataFrame, location: str, partition: str) -> None:
+    """Write ``df`` as Parquet with a folder for each value of ``partition`` (null included).
+
+    Of a table that is there already, only the partitions that ``df`` has rows for are replaced.
+    """
+    # Rows of one value meet in few files, and large values are still split among tasks.
+    df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        partition).parquet(location)
+
+
+def read_partitions(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The table that ``write_partitions`` wrote, with its columns and types as in ``schema``."""
+    return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+
+
+def add_to_partitions(df: DataFrame, location: str, key: str, partition: str) -> None:
+    """Add those rows of ``df`` whose ``key`` the table doesn't hold yet, rewriting only the partitions that gain rows.
+
+    ``df`` has one row for each key.  Adding the same rows again changes no file.  What is rewritten lies in the checkpoint
+    folder first, as its partitions are read before they are replaced.
+    """
+    stored = read_partitions(df.sparkSession, location, df.schema)
+    known = stored.select(F.col(key).alias("_key"))
+    new = materialize(df.join(known, F.col(key).eqNullSafe(F.col("_key")), "left_anti"))
+    if new.isEmpty():
+        return
+    gaining = new.select(F.col(partition).alias("_part")).distinct()
+    kept = stored.join(gaining, F.col(partition).eqNullSafe(F.col("_part")), "left_semi")
+    write_partitions(materialize(kept.unionByName(new)), location, partition)

@@ -1,4 +1,4 @@
-"""Streaming jobs: deduplicating sink, running fraud counts, running word counts, feed ingest, daily windows."""
+"""Streaming jobs: deduplicating sink, running fraud counts, running word counts, feed ingest, daily windows, followed views."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from sparkprep.functions.dates import parse_short_date, utc_date, utc_midnight
+from sparkprep.functions.dates import parse_short_date, utc_date, utc_midnight, wall_micros
 from sparkprep.functions.values import decimal_value
 from sparkprep.plans.reviews import with_tokens
 
@@ -274,3 +274,40 @@ def start_daily_windows(
 def daily_totals(spark: SparkSession, output: str) -> DataFrame:
     """The totals per day so far: the sum of every batch's increments."""
     return read_batches(spark, output).groupBy("txn_date").agg(F.sum("txns").alias("txns"), F.sum("total").alias("total"))
+
+
+def start_view_clicks(
+    spark: SparkSession,
+    views: str,
+    clicks: str,
+    schema: T.StructType,
+    target: str,
+    checkpoint: str,
+    within: str = "10 minutes",
+    lateness: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Join a stream of views with one of clicks: each view with the same user's later clicks ``within`` a time.
+
+    Both folders hold events (event_id, user_id, ts).  Rows may arrive up to ``lateness`` after later ones of their own stream.
+    The watermark follows the stream that is behind, so neither loses rows when the other runs ahead; views and clicks too old
+    to match what can still come leave the state.  Each batch's pairs go to ``target/batch_id=<n>`` with overwrite.
+    """
+    def side(path: str, name: str) -> DataFrame:
+        events = read_file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+        return events.select(
+            F.col("user_id").alias(f"{name}_user"), F.col("event_id").alias(f"{name}_id"),
+            F.timestamp_micros(wall_micros("ts")).alias(f"{name}_at"),
+        ).where(F.col(f"{name}_user").isNotNull() & F.col(f"{name}_at").isNotNull()).withWatermark(f"{name}_at", lateness)
+
+    pairs = side(views, "view").join(side(clicks, "click"), F.expr(
+        f"view_user = click_user AND click_at > view_at AND click_at <= view_at + INTERVAL {within}"))
+    seconds = (F.unix_micros("click_at") - F.unix_micros("view_at")) / 1_000_000
+    found = pairs.select(F.col("view_user").alias("user_id"), "view_id", "click_id", seconds.alias("seconds"))
+    writer = (
+        found.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}"))
+    )
+    return _trigger(writer, available_now).start()

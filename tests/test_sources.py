@@ -151,3 +151,29 @@ def test_save_table_from_a_fresh_session_merges_with_files_left_behind(spark, sc
     back = spark.read.parquet(loc)
     assert back.columns == ["name", "age", "legacy"]
     assert [tuple(r) for r in back.collect()] == [("b", "2", None)]
+
+
+def test_late_rows_rewrite_only_their_partitions(spark, scratch_dir):
+    import glob
+    import os
+
+    from sparkprep.sources.managed import add_to_partitions, read_partitions, write_partitions
+
+    def frame(*rows):
+        return spark.createDataFrame(rows, "id long, value string, day string").selectExpr("id", "value", "CAST(day AS DATE) AS day")
+
+    def files():
+        return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{table}/*/*.parquet")}
+
+    table = os.path.join(scratch_dir, "days")
+    write_partitions(frame((1, "a", "2020-01-01"), (2, "b", "2020-01-02"), (3, "c", None)), table, "day")
+    first = files()
+    late = frame((1, "changed", "2020-01-02"), (4, "d", "2020-01-02"), (5, "e", None), (6, "f", "2020-01-03"))
+    add_to_partitions(late, table, "id", "day")
+    second = files()
+    assert {p for p in first if "2020-01-01" in p} == {p for p in second if "2020-01-01" in p and first.get(p) == second[p]}
+    add_to_partitions(late, table, "id", "day")
+    assert files() == second
+    found = [(r.id, r.value, str(r.day)) for r in read_partitions(spark, table, late.schema).orderBy("id").collect()]
+    assert found == [(1, "a", "2020-01-01"), (2, "b", "2020-01-02"), (3, "c", "None"), (4, "d", "2020-01-02"), (5, "e", "None"),
+                     (6, "f", "2020-01-03")]
