@@ -28,7 +28,7 @@ TAG = re.compile(
     r"|<[/!?a-zA-Z][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+HINTS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 WORDS = re.compile(r"[a-z]+")
 _SPACES = re.compile(r"\s+")
 
@@ -44,12 +44,22 @@ BLOCKS = frozenset("address article aside blockquote details dialog div dl field
 #: Elements that mark the main text, and those that never belong to it.
 MAIN = frozenset(("article", "main"))
 ASIDE = frozenset("nav footer aside button select dialog menu head".split())
-#: Words in a class, id or role of menus, notices, adverts and reader comments, but also of elements around a whole page.
+#: Elements that have a kind of their own; all others, such as custom ones, share one.
+KNOWN = INLINE | VOID | SIBLINGS | BLOCKS | MAIN | ASIDE | frozenset(
+    "body html caption tbody thead tfoot colgroup picture video audio object label legend optgroup summary center".split())
+#: Words that name menus, notices, adverts and reader comments in a class, id or role.
 ASIDE_HINTS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related search "
     "share sharing sidebar social sponsor sponsored subscribe".split()
 )
+#: Words that may stand beside those in one name.  With any other word the name is about something else: "comment-list" holds
+#: comments, "social-policy" does not hold links to share.
+PLACES = frozenset("area bar block body box button buttons container content form group icons inner item items link links list "
+                   "message overlay panel post posts section signup site slot thread top unit widget wrap wrapper".split())
+#: Elements of a text that have ids for links to them, and the only ids that count there.
+ANCHORED = frozenset("section p h1 h2 h3 h4 h5 h6".split())
+ANCHOR_HINTS = frozenset("ad ads advert adverts advertisement comment comments".split())
 #: Factor on the score of text in forms and in elements with such words, when it is held against the text around them.
 LOWERED = 0.1
 #: Weights for kinds that no labelled page shows.
@@ -93,6 +103,17 @@ class Part:
         return found
 
 
+def is_beside(name: str, attributes: str) -> bool:
+    """Whether a class, id or role says that an element is a menu, notice, advert or holds comments."""
+    for attribute, value in HINTS.findall(attributes):
+        for one in value.strip("\"'").lower().split():
+            words = set(WORDS.findall(one))
+            hints = words & (ANCHOR_HINTS if attribute.lower() == "id" and name in ANCHORED else ASIDE_HINTS)
+            if hints and words <= hints | ASIDE_HINTS | PLACES:
+                return True
+    return False
+
+
 def parse(page: str) -> list[Part]:
     """All parts of a page, inner ones before those around them; the last one is the page.
 
@@ -146,15 +167,13 @@ def parse(page: str) -> list[Part]:
             path[-1].marks += opening
             add(Token("", 0, "\n", main > 0))
         else:
-            hints = () if closing or name in ("html", "body") else {
-                w for h in HINTS.findall(match[3] or "") for w in WORDS.findall(h.lower())}
             certain = name in ASIDE or name == "header" and not main
-            if opening and (certain or name == "form" or not ASIDE_HINTS.isdisjoint(hints)):
+            if opening and name not in ("html", "body") and (certain or name == "form" or is_beside(name, match[3] or "")):
                 part = Part(main > 0, certain)
                 path.append(part)
             if name not in INLINE:
-                block = "body" if closing else name
-            add(Token(f"tag {name}", 1, " " if name == "br" else "" if name in INLINE else "\n", main > 0))
+                block = "body" if closing else name if name in KNOWN else "other"
+            add(Token(f"tag {name if name in KNOWN else 'other'}", 1, " " if name == "br" else "" if name in INLINE else "\n", main > 0))
         if opening:
             where[name].append(len(opened))
             if name not in INLINE:
@@ -233,16 +252,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     })
 
 
-def fit(pages: DataFrame, max_kinds: int = 2000) -> dict[str, float]:
+def fit(pages: DataFrame) -> dict[str, float]:
     """Weights from all ``pages`` (html) that mark their main text with an ``article`` or ``main`` element.
 
-    Kinds are element names; the ``max_kinds`` most frequent ones get weights, others keep the defaults, as all do when
-    no page marks its text.
+    Kinds are the names of ``KNOWN`` elements, and one for all others.  They keep the defaults when no page marks its text.
     """
     counts = (
         pages.select("html").mapInArrow(_count, "kind string, inside long, outside long")
         .groupBy("kind").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-        .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(max_kinds).collect()
+        .collect()
     )
     return learn({r.kind: (r.inside, r.outside) for r in counts})
 

@@ -120,7 +120,8 @@ def test_page_text_is_the_article_with_and_without_its_mark(spark):
 @pytest.mark.parametrize("start, end", [
     ('<div class="content with-sidebar">', "</div>"), ('<div class="post-with-comments"><div>', "</div></div>"),
     ('<form action="/">', "</form>"), ('<form><div class="has-sidebar">', "</div></form>"), ("<aside>", ""),
-    ('<div><aside class="ad">Buy</div>', ""), ('<p class="ad">Buy', ""),
+    ('<div><aside class="ad">Buy</div>', ""), ('<p class="ad">Buy', ""), ('<div class="comment-list">Nice</div>', ""),
+    ('<section id="comments"><p>First!</p></section>', ""), ('<div class="newsletter-signup">Join</div>', ""),
 ])
 def test_page_text_inside_wrappers_and_after_unclosed_elements(start, end):
     last = "A last paragraph of some more words."
@@ -135,6 +136,29 @@ def test_page_text_inside_wrappers_and_after_unclosed_elements(start, end):
     assert extraction.extract(template % (start, end), weights) == MAIN_TEXT.replace("End.", last)
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<div class="related-work"><p>', "</p></div>"), ('<section id="search"><p>', "</p></section>"),
+    ('<p class="social-policy">', "</p>"), ('<p id="share-of-votes">', "</p>"), ("<x-note><p>", "</p></x-note>"),
+])
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_paragraphs_stay_whatever_their_names_mention(outer, start, end):
+    weights = {"word p": 1.0, "word body": -1.0, "tag p": 0.5, "tag div": -1.0, "tag section": -1.0}
+    page = f"<body><{outer}><p>Some words go before it.</p>{start}Much is said on this here.{end}<p>Some words follow it.</p></{outer}></body>"
+    assert extraction.extract(page, weights) == "Some words go before it.\nMuch is said on this here.\nSome words follow it."
+
+
+def test_best_run_equals_that_of_all_runs():
+    random.seed(6)
+    for _ in range(300):
+        kinds = random.choices(["word a", "tag b", "word c"], k=random.randint(0, 12))
+        found = [extraction.Token(k, random.randint(0, 3), "", False) for k in kinds]
+        weights = {"word a": 1.5, "tag b": -2.0, "word c": -0.5}
+        score = [t.words * weights[t.kind] for t in found]
+        best = max((sum(score[i:j]) for i in range(len(found)) for j in range(i, len(found) + 1)), default=0)
+        value, start, end = extraction.best_run(found, weights)
+        assert value == pytest.approx(max(best, 0)) == sum(score[start:end])
+
+
 def water_level(sizes, weights):
     """Targets by resharing the excess of capped sources until none is above its cap."""
     caps, target, free, open_ = [3 * s for s in sizes], [0.0] * len(sizes), float(sum(sizes)), set(range(len(sizes)))
