@@ -22,6 +22,8 @@ WEIGHTS = (5, 2, 1)
 #: No source counts for more than this many times its own size.
 MAX_EPOCHS = 3
 SLICE_ROWS = 10_000
+#: Up to so many sources, what is known about each is sent to all tasks, so that no task gets a whole source to join.
+SENT_SOURCES = 50_000
 
 
 def n_words(text: Column) -> Column:
@@ -81,7 +83,8 @@ def plan_mix(keyed: DataFrame) -> DataFrame:
         "epochs", F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     ).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
     sources = materialize(sources)
-    sliced = join_source(keyed, sources.select("source", "rest", "n")).withColumn("slice", key_slice())
+    send = few(sources)
+    sliced = join_source(keyed, sources.select("source", "rest", "n"), send=send).withColumn("slice", key_slice())
     order = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = sliced.groupBy("source", "slice", "rest").agg(F.sum("size").alias("words")).withColumn(
         "before", F.coalesce(F.sum("words").over(order), F.lit(0)))
@@ -89,17 +92,26 @@ def plan_mix(keyed: DataFrame) -> DataFrame:
     within = Window.partitionBy("source").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     upto = F.col("before") + F.sum("size").over(within)
     cut = (
-        join_source(sliced, last, "slice").withColumn("upto", upto)
+        join_source(sliced, last, "slice", send=send).withColumn("upto", upto)
         .where(F.col("upto") - F.col("size") / 2 <= F.col("rest"))
         .groupBy("source").agg(F.max(F.struct("key", "doc_id")).alias("cut"))
     )
     whole = last.select("source", F.col("slice").alias("last_slice"))
     plan = join_source(join_source(sources, whole, how="left"), cut, how="left")
-    return plan.select("source", "source_size", "target", "epochs", "n", "last_slice", "cut")
+    return materialize(plan.select("source", "source_size", "target", "epochs", "n", "last_slice", "cut"))
 
 
-def join_source(left: DataFrame, right: DataFrame, *also: str, how: str = "inner") -> DataFrame:
-    """Join on source, where null equals null, and on the columns ``also``; keeps the columns of ``left`` first."""
+def few(sources: DataFrame) -> bool:
+    """Whether a table of sources is small enough to be sent to all tasks."""
+    return sources.count() <= SENT_SOURCES
+
+
+def join_source(left: DataFrame, right: DataFrame, *also: str, how: str = "inner", send: bool = False) -> DataFrame:
+    """Join on source, where null equals null, and on the columns ``also``; keeps the columns of ``left`` first.
+
+    ``right`` has a row for each source at most.  With ``send`` all tasks get it; else Spark splits large sources as it joins.
+    """
+    right = F.broadcast(right) if send else right
     renamed = right.withColumnsRenamed({c: f"_{c}" for c in ("source", *also)})
     match = F.col("source").eqNullSafe(F.col("_source"))
     for c in also:
@@ -128,7 +140,8 @@ def mix_report(docs: DataFrame) -> DataFrame:
     share a key and stay or go together.  A document is taken ``MAX_EPOCHS`` times at most.
     """
     keyed = materialize(keyed_documents(docs.select("doc_id", "text", "source")).drop("text"))
-    return join_source(keyed, plan_mix(keyed)).select(
+    plan = plan_mix(keyed)
+    return join_source(keyed, plan, send=few(plan)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * copies()).alias("taken"))
 
 
@@ -137,7 +150,8 @@ def mix(docs: DataFrame) -> DataFrame:
     columns = [F.col(f"doc.{c}").alias(c) for c in docs.columns]
     keyed = materialize(keyed_documents(docs.select("doc_id", "text", "source")).drop("text"))
     whole = keyed_documents(docs.select("doc_id", "text", "source", F.struct("*").alias("doc")))
-    held = join_source(whole, plan_mix(keyed)).withColumn("copies", copies())
+    plan = plan_mix(keyed)
+    held = join_source(whole, plan, send=few(plan)).withColumn("copies", copies())
     return held.where("copies > 0").select(F.explode(F.sequence(F.lit(1), "copies")), *columns).drop("col")
 
 

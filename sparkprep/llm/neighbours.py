@@ -5,14 +5,15 @@ neighbours, and pruning keeps a near one only if no kept neighbour is much close
 directions.  A beam search in every shard answers a query, and the results are ranked together by exact scores.
 
 Largest inner product becomes smallest distance when each vector gets one more component that brings all to one length.
-Equal vectors are one node.
+This works where lengths are similar, so every shard holds vectors whose lengths differ by a factor of two at most.  Equal
+vectors are one node.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -143,6 +144,12 @@ def _build(table: pa.Table) -> pa.Table:
         "vector": table["vector"].cast(pa.list_(pa.float64())), "ids": table["ids"].cast(pa.list_(pa.int64())), "edges": lists})
 
 
+def _length_class() -> Column:
+    """Power of two below a vector's length."""
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    return F.floor(F.log2(F.greatest(F.least(square, F.lit(1e300)), F.lit(1e-300))) / 2).cast("int")
+
+
 def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """A table of nodes (dimension, shard, node, vector, ids, edges) over all usable ``vectors`` (vec_id, vector).
 
@@ -154,8 +161,13 @@ def build_index(vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS) -> Dat
         .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
         .select(F.size("vector").alias("dimension"), "vector", "ids", F.col("ids")[0].alias("first_id"))
     )
-    shards = -(-nodes.count() // shard_rows)
-    placed = nodes.withColumn("shard", F.pmod(F.xxhash64("first_id"), F.lit(max(1, shards))).cast("int"))
+    # A row for each class of lengths: the number of its first shard, and how many it has.
+    nodes = nodes.withColumn("length", _length_class())
+    classes = nodes.groupBy("length").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
+    earlier = Window.orderBy("length").rowsBetween(Window.unboundedPreceding, -1)
+    classes = classes.withColumn("first", F.coalesce(F.sum("shards").over(earlier), F.lit(0)))
+    placed = nodes.join(F.broadcast(classes), "length").withColumn(
+        "shard", (F.col("first") + F.pmod(F.xxhash64("first_id"), F.col("shards"))).cast("int")).select(*nodes.columns, "shard").drop("length")
     schema = "dimension int, shard int, node int, vector array<double>, ids array<long>, edges array<int>"
     return materialize(placed.groupBy("dimension", "shard").applyInArrow(_build, schema))
 

@@ -260,3 +260,18 @@ def test_neighbours_recall_and_exact_scores(spark):
     assert list(found[100]) == list(range(101, 111))
     nothing = table.limit(0)
     assert neighbours.search_index(neighbours.build_index(nothing, 5), nothing.select(F.col("vec_id").alias("query_id"), "vector"), 5).count() == 0
+
+
+@pytest.mark.parametrize("longer", [300, 10_000])
+def test_neighbours_where_one_vector_is_much_longer(spark, longer):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[1] *= longer
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, vector array<double>")
+    queries = frame.where("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
+    found = neighbours.search_index(neighbours.build_index(frame, 20), queries, 20).collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    true = {(20 * q, v) for q, best in enumerate(np.argsort(-scores, axis=1)[:, :20].tolist()) for v in best}
+    assert len({(r.query_id, r.vec_id) for r in found} & true) >= 0.95 * len(true)

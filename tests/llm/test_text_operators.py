@@ -186,6 +186,16 @@ def test_mix_meets_its_targets(spark):
     assert copies.sort_index().to_dict() == expected[expected > 0].sort_index().to_dict()
 
 
+def test_mix_takes_the_same_documents_from_many_slices(spark, monkeypatch):
+    rows = [(i, " ".join(["w"] * (i % 9 + 1)), "ab"[i % 7 == 0]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    whole = {tuple(r) for r in mixing.mix_report(docs).collect()}
+    monkeypatch.setattr(mixing, "SLICE_ROWS", 20)
+    assert {tuple(r) for r in mixing.mix_report(docs).collect()} == whole
+    monkeypatch.setattr(mixing, "SENT_SOURCES", 0)
+    assert {tuple(r) for r in mixing.mix_report(docs).collect()} == whole
+
+
 def test_toxicity_keeps_harmless_texts_when_the_label_is_rare(spark):
     # Made-up texts: "zonk" marks the rarer label, of which all examples are used but only some of the other.
     random.seed(9)
