@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkprep.plans import cards, catalogue, events, orders, prizes, publishing, questions, recipes, reviews
+from sparkprep.plans import cards, catalogue, events, fraud, orders, prizes, profiling, publishing, questions, recipes, reviews
 
-MODULES = (catalogue, reviews, prizes, questions, recipes, cards, publishing, events, orders)
+MODULES = (catalogue, reviews, prizes, questions, recipes, cards, fraud, publishing, profiling, events, orders)
 
 
 def jobs() -> dict:

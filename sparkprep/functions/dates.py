@@ -16,9 +16,12 @@ SHORT_DATE = "d-MMM-yy"
 def parse_date(col, fmt: str = LONG_DATE, strict: bool = False) -> Column:
     """Trim spaces and parse with ``fmt``; text that does not parse (abbreviated month, February 30) is null.
 
-    With ``strict`` a bad value raises instead, as ``to_date`` does under ANSI mode.
+    With ``strict`` a bad value raises instead, as ``to_date`` does under ANSI mode.  A padded day ('March 05, 2020') does
+    not parse as a long date.
     """
     c = F.trim(as_column(col))
+    if fmt == LONG_DATE:
+        c = F.regexp_replace(c, r" 0(?=[0-9],)", " -")  # Spark's own pattern would take the zero
     return F.to_date(c, fmt) if strict else F.try_to_date(c, fmt)
 
 

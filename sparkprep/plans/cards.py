@@ -19,6 +19,7 @@ from sparkprep.functions.json import json_fields, json_value
 from sparkprep.functions.values import decimal_value, integer_value
 from sparkprep.operators.aggregates import dedup, pivot_count
 from sparkprep.sources.parquet import read_table
+from sparkprep.sources.storage import materialize
 
 SEGMENTS = ("Diamond", "Gold", "Platinum")
 
@@ -449,3 +450,47 @@ FROM t a LEFT JOIN t b ON a.Credit_Card_ID IS NOT DISTINCT FROM b.Credit_Card_ID
      AND b.received_at >= a.received_at - INTERVAL 24 HOUR
 GROUP BY 1, 2, 3
 """
+
+
+def card_monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card and month: transactions, spend, the spend of the month before and the total so far.
+
+    A card has a row for every month from its first transaction to the last month of any card, quiet months included.
+    Transactions count once, as first received; those without a date or a value are left out.  Months are summed up before
+    a card's history is put in order, so a busy card is as short as any other.
+    """
+    txns = first_received(_t(spark, data_dir, "card_txns").select(
+        "Transaction_ID", "Credit_Card_ID", "received_at", "Transaction_Date", "Transaction_Value"))
+    dated = txns.select(
+        "Credit_Card_ID", F.trunc(parse_short_date("Transaction_Date"), "month").alias("month"),
+        decimal_value("Transaction_Value").alias("_value"),
+    ).where("month is not null and _value is not null")
+    months = materialize(dated.groupBy("Credit_Card_ID", "month").agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("_value").alias("spend")))
+    last = months.agg(F.max("month")).first()[0]
+    card = Window.partitionBy("Credit_Card_ID").orderBy("month")
+    # A month also stands for the quiet ones up to the next.
+    until = F.coalesce(F.add_months(F.lead("month").over(card), -1), F.lit(last).cast("date"))
+    filled = months.withColumn("_until", until).withColumn(
+        "_month", F.explode(F.sequence("month", "_until", F.expr("interval 1 month"))))
+    quiet = F.col("_month") != F.col("month")
+    return filled.select(
+        "Credit_Card_ID", F.col("_month").alias("month"), F.when(quiet, 0).otherwise(F.col("txns")).alias("txns"),
+        F.when(quiet, 0.0).otherwise(F.col("spend")).alias("spend"),
+    ).select("*", F.lag("spend").over(card).alias("previous_spend"), F.sum("spend").over(card).alias("total_spend"))
+
+
+CARD_MONTHLY_STATEMENTS_SQL = f"""
+WITH t AS (
+  SELECT Credit_Card_ID, date_trunc('month', {_SHORT_DATE_SQL})::DATE AS month, {_VALUE_SQL} AS v FROM ({_FIRST_RECEIVED_SQL})
+), m AS (SELECT * FROM t WHERE month IS NOT NULL AND v IS NOT NULL),
+g AS (
+  SELECT Credit_Card_ID, unnest(generate_series(min(month), (SELECT max(month) FROM m), INTERVAL 1 MONTH))::DATE AS month
+  FROM m GROUP BY Credit_Card_ID
+), s AS (
+  SELECT g.Credit_Card_ID, g.month, count(v) AS txns, coalesce(sum(v), 0) AS spend
+  FROM g LEFT JOIN m ON m.Credit_Card_ID IS NOT DISTINCT FROM g.Credit_Card_ID AND m.month = g.month GROUP BY 1, 2
+)
+SELECT *, lag(spend) OVER w AS previous_spend, sum(spend) OVER w AS total_spend
+FROM s WINDOW w AS (PARTITION BY Credit_Card_ID ORDER BY month)
+"""

@@ -14,6 +14,7 @@ from sparkprep.functions.dates import parse_date
 from sparkprep.functions.nested import join_parts, split_list
 from sparkprep.functions.values import integer_value, null_token
 from sparkprep.operators.aggregates import count_by, pivot_count, summarize
+from sparkprep.operators.fuzzy import within_two_edits
 from sparkprep.operators.relational import (
     preview,
     project,
@@ -360,3 +361,9 @@ SELECT director, count(DISTINCT show_id) AS titles,
        coalesce((SELECT count(DISTINCT c.c) FROM c WHERE c.director = d2.director AND c.c <> ''), 0) AS countries
 FROM d2 GROUP BY director
 """
+
+
+def director_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Director names that may be spellings of one name: all pairs at most two edits apart, in code points."""
+    names = _titles(spark, data_dir).select(F.explode(split_list("director")).alias("name"))
+    return within_two_edits(names.where("name != ''"), "name")

@@ -194,7 +194,8 @@ def export_review_vectors(
     Vectors are written as objects with type, size, indices and values.  The tokens are persisted for the
     two passes and released after the write.  Without ``out_path`` a fresh folder under the session's
     checkpoint folder is used.  ``num_files=1`` writes a single output file, produced by
-    one task; for large corpora choose a count that makes files of a few hundred megabytes.
+    one task; for large corpora choose a count that makes files of a few hundred megabytes.  The returned vectors are read
+    from these files, so they last as long as the files do.
     """
     out_path = out_path or scratch_path(spark, "review-vectors")
     reviews = _reviews(spark, data_dir)
@@ -207,8 +208,8 @@ def export_review_vectors(
         write_json(vectors, out_path, mode="overwrite", num_files=num_files)
     finally:
         tokens.unpersist()
-    out = vectors.select(*REVIEW_COLUMNS, "words", "filtered_words", vector_struct("features").alias("features"))
-    return ReviewVectorsExport(top, vocabulary, out, out_path)
+    written = vectors.select(*REVIEW_COLUMNS, "words", "filtered_words", vector_struct("features").alias("features")).schema
+    return ReviewVectorsExport(top, vocabulary, spark.read.schema(written).json(out_path), out_path)
 
 
 def review_vectors_export(

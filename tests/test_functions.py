@@ -41,9 +41,9 @@ def test_clean_text_and_tokens(spark):
 
 
 def test_parse_date_lenient_and_strict(spark):
-    rows = [(" March 5, 2020",), ("Mar 5, 2020",), ("February 30, 2020",), ("December 31, 2019 ",), (None,)]
+    rows = [(" March 5, 2020",), ("Mar 5, 2020",), ("February 30, 2020",), ("December 31, 2019 ",), ("March 05, 2020",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "d string").select(parse_date("d")).collect()]
-    assert got == [dt.date(2020, 3, 5), None, None, dt.date(2019, 12, 31), None]
+    assert got == [dt.date(2020, 3, 5), None, None, dt.date(2019, 12, 31), None, None]
 
 
 def test_parse_short_date(spark):
