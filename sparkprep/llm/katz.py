@@ -12,7 +12,9 @@ the driver.
 
 from __future__ import annotations
 
+import gc
 import pickle
+import time
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -390,6 +392,15 @@ def _score(slices: int, model: WordModel, levels: list[Level]):
     return run
 
 
+def _free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the files of finished shuffles: it does so once the driver finds that nothing refers to them.  The
+    queues of Spark's listeners still do for a moment, so the driver looks again."""
+    for _ in range(4):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
+
+
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text of ``docs`` (doc_id, text, held_out) under a model of those not held out.
 
@@ -398,7 +409,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     base_score (smoothed word frequencies alone) and score.  Repeated rows each get a row and each count in training;
     other columns are not read.
     """
-    slices = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = docs.sparkSession
+    slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = materialize(docs.select(F.col("doc_id").cast("long"), "text", "held_out")
                        .mapInArrow(_read(slices), f"{MESSAGE}, ids array<long>"))
     texts = sent.where(F.col("kind") == TEXTS).groupBy("key")
@@ -407,6 +419,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     sums = sum((unpack(r.data)[0] for r in words.where(F.col("kind") == SUMS).select("data").toLocalIterator()),
                np.zeros(RELIABLE + 5, np.int64))
     model = WordModel.fit(int(sums[0]), int(sums[1]), sums[2:])
+    _free_shuffles(spark)
     answers, levels = words.where(F.col("kind") == ANSWERS + 1), []
     for n in range(2, order + 1):
         grams = materialize(
@@ -422,6 +435,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         sums = np.array([often[k] for k in sorted(often)]).reshape(len(names), RELIABLE + 2)
         levels.append(Level(Discounts.fit(having), names, sums))
         answers = answers.unionByName(grams.where(F.col("kind") == ANSWERS + n))
+        _free_shuffles(spark)
     return texts.cogroup(answers.groupBy("key")).applyInArrow(
         _score(slices, model, levels),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
