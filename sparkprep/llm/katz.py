@@ -410,19 +410,33 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     other columns are not read.
     """
     spark = docs.sparkSession
-    slices = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = materialize(docs.select(F.col("doc_id").cast("long"), "text", "held_out")
-                       .mapInArrow(_read(slices), f"{MESSAGE}, ids array<long>"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = 2 * parts
+
+    def deliver(messages: DataFrame) -> DataFrame:
+        """Send rows to their slice or block for good: what is stored by ``key`` needs no shuffle when it is grouped.
+
+        Spark forgets how stored rows are partitioned where it may adapt the plan that made them, so here it may not.
+        """
+        adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        try:
+            return materialize(messages.repartition(parts, "key"))
+        finally:
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    sent = deliver(docs.select(F.col("doc_id").cast("long"), "text", "held_out")
+                   .mapInArrow(_read(slices), f"{MESSAGE}, ids array<long>"))
     texts = sent.where(F.col("kind") == TEXTS).groupBy("key")
     questions = sent.where(F.col("kind") == QUESTIONS).drop("ids")
-    words = materialize(questions.groupBy("key").applyInArrow(_count_words(slices), MESSAGE))
+    words = deliver(questions.groupBy("key").applyInArrow(_count_words(slices), MESSAGE))
     sums = sum((unpack(r.data)[0] for r in words.where(F.col("kind") == SUMS).select("data").toLocalIterator()),
                np.zeros(RELIABLE + 5, np.int64))
     model = WordModel.fit(int(sums[0]), int(sums[1]), sums[2:])
     _free_shuffles(spark)
     answers, levels = words.where(F.col("kind") == ANSWERS + 1), []
     for n in range(2, order + 1):
-        grams = materialize(
+        grams = deliver(
             texts.cogroup(answers.groupBy("key")).applyInArrow(_ask(slices, model, list(levels)), MESSAGE)
             .groupBy("key").applyInArrow(_count_grams(model, list(levels)), MESSAGE))
         having, often = np.zeros(RELIABLE + 3, np.int64), {}

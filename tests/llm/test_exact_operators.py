@@ -226,8 +226,15 @@ def test_language_model_equals_a_plain_one(spark, order):
     weights = [1 / (i + 1) for i in range(200)]
     rows = [(i, " ".join(random.choices(vocabulary, weights, k=random.randint(0, 60))) or None, i % 5 == 0) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    found = {r.doc_id: r.score for r in katz.score_documents(docs, order).collect()}
-    assert found == pytest.approx(plain_katz(rows, order))
+    found = {r.doc_id: r for r in katz.score_documents(docs, order).collect()}
+    assert {i: r.score for i, r in found.items()} == pytest.approx(plain_katz(rows, order))
+    counts = Counter(w for _, text, held in rows if not held for w in [*words(text), "\n"])
+    n, v = counts.total(), len(counts)
+    for i, text, held in rows:
+        own = [counts[w] for w in [*words(text), "\n"]]
+        r = found[i]
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (held, len(own), sum(c > 0 for c in own), n)
+        assert r.base_score == pytest.approx(sum(math.log10((c + 0.1) / (n + 0.1 * (v + 1))) for c in own))
 
 
 @pytest.mark.parametrize("held_out", [False, True])
