@@ -16,9 +16,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkprep.plans import cards, catalogue, events, fraud, orders, prizes, profiling, publishing, questions, recipes, reviews
+from sparkprep.plans import cards, catalogue, events, fraud, orders, prizes, profiling, publishing, questions, recipes
+from sparkprep.plans import recommendations, reviews
 
-MODULES = (catalogue, reviews, prizes, questions, recipes, cards, fraud, publishing, profiling, events, orders)
+MODULES = (catalogue, reviews, prizes, questions, recipes, cards, fraud, publishing, profiling, events, orders, recommendations)
 
 
 def jobs() -> dict:
