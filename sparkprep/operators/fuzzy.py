@@ -35,8 +35,13 @@ def within_two_edits(names: DataFrame, name: str) -> DataFrame:
     equal once the right two characters at most are taken from each, so short ones meet under what is left of them; a
     common ending or word alone brings none together.  Long texts, which have too many such remains, meet where a third of
     the shorter one is found in the other: two edits leave at least one of three thirds as it was.
+
+    A text has hundreds of keys, so the keyed rows are far larger than the texts that their size is estimated from.  They
+    are therefore always joined by sorting, never sent whole to the driver and every executor.
     """
     texts = names.select(F.col(name).alias("name")).where("name is not null").distinct()
+    # Spark would leave so few bytes to one task, which would then write all their keys.
+    texts = texts.repartition(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("name"))
     n = F.length("name")
     remains = texts.where((n > 0) & (n <= SHORT)).select("name", F.explode(_remains(F.col("name"))).alias("key"))
     thirds = texts.where(n > SHORT - 2).select(
@@ -49,8 +54,8 @@ def within_two_edits(names: DataFrame, name: str) -> DataFrame:
     remains = remains.unionByName(empty)
 
     def met(some: DataFrame, others: DataFrame) -> DataFrame:
-        both = some.join(others.withColumnRenamed("name", "other"), "key").where("name != other")
-        return both.select(F.least("name", "other").alias("name_a"), F.greatest("name", "other").alias("name_b"))
+        both = some.alias("a").join(others.alias("b").hint("merge"), "key").where("a.name != b.name")
+        return both.select(F.least("a.name", "b.name").alias("name_a"), F.greatest("a.name", "b.name").alias("name_b"))
 
     pairs = met(remains, remains).unionByName(met(thirds, places)).distinct()
     edits = F.levenshtein("name_a", "name_b", 2)

@@ -67,3 +67,8 @@ def test_country_numbering_windows_over_partition_slices(spark, sf001):
     windows = [line for line in plan.splitlines() if "row_number()" in line and "windowspecdefinition" in line]
     assert windows, plan
     assert all("_pid" in line for line in windows)
+
+
+def test_name_variants_send_no_keyed_names_to_the_driver(spark, sf001):
+    plan = _plan(catalogue.director_name_variants(spark, sf001))
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
