@@ -84,3 +84,9 @@ def test_picks_where_few_products_are_left(spark):
     found = {(r.user, r.item) for r in recommendations.recommend_unseen(pairs, "user", "item").collect()}
     assert found == {("u", "c"), ("v", "b"), ("v", "c"), ("w", "a"), ("w", "b")}
     assert recommendations.recommend_unseen(pairs.limit(0), "user", "item").count() == 0
+
+
+def test_picks_score_no_user_against_every_item(spark):
+    pairs = spark.createDataFrame([("u", "a"), ("u", "b"), ("v", "a"), ("w", "c")], "user string, item string")
+    plan = recommendations.recommend_unseen(pairs, "user", "item")._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "MapPartitions" not in plan and "_place" in plan
