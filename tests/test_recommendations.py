@@ -6,6 +6,8 @@ import math
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from sparkprep.operators import similar
@@ -59,6 +61,13 @@ def test_similar_rows_of_odd_tables(spark):
     assert similar.most_similar(items.limit(0), "name", "features").count() == 0
 
 
+def test_groups_that_are_compared_together_stay_apart():
+    one = {"length": 1.0, "keys": np.array([7]), "weights": np.array([1.0]), "part": 0}
+    batch = pd.DataFrame([{"item": item, "feature": feature, **one} for item, feature in zip("acbde", [1, 2, 1, 2, 3], strict=True)])
+    found = similar._nearest(10)(batch)
+    assert set(zip(found["item"], found["other"], strict=True)) == {("a", "b"), ("b", "a"), ("c", "d"), ("d", "c")}
+
+
 def test_picks_are_new_to_each_reviewer_and_hit_later_reviews(spark, data_root):
     folder, cutoff = os.path.join(data_root, "sf0.1"), 1293840000
     before, after, reviewed = defaultdict(set), defaultdict(set), {}
